@@ -26,17 +26,25 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     spark = edges.sparkSession
     shared_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-
-    labels = sym.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    labels = labels.checkpoint()
+    # Undirected, with a self-edge per node so that a node's own label is always on offer.
+    both = F.explode(F.array(F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
+                             F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+                             F.struct(F.col("a").alias("a"), F.col("a").alias("b")),
+                             F.struct(F.col("b").alias("a"), F.col("b").alias("b"))))
+    sym = e.select(both.alias("e")).select("e.a", "e.b").distinct().checkpoint()
+
+    labels = sym.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offered = sym.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        offered = sym.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
+            F.min("label").alias("label")
+        )
         jumped = (
-            merged.alias("m")
-            .join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-            .select(F.col("m.node").alias("node"), F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"))
+            offered.alias("m")
+            .join(offered.alias("p"), F.col("m.label") == F.col("p.node"), "left")
+            .select(
+                F.col("m.node").alias("node"),
+                F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"),
+            )
         ).checkpoint()
         changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = jumped

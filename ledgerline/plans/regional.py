@@ -305,11 +305,13 @@ def birthdays_by_month(members: DataFrame) -> DataFrame:
     return members.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-REPORT_ORDER = (F.col("user_cnt").desc(), F.col("city_name").asc_nulls_last())
+def report_order() -> list:
+    """Order of the demography report: most members first, then by name, NULL name last."""
+    return [F.col("user_cnt").desc(), F.col("city_name").asc_nulls_last()]
 
 
 def top_cities_by_members(demo: DataFrame, n: int = 20) -> DataFrame:
-    top = preview_rows(demo, list(REPORT_ORDER), n)
+    top = preview_rows(demo, report_order(), n)
     return top.select("pos", "city_name", "user_cnt", "age_avg", "men_share", "women_share")
 
 
