@@ -19,3 +19,9 @@ def _part(c: Column) -> Column:
 def hash_key(*cols: Column | str) -> Column:
     parts = [_part(F.col(c) if isinstance(c, str) else c) for c in cols]
     return F.sha2(F.concat_ws("|", *parts), 256)
+
+
+def ts_text(c: Column | str) -> Column:
+    """Canonical text of a timestamp for use in a key: always six fractional digits."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -43,9 +43,13 @@ def validity_intervals(
     payload = list(dict.fromkeys([*values, *carry]))
     winners = latest_per_key(changes, [*keys, ts], [*tie_order], payload=payload)
     by_time = Window.partitionBy(*keys).orderBy(ts)
-    prev = [F.lag(v).over(by_time) for v in values]
-    is_first = F.lag(ts).over(by_time).isNull()
-    kept = winners.where(is_first | ~_null_safe_equal([F.col(v) for v in values], prev))
+    marked = winners.select(
+        "*",
+        *[F.lag(v).over(by_time).alias(f"_prev_{v}") for v in values],
+        F.row_number().over(by_time).alias("_rn"),
+    )
+    same = _null_safe_equal([F.col(v) for v in values], [F.col(f"_prev_{v}") for v in values])
+    kept = marked.where((F.col("_rn") == 1) | ~same)
     return kept.select(
         *keys,
         *values,

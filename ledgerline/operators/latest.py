@@ -10,6 +10,7 @@ deterministic even when the ordering ties.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def earliest_per_key(
 def first_arrival(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Least ``load_dttm`` per key with that row's ``source_id`` (ties: smallest source)."""
     return (
-        df.where(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False))
+        df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
         .groupBy(*keys)
         .agg(F.min(F.struct("load_dttm", "source_id")).alias("_f"))
         .select(*keys, F.col("_f.load_dttm").alias("load_dttm"), F.col("_f.source_id").alias("source_id"))
