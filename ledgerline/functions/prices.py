@@ -13,8 +13,16 @@ UNSIGNED_PRICE = r"^[0-9]+(\.[0-9]{1,2})?$"
 SIGNED_PRICE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 
 
+# White space removed around a price: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
+def trim_white_space(raw: Column) -> Column:
+    return F.trim(raw, F.lit(WHITE_SPACE))
+
+
 def _normalised(raw: Column) -> Column:
-    return F.translate(F.regexp_replace(raw, r"^\s+|\s+$", ""), ",", ".")
+    return F.translate(trim_white_space(raw), ",", ".")
 
 
 def parse_price(raw: Column | str, signed: bool = False) -> Column:
@@ -33,7 +41,7 @@ def parse_price(raw: Column | str, signed: bool = False) -> Column:
 def price_format(raw: Column | str) -> Column:
     """Classify raw price text; the first matching class wins."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    trimmed = trim_white_space(raw)
 
     def shape(c: Column) -> Column:
         return (

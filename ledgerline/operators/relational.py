@@ -49,26 +49,54 @@ def arg_extremes(
     value: str,
     label: str,
     label_nulls_last: bool = True,
+    low_value: str | None = None,
 ) -> DataFrame:
     """Per group the label at the greatest and at the least value, and both values.
 
-    Ties at an extreme go to the smallest label, a non-NULL label before NULL. One
-    aggregation with ``min`` over ``(±value, label IS NULL, label)`` structs, so it combines
+    ``value`` gives the greatest (and, unless ``low_value`` names another column, the least)
+    value of each row, so pre-aggregated rows carrying their own maximum and minimum can be
+    used. Ties at an extreme go to the smallest label, a non-NULL label before NULL. One
+    aggregation with ``min`` over ``(+-value, label IS NULL, label)`` structs, so it combines
     map-side. Rows whose value is NULL must be removed first.
     """
-    v = F.col(value)
+    hi = F.col(value)
+    lo = F.col(low_value or value)
     lab = F.col(label)
     null_rank = lab.isNull() if label_nulls_last else F.lit(False)
-    top = F.min(F.struct((-v).alias("k"), null_rank.alias("n"), lab.alias("l")))
-    bottom = F.min(F.struct(v.alias("k"), null_rank.alias("n"), lab.alias("l")))
+    top = F.min(F.struct((-hi).alias("k"), null_rank.alias("n"), lab.alias("l")))
+    bottom = F.min(F.struct(lo.alias("k"), null_rank.alias("n"), lab.alias("l")))
     return df.groupBy(*keys).agg(
-        F.max(v).alias("max_value"),
-        F.min(v).alias("min_value"),
+        F.max(hi).alias("max_value"),
+        F.min(lo).alias("min_value"),
         top.l.alias("max_label"),
         bottom.l.alias("min_label"),
     )
 
 
+def rows_at_extremes(df: DataFrame, tests: Sequence[tuple[str, str]], label: str) -> DataFrame:
+    """Distinct ``label`` values of rows whose column equals its whole-table extreme.
+
+    ``tests`` holds ``(column, 'max' | 'min')`` pairs. All extremes come from one aggregation
+    (one row), unpivoted into ``(test, value)`` rows; the input is unpivoted the same way and
+    equi-joined to them on ``(test, value)``, a broadcast of at most ``len(tests)`` rows.
+    Nothing is collected to the driver and no row is paired with another. NULLs take no
+    part in an extreme and never qualify; ties all qualify; a label meeting several tests
+    appears once.
+    """
+    names = [f"t{i}" for i in range(len(tests))]
+    extremes = df.agg(*[getattr(F, how)(c).cast("double").alias(n) for n, (c, how) in zip(names, tests)])
+    wanted = extremes.select(
+        F.explode(F.array(*[F.struct(F.lit(n).alias("test"), F.col(n).alias("value")) for n in names])).alias("x")
+    ).select("x.test", "x.value").where(F.col("value").isNotNull())
+    candidates = df.select(
+        label,
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("test"), F.col(c).cast("double").alias("value")) for n, (c, _) in zip(names, tests)])
+        ).alias("x"),
+    ).select(label, "x.test", "x.value")
+    return candidates.join(F.broadcast(wanted), ["test", "value"], "inner").select(label).distinct()
+
+
 def rows_at_extremes(df: DataFrame, tests: Sequence[tuple[str, str]], label: str) -> DataFrame:
     """Distinct ``label`` values of rows whose column equals its whole-table extreme.
 

@@ -22,6 +22,7 @@ from ledgerline.operators.relational import arg_extremes, attach_group_extremes,
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles, top_counts
 from ledgerline.plans.regional import (
     PARSED_PRICES_SQL,
+    city_product_summary,
     member_rows_of_cities,
     parsed_prices,
     product_means,
@@ -212,12 +213,11 @@ def city_price_index(price_reports: DataFrame) -> DataFrame:
 
 def city_cheapest_dearest_all(price_reports: DataFrame, watch_products: DataFrame, product_ref: DataFrame) -> DataFrame:
     """For every city id, its dearest and cheapest watched product (smallest id on ties)."""
-    rows = (
-        watched_price_rows(price_reports, watch_products)
-        .where(F.col("city_id").isNotNull() & F.col("price").isNotNull())
-        .join(product_ref.select("product_id"), "product_id", "left_semi")
+    summary = city_product_summary(watched_price_rows(price_reports, watch_products))
+    rows = summary.where(F.col("city_id").isNotNull() & (F.col("n_priced") > 0)).join(
+        product_ref.select("product_id"), "product_id", "left_semi"
     )
-    ext = arg_extremes(rows, ["city_id"], "price", "product_id", label_nulls_last=False)
+    ext = arg_extremes(rows, ["city_id"], "max_price", "product_id", label_nulls_last=False, low_value="min_price")
     names = product_ref.select("product_id", "product_name")
     dear = names.select(F.col("product_id").alias("max_label"), F.col("product_name").alias("dearest_product_name"))
     cheap = names.select(F.col("product_id").alias("min_label"), F.col("product_name").alias("cheapest_product_name"))

@@ -157,9 +157,35 @@ def watched_price_rows(price_reports: DataFrame, watch_products: DataFrame) -> D
     return restrict_to(parsed_prices(price_reports), watch_products, "product_id")
 
 
-def product_means(watched: DataFrame) -> DataFrame:
+def city_product_summary(watched: DataFrame) -> DataFrame:
+    """Per ``(city_id, product_id)``: least and greatest price, exact price sum, priced and total rows.
+
+    The one aggregation over the price table that the reports need. It combines map-side,
+    so a city holding a large share of the rows is reduced in every task, and its size is
+    bounded by the city and product references, which do not grow with the feed.
+    """
+    return watched.groupBy("city_id", "product_id").agg(
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum("price").alias("sum_price"),
+        F.count("price").alias("n_priced"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def product_means(watched: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """``(product_id, max_value, avg_value, min_value)`` in decimals, mean rounded half up."""
-    return agg_min_avg_max(watched.where(F.col("product_id").isNotNull()), ["product_id"], "price")
+    if summary is None:
+        summary = city_product_summary(watched)
+    from ledgerline.functions.numeric import half_up_mean
+
+    agg = summary.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.max("max_price").alias("max_value"),
+        F.sum("sum_price").alias("_sum"),
+        F.sum("n_priced").alias("_n"),
+        F.min("min_price").alias("min_value"),
+    )
+    return agg.select("product_id", "max_value", half_up_mean(F.col("_sum"), F.col("_n")).alias("avg_value"), "min_value")
 
 
 def price_stats(price_reports: DataFrame, watch_products: DataFrame) -> DataFrame:
@@ -188,20 +214,21 @@ def prices_above_product_mean(price_reports: DataFrame, watch_products: DataFram
     )
 
 
-def above_average_cities_from(watched: DataFrame, means: DataFrame) -> DataFrame:
+def above_average_cities_from(summary: DataFrame, means: DataFrame) -> DataFrame:
     """Distinct ``city_id`` with a watched price strictly above its product's rounded mean.
 
-    ``means`` holds ``(product_id, avg_price)``; the per-product table is small and is
-    broadcast. Equal is not above; a NULL price never qualifies; a NULL city id is kept.
+    Works on the (city, product) summary: a city has a price above the mean exactly when its
+    greatest price for that product is. ``means`` holds ``(product_id, avg_price)``. Equal is
+    not above; NULL prices never qualify; a NULL city id is kept.
     """
-    joined = watched.join(means.select("product_id", "avg_price"), "product_id", "inner")
-    return joined.where(F.col("price") > F.col("avg_price")).select("city_id").distinct()
+    joined = summary.join(means.select("product_id", "avg_price"), "product_id", "inner")
+    return joined.where(F.col("max_price") > F.col("avg_price")).select("city_id").distinct()
 
 
 def above_average_cities(price_reports: DataFrame, watch_products: DataFrame) -> DataFrame:
-    watched = watched_price_rows(price_reports, watch_products)
-    means = product_means(watched).select("product_id", F.col("avg_value").alias("avg_price"))
-    return above_average_cities_from(watched, means)
+    summary = city_product_summary(watched_price_rows(price_reports, watch_products))
+    means = product_means(None, summary).select("product_id", F.col("avg_value").alias("avg_price"))
+    return above_average_cities_from(summary, means)
 
 
 def member_rows_of_cities(city_ids: DataFrame, city_ref: DataFrame, city_links: DataFrame, members: DataFrame) -> DataFrame:
@@ -275,22 +302,23 @@ def extreme_cities(demo: DataFrame) -> DataFrame:
 def city_price_spread(
     extreme_names: DataFrame,
     city_ref: DataFrame,
-    watched: DataFrame,
+    summary: DataFrame,
     product_ref: DataFrame,
 ) -> DataFrame:
     """Dearest and cheapest watched product per extreme city name and their price gap.
 
     Every city id carrying the name by exact text contributes, even ids that were not above
     average. Ties at an extreme go to the smallest non-NULL product name; a name whose two
-    product names would both be NULL is left out.
+    product names would both be NULL is left out. Works on the (city, product) summary,
+    whose group extremes are the row extremes.
     """
     ids = city_ref.select("city_id", "city_name").join(extreme_names.select("city_name"), "city_name", "inner")
     rows = (
-        watched.where(F.col("price").isNotNull())
+        summary.where(F.col("n_priced") > 0)
         .join(ids, "city_id", "inner")
         .join(product_ref.select("product_id", "product_name"), "product_id", "inner")
     )
-    ext = arg_extremes(rows, ["city_name"], "price", "product_name")
+    ext = arg_extremes(rows, ["city_name"], "max_price", "product_name", low_value="min_price")
     return ext.where(F.col("max_label").isNotNull() | F.col("min_label").isNotNull()).select(
         "city_name",
         F.col("max_label").alias("most_expensive_product_name"),
@@ -357,9 +385,11 @@ def run_extreme_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_city_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
-    names = extreme_cities(_demo(t))
-    watched = watched_price_rows(t.price_reports, t.watch_products)
-    return city_price_spread(names, t.city_ref, watched, t.product_ref)
+    summary = city_product_summary(watched_price_rows(t.price_reports, t.watch_products))
+    means = product_means(None, summary).select("product_id", F.col("avg_value").alias("avg_price"))
+    cities = above_average_cities_from(summary, means)
+    demo = demography(member_rows_of_cities(cities, t.city_ref, t.city_links, t.members))
+    return city_price_spread(extreme_cities(demo), t.city_ref, summary, t.product_ref)
 
 
 def run_birthdays_by_month(spark: SparkSession, folder: str) -> DataFrame:
