@@ -33,3 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute a small, reused intermediate once and cut its lineage.
+
+    Used for tables bounded by reference data (such as per-city-and-product summaries) that
+    several branches of a query read: without it each branch would rescan the raw feed.
+    The data goes to the shared checkpoint folder, so it survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

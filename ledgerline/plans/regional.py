@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.config import materialize
 from ledgerline.functions.dates import (
     DEFAULT_AS_OF,
     days_lived,
@@ -226,7 +227,7 @@ def above_average_cities_from(summary: DataFrame, means: DataFrame) -> DataFrame
 
 
 def above_average_cities(price_reports: DataFrame, watch_products: DataFrame) -> DataFrame:
-    summary = city_product_summary(watched_price_rows(price_reports, watch_products))
+    summary = materialize(city_product_summary(watched_price_rows(price_reports, watch_products)))
     means = product_means(None, summary).select("product_id", F.col("avg_value").alias("avg_price"))
     return above_average_cities_from(summary, means)
 
@@ -295,8 +296,12 @@ def demography_extremes(demo: DataFrame) -> DataFrame:
 
 
 def extreme_cities(demo: DataFrame) -> DataFrame:
-    """City names holding an extreme of the demography result, each once, all ties kept."""
-    return rows_at_extremes(demo, EXTREME_TESTS, "city_name")
+    """City names holding an extreme of the demography result, each once, all ties kept.
+
+    The demography (one row per city name) is read twice, for the extremes and for the
+    match, so it is materialized once rather than recomputed from the member table.
+    """
+    return rows_at_extremes(materialize(demo), EXTREME_TESTS, "city_name")
 
 
 def city_price_spread(
@@ -385,7 +390,7 @@ def run_extreme_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_city_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
-    summary = city_product_summary(watched_price_rows(t.price_reports, t.watch_products))
+    summary = materialize(city_product_summary(watched_price_rows(t.price_reports, t.watch_products)))
     means = product_means(None, summary).select("product_id", F.col("avg_value").alias("avg_price"))
     cities = above_average_cities_from(summary, means)
     demo = demography(member_rows_of_cities(cities, t.city_ref, t.city_links, t.members))
