@@ -78,7 +78,9 @@ def current_with_run_start(
     3. the first row after that mark supplies ``meta``.
     """
     order_cols = list(order)
-    ordered = F.struct(*[F.col(o) for o in order_cols])
+    # The values extend the ordering so that it is total: rows tied on ``order`` but carrying
+    # different values still fall into one sequence, and the current row is last in it.
+    ordered = F.struct(*[F.col(o) for o in order_cols], *[F.col(v) for v in values])
     current = latest_per_key(rows, keys, order_cols, payload=list(values)).select(
         *keys, *[F.col(v).alias(f"_cur_{v}") for v in values]
     )

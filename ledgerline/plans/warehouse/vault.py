@@ -120,21 +120,21 @@ LOAD_SAT_RENT_IS_CAR_OPENED_SQL = _versions_sql(
 
 
 def _current_sql(table: str, key: str, order: list[str], values: list[str], sk: str, select_values: str, where: str = "TRUE") -> str:
-    order_asc = ", ".join(order)
     order_desc = ", ".join(f"{o} DESC" for o in order)
-    vals_desc = ", ".join(f"{v} DESC" for v in values)
+    vals_desc_nl = ", ".join(f"{v} DESC NULLS LAST" for v in values)
     same = " AND ".join(f"r.{v} IS NOT DISTINCT FROM c.{v}" for v in values)
-    ord_struct = "struct_pack(" + ", ".join(f"o{i} := r.{o}" for i, o in enumerate(order)) + ")"
+    vals_first = ", ".join(f"r.{v} ASC NULLS FIRST" for v in values)
+    ord_expr = f"row_number() OVER (PARTITION BY r.{key} ORDER BY " + ", ".join(f"r.{o}" for o in order) + f", {vals_first})"
     return f"""WITH rows AS (SELECT DISTINCT * FROM {table} WHERE {where}),
 cur AS (
     SELECT * FROM rows
-    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order_desc}, {vals_desc}) = 1
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order_desc}, {vals_desc_nl}) = 1
 ),
-tagged AS (SELECT r.*, {ord_struct} AS ord, ({same}) AS same FROM rows r JOIN cur c USING ({key})),
+tagged AS (SELECT r.*, {ord_expr} AS ord, ({same}) AS same FROM rows r JOIN cur c USING ({key})),
 diff AS (SELECT {key}, max(ord) AS d FROM tagged WHERE NOT same GROUP BY {key}),
 run AS (
     SELECT t.* FROM tagged t LEFT JOIN diff USING ({key}) WHERE diff.d IS NULL OR t.ord > diff.d
-    QUALIFY row_number() OVER (PARTITION BY t.{key} ORDER BY {order_asc}) = 1
+    QUALIFY row_number() OVER (PARTITION BY t.{key} ORDER BY t.ord) = 1
 )
 SELECT {_sk("c." + key)} AS {sk}, c.{key}, {select_values}, run.load_dttm, run.source_id
 FROM cur c JOIN run USING ({key})"""
