@@ -331,11 +331,9 @@ def load_star(spark: SparkSession, root: str, batch: dict[str, DataFrame]) -> in
     """
     version = (versioned.current_version(spark, root) or 0) + 1
     stage = accumulate(spark, root, batch)
-    for name, df in stage.items():
-        versioned.write_state(df, root, version, f"stage_{name}")
+    versioned.write_states({f"stage_{name}": df for name, df in stage.items()}, root, version)
     written = {n: spark.read.parquet(versioned.state_path(root, version, f"stage_{n}")) for n in FEEDS}
-    for name, df in build_star(written).items():
-        versioned.write_state(df, root, version, name)
+    versioned.write_states(build_star(written), root, version)
     versioned.commit(spark, root, version)
     return version
 

@@ -388,11 +388,9 @@ def load_vault(spark: SparkSession, root: str, batch: dict[str, DataFrame]) -> i
     """
     version = (versioned.current_version(spark, root) or 0) + 1
     stage = accumulate(spark, root, batch)
-    for name, df in stage.items():
-        versioned.write_state(df, root, version, f"stage_{name}")
+    versioned.write_states({f"stage_{name}": df for name, df in stage.items()}, root, version)
     written = {n: spark.read.parquet(versioned.state_path(root, version, f"stage_{n}")) for n in FEEDS}
-    for name, df in build_vault(written).items():
-        versioned.write_state(df, root, version, name)
+    versioned.write_states(build_vault(written), root, version)
     versioned.commit(spark, root, version)
     return version
 
@@ -419,6 +417,20 @@ def vault_to_star(vault: dict[str, DataFrame]) -> DataFrame:
     return rated.select("rent_code", "customer_no", "car_code", "rent_cost", "rent_start_dttm", "rent_end_dttm", "rate_at_start")
 
 
+def vault_dimensions(vault: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Customer and car dimensions derived from hubs and their satellites."""
+    customers = vault["h_customer"].select("customer_sk", "customer_no").join(
+        vault["s_customer_info"].select("customer_no", "passport", "birth_date", "gender", "residence"), "customer_no", "left"
+    )
+    current_rate = vault["s_car_cost"].where(F.col("valid_to_dttm").isNull()).select("car_code", "cost_per_hour")
+    cars = (
+        vault["h_car"].select("car_sk", "car_code", "car_model")
+        .join(vault["s_car_info"].select("car_code", "brand", "release_year", "model_year"), "car_code", "left")
+        .join(current_rate, "car_code", "left")
+    )
+    return {"dim_customer": customers, "dim_car": cars}
+
+
 # ---------------------------------------------------------------------------
 # Entry points
 
@@ -514,7 +526,7 @@ def run_vault_to_star(spark, folder):
     root = new_work_dir(spark, "vault_star")
     version = load_vault(spark, root, {n: t.read(n) for n in FEEDS})
     vault = {n: spark.read.parquet(versioned.state_path(root, version, n)) for n in VAULT_TABLES}
-    fact = vault_to_star(vault)
-    path = f"{root}/star/fct_rent"
-    fact.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    derived = {"fct_rent": vault_to_star(vault), **vault_dimensions(vault)}
+    versioned.write_states(derived, f"{root}/star", 1)
+    versioned.commit(spark, f"{root}/star", 1)
+    return versioned.read_current(spark, f"{root}/star", "fct_rent")

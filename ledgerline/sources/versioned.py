@@ -41,5 +41,18 @@ def write_state(df: DataFrame, root: str, version: int, table: str) -> str:
     return path
 
 
+def write_states(tables: dict[str, DataFrame], root: str, version: int, parallel: int = 4) -> dict[str, str]:
+    """Write several independent tables of one state, running up to ``parallel`` Spark jobs at once.
+
+    Each table is its own job; submitting them from a few threads lets the scheduler overlap
+    them instead of leaving the cluster idle between small jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_state, df, root, version, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def commit(spark: SparkSession, root: str, version: int) -> None:
     write_text(spark, f"{root}/{POINTER}", str(version))

@@ -189,3 +189,35 @@ def test_approx_quantiles_pick_observed_values_near_the_rank(spark):
         target = math.ceil(q * n)
         ranks = [i + 1 for i, v in enumerate(ordered) if v == value]
         assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def brute_intervals(rows):
+    """Reference intervals: winners per (key, ts) by load, consecutive equal values merged."""
+    winners = {}
+    for key, v, t, load in rows:
+        cur = winners.get((key, t))
+        if cur is None or (load, v or "") > (cur[1], cur[0] or ""):
+            winners[(key, t)] = (v, load)
+    out = []
+    for key in sorted({k for k, _ in winners}):
+        seq = sorted((t, v) for (k, t), (v, _) in winners.items() if k == key)
+        kept = [seq[0]] + [b for a, b in zip(seq, seq[1:]) if b[1] != a[1]]
+        for i, (t, v) in enumerate(kept):
+            out.append((key, v, t, kept[i + 1][0] if i + 1 < len(kept) else None))
+    return sorted(out, key=str)
+
+
+def test_validity_intervals_across_many_days_match_brute_force(spark):
+    rng = random.Random(5)
+    rows = []
+    for key in ["hot"] * 400 + ["a"] * 30 + ["b"] * 3:
+        t = ts(rng.randint(0, 24 * 40) + rng.choice([0, 0.5]))
+        rows.append((key, rng.choice(["X", "Y", None]), t, ts(rng.randint(0, 2000))))
+    df = spark.createDataFrame(rows, "key string, v string, changed_at timestamp_ntz, load_dttm timestamp_ntz").withColumn(
+        "source_id", F.lit("s")
+    )
+    got = sorted(
+        ((r["key"], r["v"], r["valid_from_dttm"], r["valid_to_dttm"]) for r in validity_intervals(df, ["key"], "changed_at", ["v"]).collect()),
+        key=str,
+    )
+    assert got == brute_intervals(rows)
