@@ -23,7 +23,7 @@ def _null_safe_equal(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return cond
 
 
-def _neighbours(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str], prev: bool, nxt: bool) -> DataFrame:
+def _neighbours(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str], prev: bool) -> DataFrame:
     """Add the previous row's ``cols`` and the next row's ``ts`` in ``ts`` order within each key.
 
     Two levels, so that no task holds more than one key-day: ``lag``/``lead`` run within
@@ -88,10 +88,10 @@ def validity_intervals(
     keys = list(keys)
     payload = list(dict.fromkeys([*values, *carry]))
     winners = latest_per_key(changes, [*keys, ts], [*tie_order], payload=payload)
-    marked = _neighbours(winners, keys, ts, list(values), prev=True, nxt=False)
+    marked = _neighbours(winners, keys, ts, list(values), prev=True)
     same = _null_safe_equal([F.col(v) for v in values], [F.col(f"_prev_{v}") for v in values])
     kept = marked.where(~F.col("_has_prev") | ~same).select(*keys, ts, *payload)
-    linked = _neighbours(kept, keys, ts, [], prev=False, nxt=True)
+    linked = _neighbours(kept, keys, ts, [], prev=False)
     return linked.select(
         *keys,
         *values,

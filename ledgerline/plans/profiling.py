@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import DEFAULT_AS_OF, age_years, day_number, epoch_days_to_date, truncated_age
+from ledgerline.functions.dates import DEFAULT_AS_OF, age_years, epoch_days_to_date, truncated_age
 from ledgerline.functions.numeric import half_up_mean
 from ledgerline.functions.prices import price_format
 from ledgerline.functions.text import fold_name
 from ledgerline.operators.graph import connected_components
-from ledgerline.operators.relational import arg_extremes, attach_group_extremes, restrict_to
+from ledgerline.operators.relational import arg_extremes, attach_group_extremes
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles, top_counts
 from ledgerline.plans.regional import (
     PARSED_PRICES_SQL,

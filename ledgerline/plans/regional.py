@@ -25,10 +25,9 @@ from ledgerline.functions.dates import (
     epoch_days_to_date,
     truncated_mean_age,
 )
-from ledgerline.functions.numeric import half_up_ratio
+from ledgerline.functions.numeric import half_up_mean, half_up_ratio
 from ledgerline.functions.prices import parse_price
 from ledgerline.operators.relational import (
-    agg_min_avg_max,
     arg_extremes,
     preview_rows,
     restrict_to,
@@ -178,8 +177,6 @@ def product_means(watched: DataFrame, summary: DataFrame | None = None) -> DataF
     """``(product_id, max_value, avg_value, min_value)`` in decimals, mean rounded half up."""
     if summary is None:
         summary = city_product_summary(watched)
-    from ledgerline.functions.numeric import half_up_mean
-
     agg = summary.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.max("max_price").alias("max_value"),
         F.sum("sum_price").alias("_sum"),

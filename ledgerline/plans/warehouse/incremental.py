@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import new_work_dir
-from ledgerline.plans.warehouse.feeds import RENT_COLUMNS, activity_history, latest_rentals
+from ledgerline.plans.warehouse.feeds import RENT_COLUMNS, latest_rentals
 from ledgerline.plans.warehouse.vault import sat_customer_isactive
 from ledgerline.sources import versioned
 from ledgerline.sources.tables import TableFolder

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.config import new_work_dir
 from ledgerline.operators.history import current_with_run_start
-from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans.warehouse.feeds import car_events
 from ledgerline.plans.warehouse.vault import sat_customer_fine
 from ledgerline.sources import versioned
