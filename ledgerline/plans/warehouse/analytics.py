@@ -372,3 +372,113 @@ def run_rentals_without_valid_licence(spark, folder):
 
 def run_approx_distinct_customers_per_car(spark, folder):
     return approx_distinct_customers_per_car(_t(spark, folder).rent_feed)
+
+
+# ---------------------------------------------------------------------------
+# Further questions of the warehouse
+
+DEFAULT_AGEING_AT = dt.datetime(2026, 7, 1)
+
+CUSTOMER_ACTIVITY_CHANGES_BY_MONTH_SQL = """WITH win AS (
+    SELECT * FROM renter_feed
+    QUALIFY row_number() OVER (PARTITION BY customer_no, changed_at ORDER BY load_dttm DESC, source_id DESC, isactive DESC) = 1
+),
+marked AS (
+    SELECT *, row_number() OVER w AS rn, lag(isactive) OVER w AS prev
+    FROM win WINDOW w AS (PARTITION BY customer_no ORDER BY changed_at)
+),
+changes AS (SELECT * FROM marked WHERE rn > 1 AND prev IS DISTINCT FROM isactive)
+SELECT CAST(date_trunc('month', changed_at) AS DATE) AS month,
+       count(*) FILTER (WHERE isactive) AS n_activated,
+       count(*) FILTER (WHERE NOT isactive OR isactive IS NULL) AS n_deactivated
+FROM changes GROUP BY 1"""
+
+CAR_RATE_CHANGES_BY_BRAND_SQL = rf"""WITH {_RATES_SQL}, {_CARS_SQL},
+steps AS (
+    SELECT car_code, valid_from, cost_per_hour,
+           lag(cost_per_hour) OVER (PARTITION BY car_code ORDER BY valid_from) AS prev,
+           row_number() OVER (PARTITION BY car_code ORDER BY valid_from) AS step
+    FROM rates
+)
+SELECT lower(regexp_replace(c.brand, '^\s+|\s+$', '', 'g')) AS brand_key,
+       CAST(date_trunc('month', s.valid_from) AS DATE) AS month,
+       count(*) AS n_changes,
+       count(*) FILTER (WHERE s.cost_per_hour > s.prev) AS n_increases,
+       count(*) FILTER (WHERE s.cost_per_hour < s.prev) AS n_decreases
+FROM steps s LEFT JOIN cars c USING (car_code)
+WHERE s.step > 1
+GROUP BY 1, 2"""
+
+UNPAID_FINE_AGEING_SQL = """WITH fines AS (
+    SELECT * FROM fine_feed
+    QUALIFY row_number() OVER (PARTITION BY customer_no, fixed_dttm ORDER BY load_dttm DESC, is_paid DESC, source_id DESC,
+        fine_reason DESC, place DESC, cost DESC) = 1
+),
+aged AS (
+    SELECT cost, datediff('day', CAST(fixed_dttm AS DATE), DATE '2026-07-01') AS days FROM fines
+    WHERE NOT is_paid AND fixed_dttm <= TIMESTAMP '2026-07-01 00:00:00'
+)
+SELECT CASE WHEN days <= 30 THEN '0-30' WHEN days <= 90 THEN '31-90' WHEN days <= 180 THEN '91-180' ELSE '181+' END AS age_bucket,
+       count(*) AS n_fines, sum(cost) AS unpaid_cost
+FROM aged GROUP BY 1"""
+
+
+def customer_activity_changes_by_month(renter_feed: DataFrame) -> DataFrame:
+    """Per calendar month, how many customers were activated and deactivated.
+
+    A change is every version of the activity history after a customer's first; its month
+    is that of its business time, so late-delivered changes count where they belong.
+    """
+    hist = activity_history(renter_feed)
+    first = hist.groupBy("customer_no").agg(F.min("valid_from_dttm").alias("_first"))
+    changes = hist.join(first, "customer_no").where(F.col("valid_from_dttm") > F.col("_first"))
+    return changes.groupBy(F.trunc(F.to_date("valid_from_dttm"), "month").alias("month")).agg(
+        F.count_if(F.col("isactive")).alias("n_activated"),
+        F.count_if(~F.coalesce(F.col("isactive"), F.lit(False))).alias("n_deactivated"),
+    )
+
+
+def car_rate_changes_by_brand(car_feed: DataFrame) -> DataFrame:
+    """Hourly-rate changes per car brand and month, split into increases and decreases."""
+    rates = rate_history(car_feed)
+    first = rates.groupBy("car_code").agg(F.min("valid_from_dttm").alias("_first"))
+    # The previous rate of a version is the one whose interval ends where it starts.
+    previous = rates.select("car_code", F.col("valid_to_dttm").alias("valid_from_dttm"), F.col("cost_per_hour").alias("_prev"))
+    steps = (
+        rates.join(first, "car_code")
+        .where(F.col("valid_from_dttm") > F.col("_first"))
+        .join(previous, ["car_code", "valid_from_dttm"], "left")
+    )
+    brands = latest_cars(car_feed).select("car_code", F.lower(strip_ws(F.col("brand"))).alias("brand_key"))
+    return (
+        steps.join(brands, "car_code", "left")
+        .groupBy("brand_key", F.trunc(F.to_date("valid_from_dttm"), "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_changes"),
+            F.count_if(F.col("cost_per_hour") > F.col("_prev")).alias("n_increases"),
+            F.count_if(F.col("cost_per_hour") < F.col("_prev")).alias("n_decreases"),
+        )
+    )
+
+
+def unpaid_fine_ageing(fine_feed: DataFrame, at: dt.datetime = DEFAULT_AGEING_AT) -> DataFrame:
+    """Unpaid fines fixed by ``at``, bucketed by days since fixing, with their total cost."""
+    moment = F.lit(at).cast("timestamp_ntz")
+    fines = latest_fines(fine_feed).where(~F.col("is_paid") & (F.col("fixed_dttm") <= moment))
+    days = F.datediff(F.to_date(moment), F.to_date("fixed_dttm"))
+    bucket = (
+        F.when(days <= 30, F.lit("0-30")).when(days <= 90, F.lit("31-90")).when(days <= 180, F.lit("91-180")).otherwise(F.lit("181+"))
+    )
+    return fines.groupBy(bucket.alias("age_bucket")).agg(F.count(F.lit(1)).alias("n_fines"), F.sum("cost").alias("unpaid_cost"))
+
+
+def run_customer_activity_changes_by_month(spark, folder):
+    return customer_activity_changes_by_month(_t(spark, folder).renter_feed)
+
+
+def run_car_rate_changes_by_brand(spark, folder):
+    return car_rate_changes_by_brand(_t(spark, folder).car_feed)
+
+
+def run_unpaid_fine_ageing(spark, folder):
+    return unpaid_fine_ageing(_t(spark, folder).fine_feed)
