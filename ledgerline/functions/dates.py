@@ -17,6 +17,36 @@ EPOCH = dt.date(1970, 1, 1)
 DEFAULT_AS_OF = dt.date(2023, 3, 1)
 
 
+def ntz_literal(moment: dt.datetime | str):
+    """A timestamp-without-time-zone literal, built from text so no zone is applied."""
+    text = moment.isoformat(sep=" ") if isinstance(moment, dt.datetime) else moment
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def ntz_midnight(ts: Column) -> Column:
+    """Start of the calendar day of a timestamp without time zone."""
+    return ts.cast("date").cast("timestamp_ntz")
+
+
+def ntz_epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone, zone-free."""
+    from ledgerline.functions.numeric import micros_between
+
+    return micros_between(ntz_literal("1970-01-01 00:00:00"), ts)
+
+
+def ntz_hour(ts: Column) -> Column:
+    """Hour of day (0-23) of a timestamp without time zone, the same in every session zone."""
+    from ledgerline.functions.numeric import int_div, micros_between
+
+    return int_div(micros_between(ntz_midnight(ts), ts), F.lit(3_600_000_000)).cast("int")
+
+
+def ntz_hour_start(ts: Column) -> Column:
+    """Start of the hour of a timestamp without time zone."""
+    return ntz_midnight(ts) + F.make_dt_interval(F.lit(0), ntz_hour(ts))
+
+
 def day_number(day: dt.date | str) -> int:
     """Days since 1970-01-01 of a date or ISO date string."""
     if isinstance(day, str):

@@ -22,6 +22,12 @@ def hash_key(*cols: Column | str) -> Column:
 
 
 def ts_text(c: Column | str) -> Column:
-    """Canonical text of a timestamp for use in a key: always six fractional digits."""
+    """Canonical text of a timestamp without time zone for use in a key.
+
+    The exact microseconds since 1970-01-01 as decimal digits: no session zone or format
+    pattern can change it.
+    """
+    from ledgerline.functions.dates import ntz_epoch_micros
+
     c = F.col(c) if isinstance(c, str) else c
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return ntz_epoch_micros(c).cast("string")

@@ -42,6 +42,21 @@ def half_up_ratio(part: Column, whole: Column, scale: int = 2) -> Column:
     return F.when(whole > 0, units.cast("double") / F.lit(float(factor)))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in microseconds for timestamps without time zone.
+
+    Subtracting two such timestamps gives a day-to-second interval with no zone involved;
+    its fields are summed exactly (seconds carry the fraction), so the result is the same
+    whatever the session time zone and across daylight-saving changes.
+    """
+    diff = end - start
+    days = F.extract(F.lit("DAY"), diff).cast("long")
+    hours = F.extract(F.lit("HOUR"), diff).cast("long")
+    minutes = F.extract(F.lit("MINUTE"), diff).cast("long")
+    seconds = F.extract(F.lit("SECOND"), diff)
+    return ((days * 24 + hours) * 60 + minutes) * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """``end - start`` in hours as a double, negative when end precedes start; no time zone."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3.6e9)
+    return micros_between(start, end).cast("double") / F.lit(3.6e9)

@@ -25,8 +25,8 @@ def split_by_day(df: DataFrame, start: str, end: str, day: str = "day", hours: s
     """
     last_instant = F.col(end) - F.expr("INTERVAL 1 MICROSECOND")
     days = df.withColumn(day, F.explode(F.sequence(F.to_date(start), F.to_date(last_instant))))
-    day_start = F.to_timestamp_ntz(F.col(day).cast("string"))
-    day_end = F.to_timestamp_ntz(F.date_add(F.col(day), 1).cast("string"))
+    day_start = F.col(day).cast("timestamp_ntz")
+    day_end = F.date_add(F.col(day), 1).cast("timestamp_ntz")
     lo = F.greatest(F.col(start), day_start)
     hi = F.least(F.col(end), day_end)
     return days.withColumn(hours, hours_between(lo, hi))

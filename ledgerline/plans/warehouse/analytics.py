@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import ntz_literal
 from ledgerline.functions.numeric import hours_between
 from ledgerline.functions.text import strip_ws
 from ledgerline.operators.asof import lookup_as_of
@@ -201,7 +202,7 @@ def car_utilization_daily(rent_feed: DataFrame) -> DataFrame:
 
 
 def open_rentals_as_of(rent_feed: DataFrame, at: dt.datetime = DEFAULT_OPEN_AT) -> DataFrame:
-    moment = F.lit(at).cast("timestamp_ntz")
+    moment = ntz_literal(at)
     r = latest_rentals(rent_feed)
     return r.where(
         (F.col("rent_start_dttm") <= moment) & (F.col("rent_end_dttm").isNull() | (moment < F.col("rent_end_dttm")))
@@ -276,7 +277,7 @@ def unpaid_fines_by_customer(fine_feed: DataFrame) -> DataFrame:
 
 def customers_active_as_of(renter_feed: DataFrame, at: dt.datetime = DEFAULT_ACTIVE_AT) -> DataFrame:
     """Each customer's activity flag valid at ``at`` (NULL before the first version)."""
-    moment = F.lit(at).cast("timestamp_ntz")
+    moment = ntz_literal(at)
     hist = activity_history(renter_feed)
     valid = hist.where(
         (F.col("valid_from_dttm") <= moment) & (F.col("valid_to_dttm").isNull() | (moment < F.col("valid_to_dttm")))
@@ -463,7 +464,7 @@ def car_rate_changes_by_brand(car_feed: DataFrame) -> DataFrame:
 
 def unpaid_fine_ageing(fine_feed: DataFrame, at: dt.datetime = DEFAULT_AGEING_AT) -> DataFrame:
     """Unpaid fines fixed by ``at``, bucketed by days since fixing, with their total cost."""
-    moment = F.lit(at).cast("timestamp_ntz")
+    moment = ntz_literal(at)
     fines = latest_fines(fine_feed).where(~F.col("is_paid") & (F.col("fixed_dttm") <= moment))
     days = F.datediff(F.to_date(moment), F.to_date("fixed_dttm"))
     bucket = (

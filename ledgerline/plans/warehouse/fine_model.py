@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import ntz_hour, ntz_literal
 from ledgerline.plans.warehouse.feeds import latest_fines, latest_rentals
 from ledgerline.sources.tables import TableFolder
 
@@ -33,7 +34,7 @@ def labelled_fines(fine_feed: DataFrame) -> DataFrame:
 
 def fine_features(fines: DataFrame, rent_feed: DataFrame, split_at: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
     """Feature rows of all fines with a ``train`` flag; ``label`` is only read for training fines."""
-    moment = F.lit(split_at).cast("timestamp_ntz")
+    moment = ntz_literal(split_at)
     fines = fines.withColumn("train", F.col("fixed_dttm") < moment)
     record = (
         fines.where("train")
@@ -59,7 +60,7 @@ def fine_features(fines: DataFrame, rent_feed: DataFrame, split_at: dt.datetime
         F.log1p(seen.cast("double")).alias("log_history"),
         F.log1p(F.coalesce("_rentals", F.lit(0)).cast("double")).alias("log_rentals"),
         F.log1p(F.coalesce("_spend", F.lit(0.0))).alias("log_rental_spend"),
-        F.hour("fixed_dttm").cast("double").alias("fixed_hour"),
+        ntz_hour(F.col("fixed_dttm")).cast("double").alias("fixed_hour"),
     )
 
 

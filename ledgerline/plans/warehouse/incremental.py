@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import new_work_dir
+from ledgerline.functions.dates import ntz_literal
 from ledgerline.plans.warehouse.feeds import RENT_COLUMNS, latest_rentals
 from ledgerline.plans.warehouse.vault import sat_customer_isactive
 from ledgerline.sources import versioned
@@ -64,7 +65,7 @@ def merge_activity_history(spark: SparkSession, root: str, batch: DataFrame) ->
 
 def history_after_cutoff_merge(spark: SparkSession, renter_feed: DataFrame, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Build the history from deliveries loaded before ``cutoff``, then merge the rest."""
-    moment = F.lit(cutoff).cast("timestamp_ntz")
+    moment = ntz_literal(cutoff)
     merge_activity_history(spark, root, renter_feed.where(F.col("load_dttm") < moment))
     merge_activity_history(spark, root, renter_feed.where(F.col("load_dttm") >= moment))
     return versioned.read_current(spark, root, "history").select("customer_no", "isactive", "valid_from_dttm", "valid_to_dttm")
@@ -87,7 +88,8 @@ def apply_rental_batches(spark: SparkSession, root: str, rent_feed: DataFrame, p
     The periods present are a short list (one per quarter of load time); each applied period is
     recorded in the table state, so a restart skips periods already merged.
     """
-    batch_key = F.date_format(F.date_trunc(period, F.col("load_dttm")), "yyyy-MM-dd")
+    day = F.to_date("load_dttm")
+    batch_key = F.trunc(day, period).cast("string")
     keyed = rent_feed.withColumn("_batch", batch_key)
     periods = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
     for label in periods:

@@ -62,7 +62,7 @@ QUALIFY row_number() OVER (PARTITION BY job_no ORDER BY load_dttm DESC, source_i
     car_code DESC, job_type DESC, start_dttm DESC, end_dttm DESC, cost DESC) = 1"""
 
 LOAD_DIM_FINE_SQL = """
-SELECT sha256(length(customer_no)::VARCHAR || ':' || customer_no || '|26:' || strftime(fixed_dttm, '%Y-%m-%d %H:%M:%S.%f')) AS fine_id,
+SELECT sha256(length(customer_no)::VARCHAR || ':' || customer_no || '|' || length(epoch_us(fixed_dttm)::VARCHAR)::VARCHAR || ':' || epoch_us(fixed_dttm)::VARCHAR) AS fine_id,
        customer_no, fixed_dttm, fine_reason, place, cost, NOT is_paid AS is_opened, is_paid AS is_closed
 FROM fine_feed
 QUALIFY row_number() OVER (PARTITION BY customer_no, fixed_dttm ORDER BY load_dttm DESC, is_paid DESC, source_id DESC,
@@ -122,7 +122,7 @@ SELECT rent_code, event_dttm AS valid_from_dttm, valid_to_dttm, kind = 'open' AS
 
 LOAD_RENT_BRIDGES_SQL = f"""WITH {_VERSIONS_SQL}
 SELECT DISTINCT rent_code,
-       sha256(length(rent_code)::VARCHAR || ':' || rent_code || '|26:' || strftime(event_dttm, '%Y-%m-%d %H:%M:%S.%f')) AS version_id,
+       sha256(length(rent_code)::VARCHAR || ':' || rent_code || '|' || length(epoch_us(event_dttm)::VARCHAR)::VARCHAR || ':' || epoch_us(event_dttm)::VARCHAR) AS version_id,
        event_dttm AS version_valid_from, kind = 'open' AS is_opened
 FROM kept"""
 

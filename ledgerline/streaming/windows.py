@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import new_work_dir
+from ledgerline.functions.dates import ntz_hour_start
 from ledgerline.sources import versioned
 from ledgerline.sources.tables import TableFolder
 from ledgerline.streaming.common import run_until_caught_up, start
@@ -27,7 +28,7 @@ FROM t WHERE load_dttm <= ws + INTERVAL 25 HOUR GROUP BY ws"""
 
 def hour_start(ts: F.Column) -> F.Column:
     """Start of the hour of a timestamp without time zone."""
-    return F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"))
+    return ntz_hour_start(ts)
 
 
 def assign_windows(rentals: DataFrame) -> DataFrame:

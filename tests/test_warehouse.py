@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import ntz_literal
 from ledgerline.plans.profiling import crosswalk_components
 from ledgerline.plans.warehouse import audit, fine_model, incremental, star, vault
 from ledgerline.sources import versioned
@@ -24,7 +25,7 @@ def feeds(spark, folder):
 
 
 def split(batch, before: bool):
-    moment = F.lit(SPLIT).cast("timestamp_ntz")
+    moment = ntz_literal(SPLIT)
     return {n: df.where((F.col("load_dttm") < moment) if before else (F.col("load_dttm") >= moment)) for n, df in batch.items()}
 
 
@@ -77,7 +78,7 @@ def test_history_merge_matches_rebuild_and_is_idempotent(spark, odd, scratch):
     got = incremental.history_after_cutoff_merge(spark, t.renter_feed, f"{scratch}/h")
     full = vault.sat_customer_isactive(t.renter_feed).select("customer_no", "isactive", "valid_from_dttm", "valid_to_dttm")
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
-    late = t.renter_feed.where(F.col("load_dttm") >= F.lit(incremental.DEFAULT_CUTOFF).cast("timestamp_ntz"))
+    late = t.renter_feed.where(F.col("load_dttm") >= ntz_literal(incremental.DEFAULT_CUTOFF))
     incremental.merge_activity_history(spark, f"{scratch}/h", late)
     again = versioned.read_current(spark, f"{scratch}/h", "history").select(*got.columns)
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
