@@ -4,20 +4,24 @@ Min-label propagation with pointer jumping: every node starts with its own id as
 takes the least label among itself and its neighbours, then jumps to the label of its
 label. Each round is a join and a ``min`` aggregation (combined map-side, so a hub node
 with many edges is not gathered in one task). Rounds repeat until no label changes; the
-number of rounds grows with the logarithm of the component diameter. The label table is
-checkpointed to the session's checkpoint folder every round, so lineage stays short and a
-lost executor recomputes one round at most.
+number of rounds grows with the logarithm of the component diameter. Each round's labels
+are persisted for the next round and the convergence test; every few rounds they are
+checkpointed to the session's checkpoint folder, so lineage stays short and a lost
+executor recomputes a few rounds at most.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.config import shared_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(
+    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64, checkpoint_every: int = 3
+) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the least node id.
 
     Node ids may be of any orderable type (numbers, strings, structs); both columns must share
@@ -34,7 +38,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     sym = e.select(both.alias("e")).select("e.a", "e.b").distinct().checkpoint()
 
     labels = sym.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    cached: DataFrame | None = None
+    for round_no in range(1, max_rounds + 1):
         offered = sym.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
             F.min("label").alias("label")
         )
@@ -45,10 +50,21 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
                 F.col("m.node").alias("node"),
                 F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"),
             )
-        ).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        )
+        if round_no % checkpoint_every == 0:
+            jumped = jumped.checkpoint()
+        else:
+            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
+        # A full count (no early stop) also fills the cache of this round for the next one.
+        changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = jumped if jumped.storageLevel != StorageLevel.NONE else None
         labels = jumped
         if changed == 0:
+            labels = labels.checkpoint()
+            if cached is not None:
+                cached.unpersist()
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

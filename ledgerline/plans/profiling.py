@@ -131,6 +131,18 @@ SELECT CASE
        count(*) AS n_rows
 FROM t GROUP BY 1"""
 
+CROSSWALK_COMPONENTS_SQL = """WITH RECURSIVE pairs AS (
+    SELECT DISTINCT ok_city_id, rs_city_id FROM city_links WHERE ok_city_id IS NOT NULL AND rs_city_id IS NOT NULL
+),
+linked AS (SELECT DISTINCT a.rs_city_id AS x, b.rs_city_id AS y FROM pairs a JOIN pairs b USING (ok_city_id)),
+reach(x, y) AS (SELECT x, y FROM linked UNION SELECT r.x, l.y FROM reach r JOIN linked l ON r.y = l.x),
+comp AS (SELECT x AS rs_city_id, min(y) AS component_id FROM reach GROUP BY x),
+sizes AS (
+    SELECT c.component_id, count(DISTINCT c.rs_city_id) AS n_cities, count(DISTINCT p.ok_city_id) AS n_locations
+    FROM comp c JOIN pairs p USING (rs_city_id) GROUP BY c.component_id
+)
+SELECT c.rs_city_id, c.component_id, s.n_cities, s.n_locations FROM comp c JOIN sizes s USING (component_id)"""
+
 MEMBERS_TO_PRICE_CITIES_SQL = """
 SELECT m.id, m.id_location, l.rs_city_id, m.birth_date, m.gender
 FROM members m JOIN city_links l ON m.id_location = l.ok_city_id"""

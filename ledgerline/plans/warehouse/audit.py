@@ -48,6 +48,18 @@ UNION ALL SELECT 'shared_passport', 'renter_feed',
        (SELECT count(*) FROM (SELECT passport FROM renter_feed WHERE passport IS NOT NULL
                               GROUP BY passport HAVING count(DISTINCT customer_no) >= 2))"""
 
+CUSTOMER_IDENTITY_RESOLUTION_SQL = """WITH RECURSIVE docs AS (
+    SELECT DISTINCT customer_no, 'passport' AS kind, passport AS doc FROM renter_feed WHERE passport IS NOT NULL
+    UNION SELECT DISTINCT customer_no, 'licence', licence_num FROM renter_feed WHERE licence_num IS NOT NULL
+),
+linked AS (
+    SELECT DISTINCT a.customer_no AS x, b.customer_no AS y FROM docs a JOIN docs b USING (kind, doc)
+    UNION SELECT DISTINCT customer_no, customer_no FROM renter_feed
+),
+reach(x, y) AS (SELECT x, y FROM linked UNION SELECT r.x, l.y FROM reach r JOIN linked l ON r.y = l.x),
+comp AS (SELECT x AS customer_no, min(y) AS person_id FROM reach GROUP BY x)
+SELECT customer_no, person_id, count(*) OVER (PARTITION BY person_id) AS group_size FROM comp"""
+
 RENT_FEED_VALIDATE_SQL = """
 SELECT r.rent_code, r.customer_no, r.car_code, r.load_dttm,
        coalesce(r.rent_end_dttm < r.rent_start_dttm, false) AS end_before_start,
