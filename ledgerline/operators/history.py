@@ -29,12 +29,14 @@ def _neighbours(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str]
     Two levels, so that no task holds more than one key-day: ``lag``/``lead`` run within
     ``(key, day)``; the first row of a day takes its predecessor from the last row of the
     key's previous day, and the last row its successor from the next day's first row.
-    Those come from one aggregate per key-day and a window over the key's days, whose
-    length is bounded by the time span of the data, not its volume. ``ts`` must be unique
-    within a key. Adds ``_prev_<col>`` columns, ``_has_prev`` and ``_next_ts``.
+    Those come from one aggregate per key-day (computed on the windowed rows, whose
+    ``(key, day)`` partitioning it reuses) and a window over the key's days, whose length
+    is bounded by the time span of the data, not its volume. ``ts`` must be unique within a
+    key. Adds ``_day``, ``_prev_<col>`` columns, ``_has_prev`` and ``_next_ts``; a frame that
+    already carries ``_day`` from an earlier pass keeps its partitioning.
     """
     keys = list(keys)
-    day = df.withColumn("_day", F.to_date(ts))
+    day = df if "_day" in df.columns else df.withColumn("_day", F.to_date(ts))
     in_day = Window.partitionBy(*keys, "_day").orderBy(ts)
     marked = day.select(
         "*",
@@ -42,7 +44,7 @@ def _neighbours(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str]
         F.lag(ts).over(in_day).isNotNull().alias("_lag_seen"),
         F.lead(ts).over(in_day).alias("_lead_ts"),
     )
-    per_day = day.groupBy(*keys, "_day").agg(
+    per_day = marked.groupBy(*keys, "_day").agg(
         F.max(F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in cols])).alias("_last"),
         F.min(ts).alias("_first_ts"),
     )
@@ -62,7 +64,7 @@ def _neighbours(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str]
             *[F.when(within, F.col(f"_lag_{c}")).otherwise(F.col(f"_prev_day_last.{c}")).alias(f"_prev_{c}") for c in cols],
         )
     out = out.withColumn("_next_ts", F.coalesce(F.col("_lead_ts"), F.col("_next_day_first")))
-    drop = ["_day", "_lag_seen", "_lead_ts", "_prev_day_last", "_next_day_first", *[f"_lag_{c}" for c in cols if prev]]
+    drop = ["_lag_seen", "_lead_ts", "_prev_day_last", "_next_day_first", *[f"_lag_{c}" for c in cols if prev]]
     return out.drop(*drop)
 
 
@@ -90,7 +92,7 @@ def validity_intervals(
     winners = latest_per_key(changes, [*keys, ts], [*tie_order], payload=payload)
     marked = _neighbours(winners, keys, ts, list(values), prev=True)
     same = _null_safe_equal([F.col(v) for v in values], [F.col(f"_prev_{v}") for v in values])
-    kept = marked.where(~F.col("_has_prev") | ~same).select(*keys, ts, *payload)
+    kept = marked.where(~F.col("_has_prev") | ~same).select(*keys, ts, *payload, "_day")
     linked = _neighbours(kept, keys, ts, [], prev=False)
     return linked.select(
         *keys,
