@@ -97,23 +97,6 @@ def rows_at_extremes(df: DataFrame, tests: Sequence[tuple[str, str]], label: str
     return candidates.join(F.broadcast(wanted), ["test", "value"], "inner").select(label).distinct()
 
 
-def rows_at_extremes(df: DataFrame, tests: Sequence[tuple[str, str]], label: str) -> DataFrame:
-    """Distinct ``label`` values of rows whose column equals its whole-table extreme.
-
-    ``tests`` holds ``(column, 'max' | 'min')`` pairs. Each extreme is a lazily computed
-    one-row aggregate, matched back by an equi-join (a broadcast of one row), and the
-    matches of all tests are unioned; nothing is collected to the driver. NULLs take no part
-    in an extreme and never qualify; ties all qualify; a label meeting several tests
-    appears once.
-    """
-    hits = None
-    for c, how in tests:
-        extreme = df.agg(getattr(F, how)(c).alias("_x")).where(F.col("_x").isNotNull())
-        match = df.join(F.broadcast(extreme), F.col(c) == F.col("_x"), "inner").select(label)
-        hits = match if hits is None else hits.unionByName(match)
-    return hits.distinct()
-
-
 def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order)
 

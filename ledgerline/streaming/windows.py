@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import new_work_dir
-from ledgerline.functions.dates import ntz_hour_start
+from ledgerline.functions.dates import ntz_hour_start, ntz_literal
 from ledgerline.sources import versioned
 from ledgerline.sources.tables import TableFolder
 from ledgerline.streaming.common import run_until_caught_up, start
@@ -69,9 +69,10 @@ def maintain_hourly_starts(rent_stream: DataFrame, root: str, checkpoint: str, a
 
         emitted_prior = versioned.read_current(spark, root, "emitted")
         counts = window_counts(spark.read.parquet(pairs_path))
-        due = counts.join(
-            F.broadcast(spark.read.parquet(clock_path)), F.col("window_end") + F.expr(LATENESS) < F.col("clock"), "inner"
-        ).select("window_start", "window_end", "n_rentals", F.lit(batch_id).alias("emitted_in_batch"))
+        # The stream clock is one value; it is read once and used as a literal bound.
+        now = spark.read.parquet(clock_path).first()["clock"]
+        due = counts.where(F.col("window_end") + F.expr(LATENESS) < ntz_literal(now)) if now is not None else counts.limit(0)
+        due = due.select("window_start", "window_end", "n_rentals", F.lit(batch_id).alias("emitted_in_batch"))
         if emitted_prior is not None:
             due = due.join(emitted_prior.select("window_start"), "window_start", "left_anti")
             due = emitted_prior.unionByName(due)
