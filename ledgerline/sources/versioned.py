@@ -56,3 +56,43 @@ def write_states(tables: dict[str, DataFrame], root: str, version: int, parallel
 
 def commit(spark: SparkSession, root: str, version: int) -> None:
     write_text(spark, f"{root}/{POINTER}", str(version))
+
+
+# ---------------------------------------------------------------------------
+# Partitioned states: only touched partitions are rewritten.
+
+
+def read_manifest(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """Partition value -> folder holding that partition's current rows (empty before the first load).
+
+    One entry per partition value (for example per month), so the mapping is small.
+    """
+    manifest = read_current(spark, root, f"{table}__manifest")
+    if manifest is None:
+        return {}
+    return {r["part"]: r["path"] for r in manifest.collect()}
+
+
+def read_partitioned(spark: SparkSession, root: str, table: str, parts=None) -> DataFrame | None:
+    """Current rows of a partitioned state, optionally only of some partition values."""
+    manifest = read_manifest(spark, root, table)
+    paths = [p for k, p in sorted(manifest.items()) if parts is None or k in parts]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def write_partitioned(df: DataFrame, root: str, version: int, table: str, part_col: str, prior: dict[str, str]) -> None:
+    """Write the rewritten partitions of ``df`` (partitioned by ``part_col``) as state ``version``.
+
+    Untouched partitions keep pointing at the folders of earlier versions; the manifest of the
+    new version lists every partition and is committed with the version pointer.
+    """
+    spark = df.sparkSession
+    path = f"{root}/{table}/v{version:06d}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").partitionBy(part_col).parquet(path)
+    touched = [r[0] for r in spark.read.parquet(path).select(part_col).distinct().collect()]
+    manifest = dict(prior)
+    for value in touched:
+        manifest[str(value)] = f"{path}/{part_col}={value}"
+    rows = [(k, v) for k, v in sorted(manifest.items())]
+    write_state(spark.createDataFrame(rows, "part string, path string"), root, version, f"{table}__manifest")

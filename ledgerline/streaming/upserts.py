@@ -61,20 +61,36 @@ def merge_fines(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return sat_customer_fine(rows)
 
 
+def _fixed_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("fixed_month", F.trunc(F.to_date("fixed_dttm"), "month"))
+
+
 def maintain_fine_satellite(fine_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Upsert streaming fine deliveries into the fine event satellite kept under ``root``."""
+    """Upsert streaming fine deliveries into the fine event satellite kept under ``root``.
+
+    The satellite is partitioned by month of ``fixed_dttm``. A batch reads and rewrites only
+    the months its deliveries touch (mostly recent ones), not the whole table.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _already_applied(spark, root, batch_id):
             return
-        merged = merge_fines(versioned.read_current(spark, root, "s_customer_fine"), batch)
-        versioned.write_state(merged, root, batch_id + 1, "s_customer_fine")
+        rows = _fixed_month(batch.select(*FINE_COLUMNS))
+        months = [str(r[0]) for r in rows.select("fixed_month").distinct().collect()]
+        prior = versioned.read_manifest(spark, root, "s_customer_fine")
+        current = versioned.read_partitioned(spark, root, "s_customer_fine", parts=set(months))
+        merged = _fixed_month(merge_fines(current, rows.drop("fixed_month")))
+        versioned.write_partitioned(merged, root, batch_id + 1, "s_customer_fine", "fixed_month", prior)
         versioned.commit(spark, root, batch_id + 1)
 
     return start(fine_stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
+def read_fine_satellite(spark: SparkSession, root: str) -> DataFrame:
+    return versioned.read_partitioned(spark, root, "s_customer_fine")
+
+
 EVENT_COLUMNS = ["rent_code", "kind", "place", "event_dttm", "load_dttm", "source_id"]
 
 
@@ -122,7 +138,7 @@ def run_fine_feed_streaming_upsert(spark: SparkSession, folder: str) -> DataFram
     t = TableFolder(spark, folder)
     root = new_work_dir(spark, "fine_upsert")
     run_until_caught_up(maintain_fine_satellite(t.stream("fine_feed"), f"{root}/table", f"{root}/checkpoint"))
-    return versioned.read_current(spark, f"{root}/table", "s_customer_fine").select(*FINE_COLUMNS)
+    return read_fine_satellite(spark, f"{root}/table").select(*FINE_COLUMNS)
 
 
 def run_rent_events_current_state_streaming(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,11 +73,17 @@ def test_fine_upsert_in_any_order_and_replay(spark, odd, scratch):
     run_until_caught_up(upserts.maintain_fine_satellite(stream_dir(spark, "fine_feed", scratch), f"{scratch}/t", f"{scratch}/ck"))
     move_in(parts[3:], scratch, "fine_feed")
     run_until_caught_up(upserts.maintain_fine_satellite(stream_dir(spark, "fine_feed", scratch), f"{scratch}/t", f"{scratch}/ck"))
-    table = versioned.read_current(spark, f"{scratch}/t", "s_customer_fine").select(*upserts.FINE_COLUMNS)
+    table = upserts.read_fine_satellite(spark, f"{scratch}/t").select(*upserts.FINE_COLUMNS)
     assert_same(table, odd, upserts.FINE_FEED_STREAMING_UPSERT_SQL)
     # Replaying a whole delivery batch into the table changes nothing.
     replay = upserts.merge_fines(table, spark.read.parquet(parts[0])).select(*upserts.FINE_COLUMNS)
     assert replay.exceptAll(table).count() == 0 and table.exceptAll(replay).count() == 0
+    # Each batch rewrote only the months it touched: the last batch's folder holds no more months
+    # than its deliveries name.
+    manifest = versioned.read_manifest(spark, f"{scratch}/t", "s_customer_fine")
+    last = max(p.split("/v")[-1].split("/")[0] for p in manifest.values())
+    months_last = spark.read.parquet(parts[3]).select(F.trunc(F.to_date("fixed_dttm"), "month")).distinct().count()
+    assert sum(1 for p in manifest.values() if f"/v{last}/" in p) == months_last
 
 
 def test_car_state_stream_with_late_events(spark, odd, scratch):
