@@ -80,11 +80,12 @@ def read_partitioned(spark: SparkSession, root: str, table: str, parts=None) ->
     return spark.read.parquet(*paths) if paths else None
 
 
-def write_partitioned(df: DataFrame, root: str, version: int, table: str, part_col: str, prior: dict[str, str]) -> None:
+def write_partitioned(df: DataFrame, root: str, version: int, table: str, part_col: str, prior: dict[str, str]) -> dict[str, str]:
     """Write the rewritten partitions of ``df`` (partitioned by ``part_col``) as state ``version``.
 
     Untouched partitions keep pointing at the folders of earlier versions; the manifest of the
-    new version lists every partition and is committed with the version pointer.
+    new version lists every partition and is committed with the version pointer. Returns the
+    new manifest, so the same load can read the state it is about to commit.
     """
     spark = df.sparkSession
     path = f"{root}/{table}/v{version:06d}"
@@ -96,3 +97,4 @@ def write_partitioned(df: DataFrame, root: str, version: int, table: str, part_c
         manifest[str(value)] = f"{path}/{part_col}={value}"
     rows = [(k, v) for k, v in sorted(manifest.items())]
     write_state(spark.createDataFrame(rows, "part string, path string"), root, version, f"{table}__manifest")
+    return manifest

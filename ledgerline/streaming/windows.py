@@ -57,9 +57,14 @@ def maintain_hourly_starts(rent_stream: DataFrame, root: str, checkpoint: str, a
         late = tagged.where(~F.col("on_time")).select("rent_code", "rent_start_dttm", "load_dttm", "source_id", "window_start")
         late.write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
 
-        prior = versioned.read_current(spark, root, "pairs")
-        merged = pairs if prior is None else prior.unionByName(pairs)
-        pairs_path = versioned.write_state(merged.distinct(), root, version, "pairs")
+        # Pairs are partitioned by the window's day; only days named by this batch are rewritten.
+        pairs = pairs.withColumn("window_day", F.to_date("window_start"))
+        days = [str(r[0]) for r in pairs.select("window_day").distinct().collect()]
+        manifest = versioned.read_manifest(spark, root, "pairs")
+        prior = versioned.read_partitioned(spark, root, "pairs", parts=set(days))
+        merged = pairs if prior is None else prior.unionByName(pairs.drop("window_day")).withColumn("window_day", F.to_date("window_start"))
+        manifest = versioned.write_partitioned(merged.distinct(), root, version, "pairs", "window_day", manifest)
+        all_pairs = spark.read.parquet(*manifest.values()) if manifest else pairs.drop("window_day")
 
         clock_prior = versioned.read_current(spark, root, "clock")
         clock = batch.agg(F.max("load_dttm").alias("clock"))
@@ -68,7 +73,7 @@ def maintain_hourly_starts(rent_stream: DataFrame, root: str, checkpoint: str, a
         clock_path = versioned.write_state(clock, root, version, "clock")
 
         emitted_prior = versioned.read_current(spark, root, "emitted")
-        counts = window_counts(spark.read.parquet(pairs_path))
+        counts = window_counts(all_pairs)
         # The stream clock is one value; it is read once and used as a literal bound.
         now = spark.read.parquet(clock_path).first()["clock"]
         due = counts.where(F.col("window_end") + F.expr(LATENESS) < ntz_literal(now)) if now is not None else counts.limit(0)
@@ -84,7 +89,7 @@ def maintain_hourly_starts(rent_stream: DataFrame, root: str, checkpoint: str, a
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every window from all on-time deliveries seen so far."""
-    return window_counts(versioned.read_current(spark, root, "pairs"))
+    return window_counts(versioned.read_partitioned(spark, root, "pairs"))
 
 
 def run_hourly_rental_starts_windowed(spark: SparkSession, folder: str) -> DataFrame:
