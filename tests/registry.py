@@ -20,16 +20,16 @@ MODULES = [
     "ledgerline.streaming.windows",
 ]
 
-# Modules whose entry points only build lazy plans (no writes, checkpoints or streams).
+# Modules whose entry points return plans to inspect; loads that write whole warehouses and
+# the iterative graph job are left out.
 PURE = {
     "ledgerline.plans.regional",
+    "ledgerline.plans.profiling",
     "ledgerline.plans.warehouse.star",
     "ledgerline.plans.warehouse.vault",
     "ledgerline.plans.warehouse.analytics",
 }
-EAGER = {"run_star_load_batch", "run_vault_load_batch", "run_vault_to_star", "run_above_average_cities",
-         "run_city_demography", "run_demography_extremes", "run_extreme_cities", "run_city_price_spread",
-         "run_top_cities_by_members"}
+EAGER = {"run_star_load_batch", "run_vault_load_batch", "run_vault_to_star", "run_crosswalk_components"}
 
 
 def entry_points():
