@@ -44,3 +44,14 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_table(df, name: str):
+    """Write an intermediate table to the shared folder and return it as read from there.
+
+    Unlike an eager checkpoint this computes the table once, in Parquet, so later steps read
+    only the columns they need and Spark knows its size when it plans their joins.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerline.operators.asof import lookup_as_of
-from ledgerline.operators.graph import connected_components
+from ledgerline.operators.graph import connected_components, contract
 from ledgerline.operators.history import current_with_run_start, validity_intervals
 from ledgerline.operators.intervals import count_before, overlap_counts, split_by_day
 from ledgerline.operators.latest import first_arrival, latest_per_key
@@ -161,6 +161,15 @@ def test_connected_components_match_union_find(spark):
     assert got == union_find(edges)
 
 
+def test_long_chains_need_few_rounds(spark):
+    order = list(range(500))
+    for chain in (order[::-1], random.Random(5).sample(order, len(order))):
+        edges = spark.createDataFrame(list(zip(chain, chain[1:], strict=False)), "a long, b long")
+        moves, alone = contract(edges)
+        assert len(moves) <= 14
+        assert alone.count() == 0
+
+
 def test_rows_at_extremes_keeps_ties_and_ignores_nulls(spark):
     df = spark.createDataFrame(
         [("a", 5, 0.5), ("b", 5, None), ("c", 1, 0.2), ("d", None, 0.5), ("e", 3, 0.1)], "name string, age int, share double"
