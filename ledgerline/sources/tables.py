@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
@@ -98,3 +100,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def put_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file whole or not at all; False if it exists already, which leaves it as it is.
+
+    The text is written aside and the file renamed, so a reader never sees a part of it.
+    """
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
+    aside = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_text(spark, aside, text)
+    return bool(fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(aside), hpath))
