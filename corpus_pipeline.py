@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of each group of near copies."""
     groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    return without(docs, save_table(groups.where("doc_id <> component_id").select("doc_id"), "near-copies"))
+    return without(docs, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

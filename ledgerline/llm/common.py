@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.config import save_table
 from ledgerline.sources.tables import table_path
 
 #: A word: a run of characters other than the ASCII white space characters.
@@ -21,6 +22,10 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs``, columns as they are, whose doc_id is not in the one-column ``ids``."""
-    dropped = ids.toDF("dropped_id")
+    """The rows of ``docs``, columns as they are, whose doc_id is not in the one-column ``ids``.
+
+    The ids are written first. Spark then knows their size when it plans the join, and moves the documents
+    only if the ids are too many to send to every task.
+    """
+    dropped = save_table(ids.toDF("dropped_id"), "dropped-ids")
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

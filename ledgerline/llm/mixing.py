@@ -63,11 +63,13 @@ def leaf_budgets(supply: DataFrame, target: Mapping[str, Mapping[str, float]], t
     leaves = supply.withColumn("supply", F.col("tokens") * F.lit(float(max_epochs))).drop("tokens")
     for level in LEVELS:  # a value with the weight 0 isn't in the mix, and its tokens supply no one
         leaves = leaves.where(_weight(level, target) > 0)
-    given = leaves.agg((F.sum("supply") / max_epochs if total is None else F.lit(float(total))).alias("budget"))
+    if total is None:
+        total = (leaves.agg(F.sum("supply")).first()[0] or 0.0) / max_epochs
+    given = None
     for depth in range(1, len(LEVELS) + 1):
         path, parents = list(LEVELS[:depth]), list(LEVELS[: depth - 1])
         nodes = leaves.groupBy(*path).agg(F.sum("supply").alias("supply")).withColumn("weight", _weight(path[-1], target))
-        nodes = nodes.join(given, parents) if parents else nodes.join(F.broadcast(given))  # one row
+        nodes = nodes.join(given, parents) if parents else nodes.withColumn("budget", F.lit(float(total)))
         given = divide(nodes, parents, path[-1]).select(*path, F.col("tokens").alias("budget"))
     return given.withColumnRenamed("budget", "given")
 

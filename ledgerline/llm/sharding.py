@@ -68,7 +68,7 @@ def split_counts(counts: Column, drawn: Column, seed: Column) -> Column:
 def communication_matrix(blocks: DataFrame, sizes: list[int], levels: int, seed: int) -> DataFrame:
     """``(block, counts)`` for ``blocks`` of ``(block, size)``; blocks are numbered below 2 to the power ``levels``."""
     spark = blocks.sparkSession
-    nodes = spark.range(1).select(F.lit(0).cast("long").alias("node"), F.array(*[F.lit(n).cast("long") for n in sizes]).alias("counts"))
+    nodes = spark.range(1).select(F.col("id").alias("node"), F.array(*[F.lit(n).cast("long") for n in sizes]).alias("counts"))
     for level in reversed(range(levels)):
         first = (
             blocks.groupBy(F.shiftright("block", level).alias("half")).agg(F.sum("size").alias("drawn"))

@@ -1,9 +1,9 @@
 """Toxicity scores from two Kneser-Ney character models, one of toxic and one of ordinary text.
 
-Both models predict a character from the five before it, and back off to one distribution that they
-share: how many different contexts a continuation completes, in either class. An expression too rare to be
-counted in a class is thus judged alike by both and says little, and a rare spelling of a known expression
-is judged by the parts it shares. Each word gets the difference of its two log-likelihoods, per character.
+Both models predict a character from the five before it. They share their backoff: how much a context leaves
+to it comes from the counts of both classes together, and so does the distribution it leads to, by how many
+contexts a continuation completes. An expression too rare to be counted in a class is thus judged alike by
+both and says little, and a rare spelling of a known expression is judged by the parts it shares. Each word gets the difference of its two log-likelihoods, per character.
 A logistic function of the most toxic words and the mean turns them into a score.
 
 Counts are gathered from every labelled text by Spark. What a task needs for scoring is one number per
@@ -24,7 +24,8 @@ from ledgerline.config import save_table
 from ledgerline.llm.common import held_out, read_table
 
 ORDER = 6
-DISCOUNT = 0.75
+#: What each count of a class gives up to the backoff; sequences seen no more often say nothing.
+DISCOUNT = 2.0
 TABLE_BITS = 22
 #: Bytes of text turned into sequences at a time.
 CHUNK = 4 << 20
@@ -112,15 +113,20 @@ def likelihood_ratios(counts: DataFrame) -> np.ndarray:
     """The table of log-likelihood ratios, one number per slot; sequences that share a slot are averaged."""
     context, ending = F.shiftrightunsigned("code", 8), F.col("code").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))
     both = counts.withColumn("context", context).withColumn("ending", ending)
-    seen = lambda c: F.count(F.when(F.col(c) > 0, 1))
-    of_context = both.groupBy("context").agg(*[f(c).alias(n + c) for c in ("toxic", "ordinary") for f, n in ((F.sum, "all_"), (seen, "kinds_"))])
+    over = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
+    pooled = F.col("toxic") + F.col("ordinary")
+    # Characters that a context leaves to the backoff: the discounts of its pooled counts.
+    of_context = both.groupBy("context").agg(
+        F.sum(over("toxic")).alias("all_toxic"), F.sum(over("ordinary")).alias("all_ordinary"),
+        (F.sum(F.least(pooled, F.lit(DISCOUNT))) / F.sum(pooled)).alias("left"),
+    )
     of_ending = both.groupBy("ending").agg(F.count("*").alias("begun"))
     of_stem = of_ending.groupBy(F.shiftrightunsigned("ending", 8).alias("stem")).agg(F.sum("begun").alias("all_begun"))
     shared = of_ending.withColumn("stem", F.shiftrightunsigned("ending", 8)).join(of_stem, "stem").select("ending", (F.col("begun") / F.col("all_begun")).alias("shared"))
 
     def chance(c: str):
-        backed = DISCOUNT * F.col(f"kinds_{c}") * F.col("shared")
-        return F.when(F.col(f"all_{c}") == 0, F.col("shared")).otherwise((F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + backed) / F.col(f"all_{c}"))
+        own = F.when(F.col(f"all_{c}") > 0, over(c) / F.col(f"all_{c}")).otherwise(F.lit(0.0))
+        return (1 - F.col("left")) * own + F.col("left") * F.col("shared")
 
     ratio = F.log(chance("toxic") / chance("ordinary"))
     table = both.join(of_context, "context").join(shared, "ending").groupBy("slot").agg(F.avg(ratio).cast("float").alias("ratio"))
