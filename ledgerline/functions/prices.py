@@ -9,8 +9,8 @@ from ledgerline.schemas import MONEY
 
 # A plain decimal after trimming and reading commas as points: digits, then at most one
 # point followed by one or two digits.
-UNSIGNED_PRICE = r"^[0-9]+(\.[0-9]{1,2})?$"
-SIGNED_PRICE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+UNSIGNED_PRICE = r"^[0-9]+(\.[0-9]{1,2})?\z"
+SIGNED_PRICE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 # White space removed around a price: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -45,9 +45,9 @@ def price_format(raw: Column | str) -> Column:
 
     def shape(c: Column) -> Column:
         return (
-            F.when(c.rlike(r"^[0-9]+,[0-9]{1,2}$"), F.lit("comma"))
-            .when(c.rlike(r"^[0-9]+\.[0-9]{1,2}$"), F.lit("point"))
-            .when(c.rlike(r"^[0-9]+$"), F.lit("integer"))
+            F.when(c.rlike(r"^[0-9]+,[0-9]{1,2}\z"), F.lit("comma"))
+            .when(c.rlike(r"^[0-9]+\.[0-9]{1,2}\z"), F.lit("point"))
+            .when(c.rlike(r"^[0-9]+\z"), F.lit("integer"))
         )
 
     return (

@@ -2,8 +2,8 @@
 
 Histories are built from the whole change log of a key, never from load order, so a late
 change is placed at its business time and can split or merge periods. Equal business times
-are first resolved to one winner by an aggregation (combined map-side); the interval
-windows then run over the distinct versions of each key.
+are first resolved to one winner by an aggregation; the interval windows then run over the
+distinct versions of each key.
 """
 
 from __future__ import annotations
@@ -23,51 +23,6 @@ def _null_safe_equal(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return cond
 
 
-def _neighbours(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str], prev: bool) -> DataFrame:
-    """Add the previous row's ``cols`` and the next row's ``ts`` in ``ts`` order within each key.
-
-    Two levels, so that no task holds more than one key-day: ``lag``/``lead`` run within
-    ``(key, day)``; the first row of a day takes its predecessor from the last row of the
-    key's previous day, and the last row its successor from the next day's first row.
-    Those come from one aggregate per key-day (computed on the windowed rows, whose
-    ``(key, day)`` partitioning it reuses) and a window over the key's days, whose length
-    is bounded by the time span of the data, not its volume. ``ts`` must be unique within a
-    key. Adds ``_day``, ``_prev_<col>`` columns, ``_has_prev`` and ``_next_ts``; a frame that
-    already carries ``_day`` from an earlier pass keeps its partitioning.
-    """
-    keys = list(keys)
-    day = df if "_day" in df.columns else df.withColumn("_day", F.to_date(ts))
-    in_day = Window.partitionBy(*keys, "_day").orderBy(ts)
-    marked = day.select(
-        "*",
-        *([F.lag(c).over(in_day).alias(f"_lag_{c}") for c in cols] if prev else []),
-        F.lag(ts).over(in_day).isNotNull().alias("_lag_seen"),
-        F.lead(ts).over(in_day).alias("_lead_ts"),
-    )
-    per_day = marked.groupBy(*keys, "_day").agg(
-        F.max(F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in cols])).alias("_last"),
-        F.min(ts).alias("_first_ts"),
-    )
-    days = Window.partitionBy(*keys).orderBy("_day")
-    bounds = per_day.select(
-        *keys,
-        "_day",
-        F.lag("_last").over(days).alias("_prev_day_last"),
-        F.lead("_first_ts").over(days).alias("_next_day_first"),
-    )
-    joined = marked.join(bounds, [*keys, "_day"], "inner")
-    within = F.col("_lag_seen")
-    out = joined.withColumn("_has_prev", within | F.col("_prev_day_last").isNotNull())
-    if prev:
-        out = out.select(
-            "*",
-            *[F.when(within, F.col(f"_lag_{c}")).otherwise(F.col(f"_prev_day_last.{c}")).alias(f"_prev_{c}") for c in cols],
-        )
-    out = out.withColumn("_next_ts", F.coalesce(F.col("_lead_ts"), F.col("_next_day_first")))
-    drop = ["_lag_seen", "_lead_ts", "_prev_day_last", "_next_day_first", *[f"_lag_{c}" for c in cols if prev]]
-    return out.drop(*drop)
-
-
 def validity_intervals(
     changes: DataFrame,
     keys: Sequence[str],
@@ -83,22 +38,22 @@ def validity_intervals(
     Per key and ``ts`` the row greatest in ``tie_order`` wins. In ``ts`` order, a winner whose
     ``values`` equal the previous winner's (NULL equals NULL) is dropped: it starts no new
     period. Each kept row is valid from its ``ts`` to the next kept row's ``ts``; the last
-    is open (NULL). Intervals of a key never overlap and leave no gaps. Neighbours are found
-    per key-day (see ``_neighbours``), so one key with a very long history is still spread
-    over many tasks.
+    is open (NULL). Intervals of a key never overlap and leave no gaps. Changes are dealt out by
+    key once, and every later step keeps that partitioning.
     """
     keys = list(keys)
     payload = list(dict.fromkeys([*values, *carry]))
-    winners = latest_per_key(changes, [*keys, ts], [*tie_order], payload=payload)
-    marked = _neighbours(winners, keys, ts, list(values), prev=True)
-    same = _null_safe_equal([F.col(v) for v in values], [F.col(f"_prev_{v}") for v in values])
-    kept = marked.where(~F.col("_has_prev") | ~same).select(*keys, ts, *payload, "_day")
-    linked = _neighbours(kept, keys, ts, [], prev=False)
-    return linked.select(
+    winners = latest_per_key(changes.repartition(*keys), [*keys, ts], [*tie_order], payload=payload)
+    in_time = Window.partitionBy(*keys).orderBy(ts)
+    before = F.lag(F.struct(*values)).over(in_time)
+    marked = winners.withColumn("_before", before)
+    same = _null_safe_equal([F.col(v) for v in values], [F.col(f"_before.{v}") for v in values])
+    kept = marked.where(F.col("_before").isNull() | ~same)
+    return kept.select(
         *keys,
         *values,
         F.col(ts).alias(valid_from),
-        F.col("_next_ts").alias(valid_to),
+        F.lead(ts).over(in_time).alias(valid_to),
         *[c for c in carry if c not in values],
     )
 

@@ -8,36 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    rsd: float = 0.01,
-    exact_below: int = 100,
-) -> DataFrame:
-    """Distinct count of ``value`` per key: HyperLogLog++ for large groups, exact for small.
+def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, name: str, log_entries: int = 14) -> DataFrame:
+    """Distinct count of ``value`` per key, by theta sketches.
 
-    HLL++ sketches have a fixed size per group and merge map-side, so a hot key costs no
-    more than any other. Small cardinalities carry a large relative error in any sketch, so
-    groups whose estimate is below ``2 * exact_below`` are recounted exactly; the recount
-    only touches rows of those groups and deduplicates map-side. A group whose true count
-    is below ``exact_below`` is therefore always exact.
+    A sketch keeps up to two to the power ``log_entries`` hashes, so counts below that are exact and greater
+    ones are off by about one per cent. Sketches of small groups stay small, and they are merged before and
+    after one shuffle, so a hot key costs no more than any other. Values are hashed first, as sketches leave out
+    empty strings.
     """
-    keys = list(keys)
-    rows = df.where(F.col(value).isNotNull())
-    approx = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < 2 * exact_below).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .select(*keys, value)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias(name)
-    )
+    sketch = F.theta_sketch_agg(F.xxhash64(value), log_entries)
+    return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("long").alias(name))
 
 
 def approx_quantiles(

@@ -90,7 +90,7 @@ def ingest_members(members: DataFrame, city_links: DataFrame, typed_path: str) -
 def run_price_ingest_validate(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     root = new_work_dir(spark, "price_ingest")
-    ingest_prices(t.price_reports, f"{root}/valid", f"{root}/quarantine")
+    ingest_prices(t.price_reports, f"{root}/valid", f"{root}/quarantine").write.parquet(f"{root}/counts")
     cols = ["city_id", "product_id", "raw_price", "price", "is_valid"]
     return spark.read.parquet(f"{root}/valid").select(cols).unionByName(spark.read.parquet(f"{root}/quarantine").select(cols))
 
@@ -98,5 +98,5 @@ def run_price_ingest_validate(spark: SparkSession, folder: str) -> DataFrame:
 def run_member_ingest_validate(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     root = new_work_dir(spark, "member_ingest")
-    ingest_members(t.members, t.city_links, f"{root}/members")
+    ingest_members(t.members, t.city_links, f"{root}/members").write.parquet(f"{root}/null_counts")
     return spark.read.parquet(f"{root}/members")

@@ -3,9 +3,9 @@
 ``merge_activity_history`` merges newly loaded customer changes into an existing activity
 history: the raw change log is kept beside the history, only customers touched by the batch
 are rebuilt from their full log (so a change dated before the latest known one is placed in
-time), and the merged history is written as a new table state. ``apply_rental_batches``
-maintains the current-rentals table from deliveries grouped by load period, recording which
-periods were applied so that a restart skips them.
+time), and the merged history is written as a new table state. ``apply_rental_batch``
+maintains the current-rentals table from batches that the caller names, recording which were
+applied so that a restart skips them.
 """
 
 from __future__ import annotations
@@ -42,14 +42,13 @@ QUALIFY row_number() OVER (PARTITION BY rent_code ORDER BY load_dttm DESC, sourc
     customer_no DESC, car_code DESC, rent_cost DESC, rent_start_dttm DESC, rent_end_dttm DESC) = 1"""
 
 
-def merge_activity_history(spark: SparkSession, root: str, batch: DataFrame) -> int:
+def merge_activity_history(spark: SparkSession, root: str, batch: DataFrame, batch_id: str | None = None) -> str:
     """Merge a batch of customer changes into the history kept under ``root``; returns the version.
 
     Merging the same batch again leaves the history unchanged, since the change log is a set
     and the rebuilt customers are a function of it.
     """
-    prior_version = versioned.current_version(spark, root) or 0
-    version = prior_version + 1
+    version = versioned.next_version(spark, root, batch_id)
     log = versioned.read_current(spark, root, "changes")
     history = versioned.read_current(spark, root, "history")
     changes = batch if log is None else log.unionByName(batch.select(*log.columns))
@@ -82,25 +81,17 @@ def merge_rentals(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_rentals(rows).select(*CURRENT_COLUMNS)
 
 
-def apply_rental_batches(spark: SparkSession, root: str, rent_feed: DataFrame, period: str = "quarter") -> DataFrame:
-    """Merge deliveries into the current-rentals table one load period at a time.
+def apply_rental_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch of deliveries into the current-rentals table and return the table.
 
-    The periods present are a short list (one per quarter of load time); each applied period is
-    recorded in the table state, so a restart skips periods already merged.
+    Applied batch ids are part of the table's state; a batch whose id is among them changes nothing.
     """
-    day = F.to_date("load_dttm")
-    batch_key = F.trunc(day, period).cast("string")
-    keyed = rent_feed.withColumn("_batch", batch_key)
-    periods = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    for label in periods:
-        applied = versioned.read_current(spark, root, "applied")
-        if applied is not None and applied.where(F.col("batch") == label).limit(1).count() > 0:
-            continue
-        version = (versioned.current_version(spark, root) or 0) + 1
+    applied = versioned.read_current(spark, root, "applied")
+    if applied is None or applied.where(F.col("batch") == batch_id).isEmpty():
+        version = versioned.next_version(spark, root, batch_id)
         current = versioned.read_current(spark, root, "current")
-        batch = keyed.where(F.col("_batch") == label).drop("_batch")
+        log = spark.createDataFrame([(batch_id,)], "batch string")
         versioned.write_state(merge_rentals(current, batch), root, version, "current")
-        log = spark.createDataFrame([(label,)], "batch string")
         versioned.write_state(log if applied is None else applied.unionByName(log), root, version, "applied")
         versioned.commit(spark, root, version)
     return versioned.read_current(spark, root, "current")
@@ -113,5 +104,7 @@ def run_history_incremental_merge(spark: SparkSession, folder: str) -> DataFrame
 
 def run_rental_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
-    current = apply_rental_batches(spark, new_work_dir(spark, "current_rentals"), t.rent_feed)
+    root, moment = new_work_dir(spark, "current_rentals"), ntz_literal(DEFAULT_CUTOFF)
+    apply_rental_batch(spark, root, t.rent_feed.where(F.col("load_dttm") < moment), "until the cutoff")
+    current = apply_rental_batch(spark, root, t.rent_feed.where(F.col("load_dttm") >= moment), "since the cutoff")
     return current.select("rent_code", "customer_no", "car_code", "rent_cost", "rent_start_dttm", "rent_end_dttm", "load_dttm")

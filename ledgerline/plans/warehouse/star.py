@@ -320,16 +320,16 @@ def accumulate(spark: SparkSession, root: str, batch: dict[str, DataFrame], name
     return out
 
 
-def load_star(spark: SparkSession, root: str, batch: dict[str, DataFrame]) -> int:
+def load_star(spark: SparkSession, root: str, batch: dict[str, DataFrame], batch_id: str | None = None) -> str:
     """Load one batch of raw feeds into the star kept under ``root``; returns the new version.
 
     The raw feeds are kept as staging tables beside the model, and every table is rebuilt
     from them, so loading the same batch twice changes nothing and late rows land where they
-    belong. The new state is written beside the old and committed by moving the pointer, so
-    a table is never overwritten while it is being read and a stopped load leaves the last
-    committed state intact; restarting it skips the tables it already completed.
+    belong. The new state is written beside the old and committed as a whole, so a table is never
+    overwritten while it is being read and a stopped load leaves the last committed state intact.
+    Starting it again with the same ``batch_id`` skips the tables it already completed.
     """
-    version = (versioned.current_version(spark, root) or 0) + 1
+    version = versioned.next_version(spark, root, batch_id)
     stage = accumulate(spark, root, batch)
     versioned.write_states({f"stage_{name}": df for name, df in stage.items()}, root, version)
     written = {n: spark.read.parquet(versioned.state_path(root, version, f"stage_{n}")) for n in FEEDS}

@@ -379,14 +379,14 @@ VAULT_TABLES = (
 ).split()
 
 
-def load_vault(spark: SparkSession, root: str, batch: dict[str, DataFrame]) -> int:
+def load_vault(spark: SparkSession, root: str, batch: dict[str, DataFrame], batch_id: str | None = None) -> str:
     """Load one batch of raw feeds into the vault kept under ``root``; returns the new version.
 
     As for the star: raw feeds are staged beside the vault, every table is a function of the
-    staged feeds, the new state is written beside the old and committed by a pointer, and a
-    restarted load skips tables it already completed.
+    staged feeds, the new state is written beside the old and committed as a whole, and a load
+    started again with the same ``batch_id`` skips tables it already completed.
     """
-    version = (versioned.current_version(spark, root) or 0) + 1
+    version = versioned.next_version(spark, root, batch_id)
     stage = accumulate(spark, root, batch)
     versioned.write_states({f"stage_{name}": df for name, df in stage.items()}, root, version)
     written = {n: spark.read.parquet(versioned.state_path(root, version, f"stage_{n}")) for n in FEEDS}
@@ -397,9 +397,8 @@ def load_vault(spark: SparkSession, root: str, batch: dict[str, DataFrame]) -> i
 
 def vault_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(table_name, row_count)`` of every vault table in the committed state."""
-    version = versioned.current_version(spark, root)
     parts = [
-        spark.read.parquet(versioned.state_path(root, version, t)).agg(
+        versioned.read_current(spark, root, t).agg(
             F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")
         )
         for t in VAULT_TABLES

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerline.sources.tables import qualify
+
 
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -23,9 +25,13 @@ def external_table(
     """Create a database at a location and declare an external table over files at ``path``.
 
     The files are not moved or copied; dropping the table leaves them in place. An existing
-    declaration of the same name is replaced so that it always points at ``path``.
+    declaration of the same name is replaced so that it always points at ``path``. A database that
+    exists at another location is an error.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{database_location}'")
+    found = spark.catalog.getDatabase(database).locationUri
+    if qualify(spark, found) != qualify(spark, database_location):
+        raise ValueError(f"database {database} is at {found}, not at {database_location}")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     opts = ""
     if options:

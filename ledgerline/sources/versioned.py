@@ -1,47 +1,74 @@
-"""Table states written beside each other, with a commit pointer.
+"""Table states written beside each other, with a commit file for each version.
 
-Parquet has no in-place update, so every load writes a complete new state into its own
-folder and then moves a small pointer file to it. Readers follow the pointer, so a stopped
-load leaves the previous state intact, and a state folder is never overwritten while it is
-being read.
+Parquet has no in-place update, so every load writes a new state into a folder of its own and then commits
+it by creating one small file whole. Readers take the greatest committed version, so a stopped load leaves
+the state before it intact, and no folder is overwritten while it is being read.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.sources.tables import exists, list_dir, put_once, read_text
+
+COMMITS = "_commits"
+
 
-from ledgerline.sources.tables import exists, read_text, write_text
+def _committed(spark: SparkSession, root: str) -> str | None:
+    """Label of the greatest version whose commit file is complete."""
+    names = (n for n in list_dir(spark, f"{root}/{COMMITS}") if n.isdigit())
+    labels = (read_text(spark, f"{root}/{COMMITS}/{n}") for n in sorted(names, key=int, reverse=True))
+    return next((text.strip() for text in labels if text and text.strip()), None)
 
-POINTER = "_CURRENT"
+
+def _number(version: int | str) -> int:
+    return int(str(version).partition("-")[0])
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    text = read_text(spark, f"{root}/{POINTER}")
-    return int(text.strip()) if text else None
+    label = _committed(spark, root)
+    return _number(label) if label else None
+
+
+def next_version(spark: SparkSession, root: str, batch_id: str | None = None) -> str:
+    """Label of the version after all that were tried to commit.
+
+    It names the batch, so tables that a stopped load completed are only taken up again by a load of the same
+    ``batch_id``. Without an id every load starts afresh.
+    """
+    tried = [int(n) for n in list_dir(spark, f"{root}/{COMMITS}") if n.isdigit()]
+    return f"{max(tried, default=0) + 1:06d}-{quote(batch_id, safe='') if batch_id else uuid.uuid4().hex}"
 
 
-def state_path(root: str, version: int, table: str) -> str:
-    return f"{root}/v{version:06d}/{table}"
+def state_path(root: str, version: int | str, table: str) -> str:
+    return f"{root}/v{version:06d}/{table}" if isinstance(version, int) else f"{root}/v{version}/{table}"
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    version = current_version(spark, root)
-    if version is None:
+    label = _committed(spark, root)
+    if label is None:
         return None
-    path = state_path(root, version, table)
+    path = f"{root}/v{label}/{table}"
     return spark.read.parquet(path) if exists(spark, path) else None
 
 
-def write_state(df: DataFrame, root: str, version: int, table: str) -> str:
-    """Write one table of a not yet committed state, skipping it when already complete."""
-    spark = df.sparkSession
+def write_state(df: DataFrame, root: str, version: int | str, table: str) -> str:
+    """Write one table of a version that isn't committed yet, skipping it when already complete.
+
+    A version given as a number belongs to one micro-batch of a stream, which brings the same rows again
+    when it is replayed.
+    """
     path = state_path(root, version, table)
-    if not exists(spark, f"{path}/_SUCCESS"):
+    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").parquet(path)
     return path
 
 
-def write_states(tables: dict[str, DataFrame], root: str, version: int, parallel: int = 4) -> dict[str, str]:
+def write_states(tables: dict[str, DataFrame], root: str, version: int | str, parallel: int = 4) -> dict[str, str]:
     """Write several independent tables of one state, running up to ``parallel`` Spark jobs at once.
 
     Each table is its own job; submitting them from a few threads lets the scheduler overlap
@@ -54,8 +81,11 @@ def write_states(tables: dict[str, DataFrame], root: str, version: int, parallel
         return {name: f.result() for name, f in futures.items()}
 
 
-def commit(spark: SparkSession, root: str, version: int) -> None:
-    write_text(spark, f"{root}/{POINTER}", str(version))
+def commit(spark: SparkSession, root: str, version: int | str) -> None:
+    """Make a version current; an error if another load has committed the same number."""
+    label = f"{version:06d}" if isinstance(version, int) else version
+    if not put_once(spark, f"{root}/{COMMITS}/{_number(version):06d}", label):
+        raise RuntimeError(f"version {_number(version)} of {root} was committed by another load")
 
 
 # ---------------------------------------------------------------------------
@@ -80,7 +110,7 @@ def read_partitioned(spark: SparkSession, root: str, table: str, parts=None) ->
     return spark.read.parquet(*paths) if paths else None
 
 
-def write_partitioned(df: DataFrame, root: str, version: int, table: str, part_col: str, prior: dict[str, str]) -> dict[str, str]:
+def write_partitioned(df: DataFrame, root: str, version: int | str, table: str, part_col: str, prior: dict[str, str]) -> dict[str, str]:
     """Write the rewritten partitions of ``df`` (partitioned by ``part_col``) as state ``version``.
 
     Untouched partitions keep pointing at the folders of earlier versions; the manifest of the
@@ -90,11 +120,12 @@ def write_partitioned(df: DataFrame, root: str, version: int, table: str, part_c
     spark = df.sparkSession
     path = f"{root}/{table}/v{version:06d}"
     if not exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").partitionBy(part_col).parquet(path)
-    touched = [r[0] for r in spark.read.parquet(path).select(part_col).distinct().collect()]
+        df.repartition(F.col(part_col)).write.mode("overwrite").partitionBy(part_col).parquet(path)
     manifest = dict(prior)
-    for value in touched:
-        manifest[str(value)] = f"{path}/{part_col}={value}"
+    for name in list_dir(spark, path):  # none when the batch had no rows
+        column, _, value = name.partition("=")
+        if column == part_col:
+            manifest[unquote(value)] = f"{path}/{name}"
     rows = [(k, v) for k, v in sorted(manifest.items())]
     write_state(spark.createDataFrame(rows, "part string, path string"), root, version, f"{table}__manifest")
     return manifest

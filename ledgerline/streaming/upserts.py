@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.config import new_work_dir
 from ledgerline.operators.history import current_with_run_start
 from ledgerline.plans.warehouse.feeds import car_events
@@ -88,7 +89,8 @@ def maintain_fine_satellite(fine_stream: DataFrame, root: str, checkpoint: str,
 
 
 def read_fine_satellite(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.read_partitioned(spark, root, "s_customer_fine")
+    fines = versioned.read_partitioned(spark, root, "s_customer_fine")
+    return spark.createDataFrame([], schemas.FINE_FEED).select(*FINE_COLUMNS) if fines is None else fines
 
 
 EVENT_COLUMNS = ["rent_code", "kind", "place", "event_dttm", "load_dttm", "source_id"]

@@ -56,6 +56,7 @@ def maintain_hourly_starts(rent_stream: DataFrame, root: str, checkpoint: str, a
         pairs = tagged.where("on_time").select("window_start", "window_end", "rent_code")
         late = tagged.where(~F.col("on_time")).select("rent_code", "rent_start_dttm", "load_dttm", "source_id", "window_start")
         late.write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
+        late.agg(F.count("*").alias("n_late")).write.mode("overwrite").parquet(f"{root}/late_counts/batch={batch_id}")
 
         # Pairs are partitioned by the window's day; only days named by this batch are rewritten.
         pairs = pairs.withColumn("window_day", F.to_date("window_start"))
@@ -89,7 +90,15 @@ def maintain_hourly_starts(rent_stream: DataFrame, root: str, checkpoint: str, a
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every window from all on-time deliveries seen so far."""
-    return window_counts(versioned.read_partitioned(spark, root, "pairs"))
+    pairs = versioned.read_partitioned(spark, root, "pairs")
+    if pairs is None:
+        pairs = spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, rent_code string")
+    return window_counts(pairs)
+
+
+def late_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(batch, n_late)``: deliveries that came too late, for each micro-batch."""
+    return spark.read.schema("n_late long, batch int").parquet(f"{root}/late_counts").select("batch", "n_late")
 
 
 def run_hourly_rental_starts_windowed(spark: SparkSession, folder: str) -> DataFrame:

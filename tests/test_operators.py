@@ -14,6 +14,7 @@ from ledgerline.operators.intervals import count_before, overlap_counts, split_b
 from ledgerline.operators.latest import first_arrival, latest_per_key
 from ledgerline.operators.relational import rows_at_extremes
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles
+from ledgerline.plans.warehouse.star import run_load_car_open_close_versions
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -230,3 +231,13 @@ def test_validity_intervals_across_many_days_match_brute_force(spark):
         key=str,
     )
     assert got == brute_intervals(rows)
+
+
+def test_histories_move_their_rows_once(spark, odd):
+    plan = run_load_car_open_close_versions(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_approx_distinct_counts_empty_strings(spark):
+    df = spark.createDataFrame([("a", ""), ("a", "x"), ("a", "x"), ("a", None), ("b", "")], "k string, v string")
+    assert {tuple(r) for r in approx_distinct(df, ["k"], "v", "n").collect()} == {("a", 2), ("b", 1)}

@@ -106,3 +106,21 @@ def test_hourly_windows_any_order_and_late_side_output(spark, odd, scratch):
     assert late.count() == expected_late
     emitted = versioned.read_current(spark, f"{scratch}/t", "emitted")
     assert emitted.groupBy("window_start").count().where("count > 1").count() == 0
+
+
+def test_streams_survive_late_and_empty_batches(spark, odd, scratch):
+    t = TableFolder(spark, odd)
+    late = windows.assign_windows(t.rent_feed).where("not on_time").select(*t.rent_feed.columns)
+    for k, rows in enumerate([late, t.rent_feed.limit(0), t.rent_feed]):
+        rows.coalesce(1).write.parquet(f"{scratch}/rents{k}")
+        move_in([f"{scratch}/rents{k}"], scratch, "rent_feed")
+        run_until_caught_up(windows.maintain_hourly_starts(stream_dir(spark, "rent_feed", scratch), f"{scratch}/t", f"{scratch}/ck"))
+        if k == 0:
+            assert windows.hourly_counts(spark, f"{scratch}/t").count() == 0
+    assert_same(windows.hourly_counts(spark, f"{scratch}/t"), odd, windows.HOURLY_RENTAL_STARTS_WINDOWED_SQL)
+    assert windows.late_counts(spark, f"{scratch}/t").agg(F.sum("n_late")).first()[0] == 2 * late.count()
+    for k, rows in enumerate([t.fine_feed.limit(0), t.fine_feed]):
+        rows.coalesce(1).write.parquet(f"{scratch}/fines{k}")
+        move_in([f"{scratch}/fines{k}"], scratch, "fine_feed")
+        run_until_caught_up(upserts.maintain_fine_satellite(stream_dir(spark, "fine_feed", scratch), f"{scratch}/f", f"{scratch}/fk"))
+    assert_same(upserts.read_fine_satellite(spark, f"{scratch}/f").select(*upserts.FINE_COLUMNS), odd, upserts.FINE_FEED_STREAMING_UPSERT_SQL)

@@ -30,9 +30,7 @@ def split(batch, before: bool):
 
 
 def table_rows(spark, root, name):
-    version = versioned.current_version(spark, root)
-    df = spark.read.parquet(versioned.state_path(root, version, name))
-    return sorted(map(tuple, df.collect()), key=str)
+    return sorted(map(tuple, versioned.read_current(spark, root, name).collect()), key=str)
 
 
 def test_star_reload_changes_nothing_and_two_batches_equal_one(spark, odd, scratch):
@@ -84,16 +82,48 @@ def test_history_merge_matches_rebuild_and_is_idempotent(spark, odd, scratch):
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
 
 
-def test_rental_batches_restart_skips_applied_periods(spark, odd, scratch):
-    t = TableFolder(spark, odd)
-    root = f"{scratch}/current"
-    first = incremental.apply_rental_batches(spark, root, t.rent_feed)
-    version = versioned.current_version(spark, root)
-    again = incremental.apply_rental_batches(spark, root, t.rent_feed)
-    assert versioned.current_version(spark, root) == version
-    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
-    expected = incremental.merge_rentals(None, t.rent_feed)
-    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+def test_rental_batches_are_applied_once_by_their_id(spark, odd, scratch):
+    feed = TableFolder(spark, odd).rent_feed
+    root, part = f"{scratch}/current", F.pmod(F.xxhash64("rent_code", "load_dttm"), F.lit(3))  # all load periods in each batch
+    for k in (0, 1, 1, 2):
+        current = incremental.apply_rental_batch(spark, root, feed.where(part == k), f"batch {k}")
+    assert versioned.current_version(spark, root) == 3
+    expected = incremental.merge_rentals(None, feed)
+    assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
+
+
+def test_a_stopped_load_does_not_leak_into_another_batch(spark, odd, scratch, monkeypatch):
+    batch = feeds(spark, odd)
+
+    def stopped(*args):
+        raise OSError("stopped before the commit")
+
+    loads = [(star.load_star, "dim_customer"), (vault.load_vault, "h_customer")]
+    changes = {True: split(batch, True)["renter_feed"], False: split(batch, False)["renter_feed"]}
+    with monkeypatch.context() as m:
+        m.setattr(versioned, "commit", stopped)
+        for load, name in loads:
+            with pytest.raises(OSError):
+                load(spark, f"{scratch}/{name}", split(batch, True))
+        with pytest.raises(OSError):
+            incremental.merge_activity_history(spark, f"{scratch}/history", changes[True])
+    for load, name in loads:
+        load(spark, f"{scratch}/{name}", split(batch, False))
+        load(spark, f"{scratch}/{name}-alone", split(batch, False))
+        assert table_rows(spark, f"{scratch}/{name}", name) == table_rows(spark, f"{scratch}/{name}-alone", name)
+    incremental.merge_activity_history(spark, f"{scratch}/history", changes[False])
+    assert versioned.read_current(spark, f"{scratch}/history", "changes").exceptAll(changes[False].distinct()).count() == 0
+
+
+def test_an_empty_commit_file_hides_no_version(spark, scratch):
+    for k in range(3):
+        version = versioned.next_version(spark, scratch)
+        versioned.write_state(spark.range(k + 1), scratch, version, "t")
+        versioned.commit(spark, scratch, version)
+    open(f"{scratch}/{versioned.COMMITS}/000004", "w").close()
+    assert versioned.current_version(spark, scratch) == 3
+    assert versioned.read_current(spark, scratch, "t").count() == 3
+    assert versioned.next_version(spark, scratch).startswith("000005-")
 
 
 def test_identity_resolution_matches_union_find(spark, odd):
