@@ -15,6 +15,8 @@ MODULES = [
     "ledgerline.plans.warehouse.audit",
     "ledgerline.plans.warehouse.incremental",
     "ledgerline.plans.warehouse.fine_model",
+    "ledgerline.plans.warehouse.value",
+    "ledgerline.plans.cohorts",
     "ledgerline.streaming.aggregates",
     "ledgerline.streaming.upserts",
     "ledgerline.streaming.windows",
