@@ -8,7 +8,7 @@ states are a versioned dimension tied to rentals by two bridges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import new_work_dir
@@ -147,6 +147,18 @@ SELECT r.rent_code, r.customer_no, c.full_name, c.residence, r.car_code, k.brand
 FROM latest_rent r LEFT JOIN cust c USING (customer_no) LEFT JOIN car k USING (car_code)
 LEFT JOIN vers v USING (rent_code) LEFT JOIN fines f USING (customer_no)"""
 
+RENTAL_PICKUP_RETURN_SQL = f"""WITH {_VERSIONS_SQL},
+ends AS (
+    SELECT rent_code, min(event_dttm) FILTER (WHERE kind = 'open') AS pickup, max(event_dttm) AS last,
+           coalesce(sum(epoch_us(valid_to_dttm) - epoch_us(event_dttm)) FILTER (WHERE kind = 'open'), 0) / 3600000000.0 AS open_hours
+    FROM kept GROUP BY rent_code
+)
+SELECT r.rent_code, o.event_dttm AS pickup_dttm, o.place AS pickup_place, c.event_dttm AS return_dttm, c.place AS return_place,
+       coalesce(e.open_hours, 0) AS open_hours
+FROM (SELECT DISTINCT rent_code FROM rent_feed) r LEFT JOIN ends e USING (rent_code)
+LEFT JOIN kept o ON o.rent_code = r.rent_code AND o.event_dttm = e.pickup
+LEFT JOIN kept c ON c.rent_code = r.rent_code AND c.event_dttm = e.last AND c.kind = 'close'"""
+
 # ---------------------------------------------------------------------------
 # Dimensions
 
@@ -212,11 +224,16 @@ def car_open_close_versions(rent_events: DataFrame) -> DataFrame:
     return v.select("rent_code", "valid_from_dttm", "valid_to_dttm", (F.col("kind") == "open").alias("is_opened"), "place")
 
 
+def version_id() -> Column:
+    """Id of an open or close version, by which the bridges point at it."""
+    return hash_key(F.col("rent_code"), ts_text("valid_from_dttm")).alias("version_id")
+
+
 def rent_bridges(versions: DataFrame) -> DataFrame:
     """Rental-to-version pairs; ``is_opened`` splits them into the open and the close bridge."""
     return versions.select(
         "rent_code",
-        hash_key(F.col("rent_code"), ts_text("valid_from_dttm")).alias("version_id"),
+        version_id(),
         F.col("valid_from_dttm").alias("version_valid_from"),
         "is_opened",
     ).distinct()
@@ -302,14 +319,39 @@ def build_star(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "dim_licence": dim_licence(feeds["renter_feed"]),
         "dim_maintenance": dim_maintenance(feeds["service_jobs"]),
         "dim_fine": dim_fine(feeds["fine_feed"]),
-        "dim_car_open": versions.where(F.col("is_opened")),
-        "dim_car_close": versions.where(~F.col("is_opened")),
+        "dim_car_open": versions.where(F.col("is_opened")).select(version_id(), "*"),
+        "dim_car_close": versions.where(~F.col("is_opened")).select(version_id(), "*"),
         "rent_car_open": bridges.where(F.col("is_opened")),
         "rent_car_close": bridges.where(~F.col("is_opened")),
         "fct_rent": star_fact(fact),
     }
 
 
+def rental_pickup_return(rentals: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Where and when each rental's car was picked up and returned.
+
+    ``tables`` has the star's open and close dimensions and both bridges. The pick-up is a rental's earliest
+    open version; the return is its last version, if that one is a close version.
+    """
+
+    def versions(kind: str) -> DataFrame:
+        bridge = tables[f"rent_car_{kind}"].select("rent_code", "version_id")
+        found = tables[f"dim_car_{kind}"].select("version_id", F.col("valid_from_dttm").alias("at"), "valid_to_dttm", "place", "is_opened")
+        return bridge.join(found, "version_id")
+
+    hours = F.when(F.col("is_opened"), hours_between(F.col("at"), F.col("valid_to_dttm")))
+    ends = versions("open").unionByName(versions("close")).groupBy("rent_code").agg(
+        F.min(F.when(F.col("is_opened"), F.struct("at", "place"))).alias("first"),
+        F.max(F.struct("at", "is_opened", "place")).alias("last"),
+        F.sum(hours).alias("open_hours"),
+    )
+    returned = lambda c: F.when(~F.col("last.is_opened"), F.col(f"last.{c}"))
+    return rentals.select("rent_code").distinct().join(ends, "rent_code", "left").select(
+        "rent_code", F.col("first.at").alias("pickup_dttm"), F.col("first.place").alias("pickup_place"),
+        returned("at").alias("return_dttm"), returned("place").alias("return_place"), F.coalesce("open_hours", F.lit(0.0)).alias("open_hours"),
+    )
+
+
 def accumulate(spark: SparkSession, root: str, batch: dict[str, DataFrame], names=FEEDS) -> dict[str, DataFrame]:
     """The committed staging feeds of ``root`` with ``batch`` added, exact repeats removed."""
     out = {}
@@ -390,3 +432,14 @@ def run_star_load_batch(spark, folder):
     root = new_work_dir(spark, "star")
     version = load_star(spark, root, _feeds(spark, folder))
     return spark.read.parquet(versioned.state_path(root, version, "fct_rent"))
+
+
+def run_rental_pickup_return(spark, folder):
+    """Load the events into a star and read the result through its bridges."""
+    t, root = TableFolder(spark, folder), new_work_dir(spark, "pickup-star")
+    versions = build_star(_feeds(spark, folder))
+    names = ("dim_car_open", "dim_car_close", "rent_car_open", "rent_car_close")
+    version = versioned.next_version(spark, root)
+    versioned.write_states({n: versions[n] for n in names}, root, version)
+    versioned.commit(spark, root, version)
+    return rental_pickup_return(t.rent_feed, {n: versioned.read_current(spark, root, n) for n in names})

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import new_work_dir
-from ledgerline.functions.keys import hash_key
+from ledgerline.functions.keys import hash_key, ts_text
 from ledgerline.operators.asof import lookup_as_of
 from ledgerline.operators.history import current_with_run_start, validity_intervals
 from ledgerline.operators.latest import first_arrival
@@ -417,7 +417,10 @@ def vault_to_star(vault: dict[str, DataFrame]) -> DataFrame:
 
 
 def vault_dimensions(vault: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Customer and car dimensions derived from hubs and their satellites."""
+    """The star's five dimensions, derived from hubs, links and satellites.
+
+    Where links give a licence several customers or a job several cars, the smallest code counts.
+    """
     customers = vault["h_customer"].select("customer_sk", "customer_no").join(
         vault["s_customer_info"].select("customer_no", "passport", "birth_date", "gender", "residence"), "customer_no", "left"
     )
@@ -427,7 +430,20 @@ def vault_dimensions(vault: dict[str, DataFrame]) -> dict[str, DataFrame]:
         .join(vault["s_car_info"].select("car_code", "brand", "release_year", "model_year"), "car_code", "left")
         .join(current_rate, "car_code", "left")
     )
-    return {"dim_customer": customers, "dim_car": cars}
+    holders = vault["l_customer_licence"].groupBy("licence_num").agg(F.min("customer_no").alias("customer_no"))
+    licences = vault["s_licence_info"].join(holders, "licence_num", "left").select(
+        F.col("licence_sk").alias("licence_id"), "licence_num", "customer_no", "category", "valid_from_dttm", "valid_to_dttm"
+    )
+    serviced = vault["l_maintenance_car"].groupBy("job_no").agg(F.min("car_code").alias("car_code"))
+    jobs = vault["s_maintenance_info"].join(serviced, "job_no", "left").select(
+        F.col("maintenance_sk").alias("maintenance_id"), "job_no", "car_code",
+        F.to_date("start_dttm").alias("start_date"), F.to_date("end_dttm").alias("end_date"), "cost",
+    )
+    fines = vault["s_customer_fine"].select(
+        hash_key(F.col("customer_no"), ts_text("fixed_dttm")).alias("fine_id"),
+        "customer_no", "fixed_dttm", "fine_reason", "place", "cost", (~F.col("is_paid")).alias("is_opened"), F.col("is_paid").alias("is_closed"),
+    )
+    return {"dim_customer": customers, "dim_car": cars, "dim_licence": licences, "dim_maintenance": jobs, "dim_fine": fines}
 
 
 # ---------------------------------------------------------------------------

@@ -31,7 +31,7 @@ PURE = {
     "ledgerline.plans.warehouse.vault",
     "ledgerline.plans.warehouse.analytics",
 }
-EAGER = {"run_star_load_batch", "run_vault_load_batch", "run_vault_to_star", "run_crosswalk_components"}
+EAGER = {"run_star_load_batch", "run_rental_pickup_return", "run_vault_load_batch", "run_vault_to_star", "run_crosswalk_components"}
 
 
 def entry_points():

@@ -115,6 +115,17 @@ def test_a_stopped_load_does_not_leak_into_another_batch(spark, odd, scratch, mo
     assert versioned.read_current(spark, f"{scratch}/history", "changes").exceptAll(changes[False].distinct()).count() == 0
 
 
+def test_bridges_point_at_versions_and_the_vault_gives_all_dimensions(spark, odd):
+    tables = star.build_star(feeds(spark, odd))
+    for kind in ("open", "close"):
+        bridge, versions = (tables[n].select("version_id") for n in (f"rent_car_{kind}", f"dim_car_{kind}"))
+        assert bridge.exceptAll(versions).count() == 0 and versions.exceptAll(bridge).count() == 0
+    derived = vault.vault_dimensions(vault.build_vault(feeds(spark, odd)))
+    for name, key in (("dim_licence", "licence_id"), ("dim_maintenance", "maintenance_id"), ("dim_fine", "fine_id")):
+        assert derived[name].select(key).exceptAll(tables[name].select(key)).count() == 0
+        assert derived[name].count() == tables[name].count()
+
+
 def test_an_empty_commit_file_hides_no_version(spark, scratch):
     for k in range(3):
         version = versioned.next_version(spark, scratch)
