@@ -3,8 +3,10 @@
 Both models predict a character from the five before it. They share their backoff: how much a context leaves
 to it comes from the counts of both classes together, and so does the distribution it leads to, by how many
 contexts a continuation completes. An expression too rare to be counted in a class is thus judged alike by
-both and says little, and a rare spelling of a known expression is judged by the parts it shares. Each word gets the difference of its two log-likelihoods, per character.
-A logistic function of the most toxic words and the mean turns them into a score.
+both and says little, and a rare spelling of a known expression is judged by the parts it shares.
+
+Each word gets the difference of its two log-likelihoods, per character. A logistic function of the most
+toxic words and the mean turns them into a score.
 
 Counts are gathered from every labelled text by Spark. What a task needs for scoring is one number per
 character sequence, folded into a table of fixed size, so scoring is one pass over whole texts.
@@ -27,6 +29,8 @@ ORDER = 6
 #: What each count of a class gives up to the backoff; sequences seen no more often say nothing.
 DISCOUNT = 2.0
 TABLE_BITS = 22
+#: Most labels that are sent to every task, some 64 MB; texts move to more labels than these.
+SENT_LABELS = 4_000_000
 #: Bytes of text turned into sequences at a time.
 CHUNK = 4 << 20
 _MASK = np.uint64((1 << 8 * ORDER) - 1)
@@ -152,10 +156,12 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Toxici
     Three folds of the other four give the counts, all their texts included. The weights of the measures
     are fitted on the fourth, on a sample of about ``most_rows`` of its rows chosen by a hash of doc_id.
     """
-    known = labels.where("toxic is not null").select(F.col("doc_id").alias("labelled_id"), "toxic").dropDuplicates(["labelled_id"])
+    known = labels.where("toxic is not null").where(~held_out()).select(F.col("doc_id").alias("labelled_id"), "toxic")
+    known = save_table(known.dropDuplicates(["labelled_id"]), "labels")
+    small = known.count() <= SENT_LABELS
     slim = docs.where(~held_out()).select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
-    labelled = slim.join(known, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
+    labelled = slim.join(F.broadcast(known) if small else known, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
     model = ToxicityModel(likelihood_ratios(save_table(sequence_counts(labelled.where(fold < 4)), "sequence-counts")), np.array([0.0, 0.0, 0.0, -1.0]))
     rest = known.where(F.crc32(F.col("labelled_id").cast("string")) % 5 == 4)
     share = min(1.0, most_rows / max(1, rest.count()))
