@@ -28,7 +28,7 @@ PATTERNS = (
 )
 LEARNED = "learned"
 #: What may be a token: it needs a letter and a digit, and is scored by the automata.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,512}+(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+(?![A-Za-z0-9+/_=-])")
 DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: One of these is part of every match of the first pattern; most texts have none and skip it.
 NAMES = ("passw", "secret", "token", "api")
@@ -162,12 +162,13 @@ def learn_formats(examples: dict[str, list[str]], missed: float = 0.02) -> dict[
     return formats
 
 
-def find_secrets(docs: DataFrame, examples_per_kind: int = 2000) -> DataFrame:
+def find_secrets(docs: DataFrame, examples_per_kind: int = 2000, longest_example: int = 256) -> DataFrame:
     """``(doc_id, found)`` of every row: an array of ``(kind, start, end, value)`` in order of start.
 
     Places are code points, the end exclusive. Findings of the patterns always stay; candidates that fit a
     learned format are added with the kind ``learned``. The formats are inferred from at most
-    ``examples_per_kind`` different secrets of each kind, chosen by hash. A null text counts as empty, a text
+    ``examples_per_kind`` different secrets of each kind, chosen by hash among those of up to
+    ``longest_example`` characters; candidates of any length are scored. A null text counts as empty, a text
     without secrets has an empty array, and repeated rows each give a row.
     """
 
@@ -176,7 +177,7 @@ def find_secrets(docs: DataFrame, examples_per_kind: int = 2000) -> DataFrame:
     values = scanned.select(F.explode("found").alias("f")).select("f.kind", "f.value")
     examples = {}
     for kind, *_ in PATTERNS:
-        chosen = values.where(F.col("kind") == kind).select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(examples_per_kind)
+        chosen = values.where((F.col("kind") == kind) & (F.length("value") <= longest_example)).select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(examples_per_kind)
         examples[kind] = [r["value"] for r in chosen.collect()]
     shared = docs.sparkSession.sparkContext.broadcast(learn_formats(examples))
 

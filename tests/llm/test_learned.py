@@ -56,11 +56,12 @@ def test_known_secrets_and_learned_formats(spark):
     # Made-up credentials: a key format that no pattern knows, given away by its name in some texts.
     key = lambda: "zk9_" + "".join(RNG.choices("0123456789", k=6)) + "".join(RNG.choices("ABCDEFGH", k=12))
     bare, access = key(), "AKIA" + "Z7" * 8
-    texts = [f"api_key: {key()} and more" for _ in range(200)] + [f"left {bare} here", f"PassWord='abcdef' {access}x {'0f' * 12}", "token=abc"]
+    texts = [f"api_key: {key()} and more" for _ in range(200)] + [f"left {bare} here", f"PassWord='abcdef' {access}x {'0f' * 12}", "token=abc", "token=" + "Ab3" * 100_000]
     docs = documents(spark, texts + ODD_TEXTS)
     got = {r["doc_id"]: [(f["kind"], texts[r["doc_id"] - 1][f["start"] : f["end"]]) for f in r["found"]] for r in secrets.find_secrets(docs).collect()}
     assert len(got) == len(texts) + len(ODD_TEXTS)
     assert got[201] == [("learned", bare)]
     assert got[202] == [("assign", "PassWord='abcdef"), ("access", access), ("hex", "0f" * 12)]
     assert got[203] == []
+    assert [k for k, _ in got[204]] == ["assign"]
     assert secrets.find_secrets(docs.select("doc_id", F.lit(None).cast("string").alias("text")).limit(0)).count() == 0
