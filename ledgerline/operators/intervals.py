@@ -2,10 +2,10 @@
 
 Comparing every interval of a key with every other is quadratic in the size of the key,
 and the busiest key is the one that matters. Counts such as "how many intervals of this key
-start before t" are instead computed as ranks with a two-level prefix sum: event counts per
-``(key, day)`` are accumulated over days (one small window per key over its days), and the
-remainder within a day comes from a running count over that ``(key, day)`` alone. No group
-larger than one key-day is ever gathered in one task.
+start before t" are instead read from running totals on two levels: totals per ``(key, day)`` are accumulated
+over days (one small window per key over its days), and the remainder within a day comes from
+a running total over that ``(key, day)`` alone. No group larger than one key-day is ever
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -32,73 +32,56 @@ def split_by_day(df: DataFrame, start: str, end: str, day: str = "day", hours: s
     return days.withColumn(hours, hours_between(lo, hi))
 
 
-def count_before(
-    points: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    point_id: str,
-    at: str,
-    event_at: str,
-    strict: bool,
-    name: str,
-) -> DataFrame:
-    """For each point, the number of events of the same key at times before ``at``.
-
-    ``strict`` counts events with time ``< at``, otherwise ``<= at``. Returns
-    ``(point_id, name)`` for every point with a non-NULL ``at``; ``point_id`` must be unique.
+def running_totals(events: DataFrame, keys: Sequence[str], at: str, then: str, sums: Sequence[str], marks: Sequence[str] = ()) -> DataFrame:
+    """Add to each event totals over the events of its key up to it, in order of ``at``, then ``then``.
+
+    A column ``c`` of ``sums`` gives ``c_upto`` and, over all events of the key, ``c_all``. A column of
+    ``marks`` gives ``c_upto`` as an exclusive or. Events without a key or a time are left out.
     """
     keys = list(keys)
-    pts = points.where(F.col(at).isNotNull()).select(*keys, point_id, F.col(at).alias("_t")).withColumn("_b", F.to_date("_t"))
-    evs = events.where(F.col(event_at).isNotNull()).select(*keys, F.col(event_at).alias("_t")).withColumn("_b", F.to_date("_t"))
-
-    per_day = evs.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    days = per_day.unionByName(pts.select(*keys, "_b").distinct().withColumn("_c", F.lit(0).cast("long")))
-    days = days.groupBy(*keys, "_b").agg(F.sum("_c").alias("_c"))
-    earlier_days = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.withColumn("_off", F.coalesce(F.sum("_c").over(earlier_days), F.lit(0).cast("long"))).select(
-        *keys, "_b", "_off"
-    )
-
-    # Within a day: points sort before events at an equal time for a strict count, after for <=.
-    point_rank, event_rank = (0, 1) if strict else (1, 0)
-    tagged = pts.select(*keys, "_b", "_t", F.lit(point_rank).alias("_r"), F.lit(0).alias("_e"), point_id).unionByName(
-        evs.select(*keys, "_b", "_t", F.lit(event_rank).alias("_r"), F.lit(1).alias("_e"), F.lit(None).cast(pts.schema[point_id].dataType).alias(point_id))
+    fold = dict.fromkeys(sums, F.sum) | dict.fromkeys(marks, F.bit_xor)
+    rows = events.where(F.col(at).isNotNull()).withColumn("_day", F.to_date(at))
+    of_key = Window.partitionBy(*keys)
+    earlier = of_key.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*keys, "_day").agg(*[f(c).alias(c) for c, f in fold.items()]).select(
+        *keys, "_day",
+        *[F.coalesce(f(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c, f in fold.items()],
+        *[F.sum(c).over(of_key).alias(f"{c}_all") for c in sums],
     )
-    running = Window.partitionBy(*keys, "_b").orderBy("_t", "_r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = tagged.withColumn("_in", F.sum("_e").over(running)).where(F.col("_e") == 0)
-    counted = within.join(offsets, [*keys, "_b"], "inner")
-    return counted.select(point_id, (F.col("_off") + F.col("_in")).cast("long").alias(name))
+    within = Window.partitionBy(*keys, "_day").orderBy(at, then).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.withColumns({f"{c}_upto": f(c).over(within) for c, f in fold.items()}).join(before, [*keys, "_day"])
+    upto = {f"{c}_upto": F.col(f"_{c}_before") + F.col(f"{c}_upto") for c in sums}
+    upto |= {f"{c}_upto": F.col(f"_{c}_before").bitwiseXOR(F.col(f"{c}_upto")) for c in marks}
+    return ranked.withColumns(upto).drop("_day", *[f"_{c}_before" for c in fold])
 
 
 def overlap_counts(intervals: DataFrame, keys: Sequence[str], interval_id: str, start: str, end: str) -> DataFrame:
     """Number of other intervals of the same key that overlap each interval.
 
-    Intervals are ``[start, end)`` with NULL ``end`` open-ended and ``end >= start``. Two
-    intervals overlap when each starts before the other ends. For interval ``r`` with
-    ``A = #{o: start_o < end_r}`` and ``B = #{o: end_o <= start_r}`` (both including ``r``), the
-    count is ``A - B - 1`` for a positive or open interval and ``A - B + Z`` for an empty one,
-    ``Z`` being the number of empty intervals at the same instant. Returns
-    ``(interval_id, n_overlaps)`` for every interval.
+    Intervals are ``[start, end)`` with NULL ``end`` open-ended and ``end >= start``. Two intervals
+    overlap when each starts before the other ends, so an interval overlaps those begun before its end,
+    less those over by its start, less itself. An empty interval overlaps those begun and not over at
+    its instant; it is one event, between the ends and the starts of that instant. Returns
+    ``(keys, interval_id, n_overlaps)`` for every interval with a key and a start.
     """
     keys = list(keys)
-    rows = intervals.select(*keys, interval_id, start, end)
-    a_closed = count_before(rows, rows, keys, interval_id, end, start, strict=True, name="_a")
-    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    b = count_before(rows, rows, keys, interval_id, start, end, strict=False, name="_b")
-    empty = (
-        rows.where(F.col(start) == F.col(end))
-        .groupBy(*keys, F.col(start).alias("_s"))
-        .agg(F.count(F.lit(1)).alias("_z"))
-        .withColumnRenamed("_s", start)
-    )
-    out = (
-        rows.join(a_closed, interval_id, "left")
-        .join(per_key, keys, "inner")
-        .join(b, interval_id, "left")
-        .join(empty, [*keys, start], "left")
+    event = lambda at, begun, over, then: F.struct(F.col(at).alias("_at"), *[F.lit(v).alias(n) for n, v in (("_begun", begun), ("_over", over), ("_then", then))])
+    events = F.when(F.col(start) == F.col(end), F.array(event(start, 1, 1, 1))).otherwise(F.array(event(end, 0, 1, 0), event(start, 1, 0, 2)))
+    swept = running_totals(
+        intervals.where(F.col(start).isNotNull())
+        .select(*keys, interval_id, F.col(end).isNull().alias("_open"), F.explode(events).alias("_e"))
+        .select(*keys, interval_id, "_open", "_e.*"),
+        keys, "_at", "_then", ["_begun", "_over"],
     )
-    a = F.when(F.col(end).isNull(), F.col("_n")).otherwise(F.col("_a"))
-    b_val = F.coalesce(F.col("_b"), F.lit(0))
-    is_empty = F.col(end).isNotNull() & (F.col(end) == F.col(start))
-    n = F.when(is_empty, a - b_val + F.coalesce(F.col("_z"), F.lit(0))).otherwise(a - b_val - 1)
-    return out.select(interval_id, n.cast("long").alias("n_overlaps"))
+    at_end = F.when(F.col("_over") == 1, F.col("_begun_upto")).when(F.col("_open"), F.col("_begun_all")).otherwise(0)
+    at_start = F.when(F.col("_begun") == 1, F.col("_over_upto")).otherwise(0) + (F.col("_then") == 2).cast("int")
+    return swept.groupBy(*keys, interval_id).agg(F.sum(at_end - at_start).alias("n_overlaps"))
+
+
+def next_later(rows: DataFrame, key: str, at: str, name: str) -> DataFrame:
+    """``(key, at, name)``: for each distinct time of a key, the next later one, NULL after the last."""
+    times = rows.where(F.col(at).isNotNull()).select(key, at).distinct().withColumn("_day", F.to_date(at))
+    days = times.groupBy(key, "_day").agg(F.min(at).alias("_first"))
+    later = days.select(key, "_day", F.lead("_first").over(Window.partitionBy(key).orderBy("_day")).alias("_later"))
+    same_day = F.lead(at).over(Window.partitionBy(key, "_day").orderBy(at))
+    return times.withColumn(name, same_day).join(later, [key, "_day"]).select(key, at, F.coalesce(name, "_later").alias(name))

@@ -28,6 +28,7 @@ from ledgerline.functions.dates import (
 from ledgerline.functions.numeric import half_up_mean, half_up_ratio
 from ledgerline.functions.prices import parse_price
 from ledgerline.operators.relational import (
+    agg_min_avg_max,
     arg_extremes,
     preview_rows,
     restrict_to,
@@ -174,9 +175,12 @@ def city_product_summary(watched: DataFrame) -> DataFrame:
 
 
 def product_means(watched: DataFrame, summary: DataFrame | None = None) -> DataFrame:
-    """``(product_id, max_value, avg_value, min_value)`` in decimals, mean rounded half up."""
+    """``(product_id, max_value, avg_value, min_value)`` in decimals, mean rounded half up.
+
+    Comes from the (city, product) summary where there is one, else from the rows in one aggregation.
+    """
     if summary is None:
-        summary = city_product_summary(watched)
+        return agg_min_avg_max(watched.where(F.col("product_id").isNotNull()), ["product_id"], "price")
     agg = summary.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.max("max_price").alias("max_value"),
         F.sum("sum_price").alias("_sum"),

@@ -215,7 +215,7 @@ def overlapping_rentals_per_car(rent_feed: DataFrame) -> DataFrame:
         F.col("rent_end_dttm").isNull() | (F.col("rent_end_dttm") >= F.col("rent_start_dttm"))
     )
     counts = overlap_counts(r, ["car_code"], "rent_code", "rent_start_dttm", "rent_end_dttm")
-    return r.select("rent_code", "car_code").join(counts.where(F.col("n_overlaps") > 0), "rent_code", "inner")
+    return counts.where(F.col("n_overlaps") > 0).select("rent_code", "car_code", "n_overlaps")
 
 
 def rental_rate_as_of_start(rent_feed: DataFrame, car_feed: DataFrame) -> DataFrame:

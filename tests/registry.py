@@ -16,6 +16,7 @@ MODULES = [
     "ledgerline.plans.warehouse.incremental",
     "ledgerline.plans.warehouse.fine_model",
     "ledgerline.plans.warehouse.value",
+    "ledgerline.plans.warehouse.usage",
     "ledgerline.plans.cohorts",
     "ledgerline.streaming.aggregates",
     "ledgerline.streaming.upserts",
@@ -30,6 +31,7 @@ PURE = {
     "ledgerline.plans.warehouse.star",
     "ledgerline.plans.warehouse.vault",
     "ledgerline.plans.warehouse.analytics",
+    "ledgerline.plans.warehouse.usage",
 }
 EAGER = {"run_star_load_batch", "run_rental_pickup_return", "run_vault_load_batch", "run_vault_to_star", "run_crosswalk_components"}
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.asof import lookup_as_of
 from ledgerline.operators.graph import connected_components, contract
 from ledgerline.operators.history import current_with_run_start, validity_intervals
-from ledgerline.operators.intervals import count_before, overlap_counts, split_by_day
+from ledgerline.operators.intervals import next_later, overlap_counts, running_totals, split_by_day
 from ledgerline.operators.latest import first_arrival, latest_per_key
 from ledgerline.operators.relational import rows_at_extremes
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles
@@ -114,13 +114,17 @@ def test_overlap_counts_match_all_pairs(spark):
     assert got == brute_overlaps(rows)
 
 
-def test_count_before_strict_and_not(spark):
-    events = spark.createDataFrame([("k", ts(1)), ("k", ts(2)), ("k", ts(2)), ("k", ts(30))], "key string, t timestamp_ntz")
-    points = spark.createDataFrame([("p1", "k", ts(2)), ("p2", "k", ts(50)), ("p3", "k", ts(0))], "id string, key string, at timestamp_ntz")
-    strict = {r["id"]: r["n"] for r in count_before(points, events, ["key"], "id", "at", "t", True, "n").collect()}
-    loose = {r["id"]: r["n"] for r in count_before(points, events, ["key"], "id", "at", "t", False, "n").collect()}
-    assert strict == {"p1": 1, "p2": 4, "p3": 0}
-    assert loose == {"p1": 3, "p2": 4, "p3": 0}
+def test_running_totals_over_days_keys_and_ties(spark):
+    rows = [("k", ts(1), 0, 1, 5), ("k", ts(2), 1, 1, 3), ("k", ts(2), 0, 1, 5), ("k", ts(30), 0, 2, 8), ("m", ts(2), 0, 7, 1), (None, ts(2), 0, 1, 1), ("k", None, 0, 1, 1)]
+    events = spark.createDataFrame(rows, "key string, at timestamp_ntz, then int, n int, mark long")
+    got = {(r["key"], r["at"], r["then"]): (r["n_upto"], r["n_all"], r["mark_upto"]) for r in running_totals(events, ["key"], "at", "then", ["n"], ["mark"]).collect()}
+    assert got == {("k", ts(1), 0): (1, 5, 5), ("k", ts(2), 0): (2, 5, 0), ("k", ts(2), 1): (3, 5, 3), ("k", ts(30), 0): (5, 5, 11), ("m", ts(2), 0): (7, 7, 1)}
+
+
+def test_next_later_time_of_a_key(spark):
+    times = spark.createDataFrame([("k", ts(h)) for h in (1, 1, 2, 30, 90)] + [("m", ts(5)), ("m", None)], "key string, at timestamp_ntz")
+    got = {(r["key"], r["at"]): r["later"] for r in next_later(times, "key", "at", "later").collect()}
+    assert got == {("k", ts(1)): ts(2), ("k", ts(2)): ts(30), ("k", ts(30)): ts(90), ("k", ts(90)): None, ("m", ts(5)): None}
 
 
 def test_split_by_day_covers_exactly(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import profiling, regional
+from ledgerline.plans.warehouse import analytics
 from tests.registry import lazy_plans
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -26,3 +27,9 @@ def test_price_scan_reads_only_needed_columns_with_pushed_filters(spark, odd):
     assert "PushedFilters: [IsNotNull(city_id), IsNotNull(product_id)]" in text
     members = plan_text(regional.run_birthdays_by_month(spark, odd))
     assert "ReadSchema: struct<birth_date:bigint>" in members
+
+
+def test_overlaps_and_price_statistics_shuffle_little(spark, odd):
+    shuffles = lambda df: plan_text(df).count("Exchange hashpartitioning")
+    assert shuffles(regional.run_price_stats(spark, odd)) == 1
+    assert shuffles(analytics.run_overlapping_rentals_per_car(spark, odd)) <= 7
