@@ -1,12 +1,13 @@
 """Toxicity scores from two Kneser-Ney character models, one of toxic and one of ordinary text.
 
-Both models predict a character from the five before it. They share their backoff: how much a context leaves
+Both models predict a character from the start of its word, or from the six characters before it in a long
+word. What word came before says nothing and would only spread the counts. The models share their backoff: how much a context leaves
 to it comes from the counts of both classes together, and so does the distribution it leads to, by how many
 contexts a continuation completes. An expression too rare to be counted in a class is thus judged alike by
 both and says little, and a rare spelling of a known expression is judged by the parts it shares.
 
-Each word gets the difference of its two log-likelihoods, per character. A logistic function of the most
-toxic words and the mean turns them into a score.
+Each word gets the difference of its two log-likelihoods. A logistic function of the most toxic words, of how
+densely such words stand, and of the difference per character of the whole text turns them into a score.
 
 Counts are gathered from every labelled text by Spark. What a task needs for scoring is one number per
 character sequence, folded into a table of fixed size, so scoring is one pass over whole texts.
@@ -25,15 +26,19 @@ from pyspark.sql import functions as F
 from ledgerline.config import save_table
 from ledgerline.llm.common import held_out, read_table
 
-ORDER = 6
+ORDER = 7
 #: What each count of a class gives up to the backoff; sequences seen no more often say nothing.
-DISCOUNT = 2.0
+DISCOUNT = 4.0
 TABLE_BITS = 22
 #: Most labels that are sent to every task, some 64 MB; texts move to more labels than these.
 SENT_LABELS = 4_000_000
 #: Bytes of text turned into sequences at a time.
 CHUNK = 4 << 20
-_MASK = np.uint64((1 << 8 * ORDER) - 1)
+#: Names of a text's measures; the last is constant.
+MEASURES = ("most_toxic_share", "most_toxic_three", "most_toxic", "density", "per_character", "constant")
+#: Log-likelihood ratio from which a word adds to the density.
+TELLING = 2.0
+_LAST = np.array([(1 << 8 * n) - 1 for n in range(ORDER + 1)], np.uint64)
 _TO_BLANK = bytes.maketrans(bytes(i for i in range(128) if not chr(i).isalpha()), b" " * sum(not chr(i).isalpha() for i in range(128)))
 
 
@@ -43,9 +48,15 @@ def letters(text: str | None) -> bytes:
 
 
 def sequences(data: bytes) -> np.ndarray:
-    """The ORDER bytes that end at each place, as one number; the last byte is the lowest. Places before the start are blank."""
-    padded = b" " * 7 + data
-    return np.ndarray(len(data), ">u8", padded, 0, (1,)).astype(np.uint64) & _MASK
+    """For each place the part of its word up to there, the blank before the word included, as one number.
+
+    It has the last ORDER bytes at most, and the last byte is the lowest.
+    """
+    codes = np.ndarray(len(data), ">u8", b" " * 7 + data, 0, (1,)).astype(np.uint64)
+    places = np.arange(len(data))
+    blanks = np.maximum.accumulate(np.where(np.frombuffer(data, np.uint8) == 32, places, -1))
+    before = np.r_[-1, blanks][: len(data)]
+    return codes & _LAST[np.minimum(places + 1 - before, ORDER)]
 
 
 def slots(codes: np.ndarray) -> np.ndarray:
@@ -60,22 +71,22 @@ class ToxicityModel:
     weights: np.ndarray
 
     def measures(self, texts: list[bytes]) -> np.ndarray:
-        """For each text: ratio per character of its most toxic word and of the next, mean over all, and 1."""
+        """One row of MEASURES for each text; a text without words has only the constant."""
         data = b"".join(texts)
         each = np.empty(len(data), np.float32)
         for at in range(0, len(data), CHUNK):
             each[at : at + CHUNK] = self.ratios[slots(sequences(data[max(0, at - 7) : at + CHUNK]))[min(at, 7) :]]
         blank = np.frombuffer(data, np.uint8) == 32
-        found, at = np.zeros((len(texts), 4)), 0
-        found[:, 3] = 1
+        found, at = np.zeros((len(texts), len(MEASURES))), 0
+        found[:, -1] = 1
         for row, text in enumerate(texts):
             part, ends = each[at : at + len(text)], np.flatnonzero(blank[at : at + len(text)])
             at += len(text)
-            if len(ends) > 2 or len(text) > 2:
-                # A word's score covers its letters and the blank that ends it.
-                words = np.add.reduceat(part, ends[:-1] + 1) / np.maximum(np.diff(ends), 4)
-                top = np.sort(np.partition(words, -2)[-2:] if len(words) > 2 else np.r_[0, words][-2:])
-                found[row, :3] = top[1], top[0], words.mean()
+            if len(text) > 2:
+                # A word's ratio covers its letters and the blank that ends it.
+                words = np.sort(np.add.reduceat(part, ends[:-1] + 1, dtype=np.float64))
+                density = np.maximum(words - TELLING, 0).sum() / (len(words) + 20) ** 0.5
+                found[row, :-1] = words[-max(1, len(words) // 40) :].mean(), words[-3:].sum() / 3, words[-1], density, words.sum() / len(text)
         return found
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -162,7 +173,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Toxici
     slim = docs.where(~held_out()).select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     labelled = slim.join(F.broadcast(known) if small else known, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
-    model = ToxicityModel(likelihood_ratios(save_table(sequence_counts(labelled.where(fold < 4)), "sequence-counts")), np.array([0.0, 0.0, 0.0, -1.0]))
+    model = ToxicityModel(likelihood_ratios(save_table(sequence_counts(labelled.where(fold < 4)), "sequence-counts")), np.array([0.0] * (len(MEASURES) - 1) + [-1.0]))
     rest = known.where(F.crc32(F.col("labelled_id").cast("string")) % 5 == 4)
     share = min(1.0, most_rows / max(1, rest.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
@@ -172,12 +183,12 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Toxici
         for batch in batches:
             for start, texts in batches_of_texts(batch):
                 x = shared.value.measures(texts)
-                yield pa.record_batch([*(pa.array(c) for c in x.T), batch["toxic"].slice(start, len(texts))], [*"abcd", "toxic"])
+                yield pa.record_batch([*(pa.array(c) for c in x.T), batch["toxic"].slice(start, len(texts))], [*MEASURES, "toxic"])
 
-    found = labelled.where(fold == 4).where(chosen).select("text", F.col("toxic").cast("double")).mapInArrow(measure, "a double, b double, c double, d double, toxic double")
+    found = labelled.where(fold == 4).where(chosen).select("text", F.col("toxic").cast("double")).mapInArrow(measure, ", ".join(f"{c} double" for c in (*MEASURES, "toxic")))
     rows = found.toArrow()
     if rows.num_rows:
-        model.weights = logistic_weights(np.column_stack([rows[c].to_numpy() for c in "abcd"]), rows["toxic"].to_numpy())
+        model.weights = logistic_weights(np.column_stack([rows[c].to_numpy() for c in MEASURES]), rows["toxic"].to_numpy())
     return model
 
 

@@ -46,12 +46,19 @@ def test_toxic_texts_score_higher(spark):
     rows = toxicity.score(docs, model).join(labels, "doc_id").where(held_out()).collect()
     bad, good = ([r["score"] for r in rows if r["toxic"] == t] for t in (1, 0))
     assert np.mean([[b > g for g in good] for b in bad]) >= 0.97
+    assert np.mean([b >= 0.5 for b in bad]) >= 0.9 and np.mean([g < 0.5 for g in good]) >= 0.97
     odd = toxicity.score(documents(spark, ODD_TEXTS), model).collect()
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r["score"] < 0.5 for r in odd)
     none = toxicity.train(docs.limit(0), labels)
     assert toxicity.score(docs.limit(0), none).count() == 0
 
 
+def test_the_word_before_does_not_change_how_a_word_is_read():
+    read = lambda text: toxicity.sequences(toxicity.letters(text))[-len("vroktish ") :].tolist()
+    assert read("vroktish") == read("some vroktish") == read("a longer text, vroktish!")
+    assert toxicity.sequences(b"").size == 0
+
+
 def test_known_secrets_and_learned_formats(spark):
     # Made-up credentials: a key format that no pattern knows, given away by its name in some texts.
     key = lambda: "zk9_" + "".join(RNG.choices("0123456789", k=6)) + "".join(RNG.choices("ABCDEFGH", k=12))
