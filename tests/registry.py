@@ -17,7 +17,9 @@ MODULES = [
     "ledgerline.plans.warehouse.fine_model",
     "ledgerline.plans.warehouse.value",
     "ledgerline.plans.warehouse.usage",
+    "ledgerline.plans.warehouse.reconcile",
     "ledgerline.plans.cohorts",
+    "ledgerline.plans.price_levels",
     "ledgerline.streaming.aggregates",
     "ledgerline.streaming.upserts",
     "ledgerline.streaming.windows",

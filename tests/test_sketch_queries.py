@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from ledgerline.plans import profiling
+from ledgerline.plans import price_levels, profiling
 from ledgerline.plans.regional import PARSED_PRICES_SQL
 from ledgerline.plans.warehouse import analytics
 from tests.oracle import duck
@@ -69,3 +69,21 @@ def test_top_reported_products(spark, folder):
         assert abs(approx - counts[product]) <= 0.001 * n
         assert counts[product] >= twentieth - 0.002 * n
     assert all(c <= smallest_returned + 0.002 * n for p, c in counts.items() if p not in got)
+
+
+def test_missing_price_estimates(spark, folder):
+    db = duck(folder)
+    usable = f"""WITH {PARSED_PRICES_SQL}
+        SELECT city_id, product_id, avg(CAST(price AS DOUBLE)) FROM parsed
+        WHERE price > 0 AND city_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2"""
+    priced = {(c, p): m for c, p, m in db.execute(usable).fetchall()}
+    pairs = db.execute("""SELECT city_id, product_id FROM city_ref, (SELECT DISTINCT product_id FROM watch_products)
+        WHERE product_id IN (SELECT product_id FROM product_ref)""").fetchall()
+    rows = price_levels.run_missing_price_estimates(spark, folder).collect()
+    got = {(r["city_id"], r["product_id"]): r for r in rows}
+    held = lambda pair: sum(pair) % 10 == 0
+    assert len(rows) == len(got) and set(got) == {x for x in pairs if held(x) or x not in priced}
+    learned = {p for c, p in priced if not held((c, p))}
+    assert all(r["held_out"] == held(x) and (r["est_price"] is not None and r["est_price"] > 0) == (x[1] in learned) for x, r in got.items())
+    missed = sorted(abs(got[x]["est_price"] - priced[x]) / priced[x] for x in got if held(x) and x in priced and x[1] in learned)
+    assert missed and missed[len(missed) // 2] <= 0.05
