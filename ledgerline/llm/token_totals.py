@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.config import new_work_dir
+from ledgerline.config import new_work_dir, save_table
 from ledgerline.llm.common import read_table
 from ledgerline.sources.tables import exists, list_dir, put_once, read_text
 
@@ -87,7 +87,8 @@ class TokenTotals:
         version, ranks = tokenizer
         part = f"{uuid.uuid4().hex}"
         last = F.max(F.struct("revision", "tokens", "deleted", "source", "language")).alias("last")
-        latest = count_tokens(changes, ranks).groupBy("doc_id").agg(last).select("doc_id", "last.*")
+        # Written once, as both the new counts and the search for the old ones read it.
+        latest = save_table(count_tokens(changes, ranks).groupBy("doc_id").agg(last).select("doc_id", "last.*"), "latest-changes")
         now = latest.where("not coalesce(deleted, false)").select(
             "doc_id", "source", "language", F.lit(version).alias("tokenizer"), F.lit(1).cast("long").alias("documents"), "tokens"
         )
