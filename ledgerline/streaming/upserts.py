@@ -62,8 +62,13 @@ def merge_fines(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return sat_customer_fine(rows)
 
 
-def _fixed_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("fixed_month", F.trunc(F.to_date("fixed_dttm"), "month"))
+def _with_month(df: DataFrame, month: str, moment: str) -> DataFrame:
+    """Add the month by which a table is partitioned; rows without a time have a partition of their own."""
+    return df.withColumn(month, F.coalesce(F.date_format(moment, "yyyy-MM"), F.lit("undated")))
+
+
+def _months(df: DataFrame, month: str) -> set[str]:
+    return {r[0] for r in df.select(month).distinct().collect()}
 
 
 def maintain_fine_satellite(fine_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -77,11 +82,10 @@ def maintain_fine_satellite(fine_stream: DataFrame, root: str, checkpoint: str,
         spark = batch.sparkSession
         if _already_applied(spark, root, batch_id):
             return
-        rows = _fixed_month(batch.select(*FINE_COLUMNS))
-        months = [str(r[0]) for r in rows.select("fixed_month").distinct().collect()]
+        rows = _with_month(batch.select(*FINE_COLUMNS), "fixed_month", "fixed_dttm")
         prior = versioned.read_manifest(spark, root, "s_customer_fine")
-        current = versioned.read_partitioned(spark, root, "s_customer_fine", parts=set(months))
-        merged = _fixed_month(merge_fines(current, rows.drop("fixed_month")))
+        current = versioned.read_partitioned(spark, root, "s_customer_fine", parts=_months(rows, "fixed_month"))
+        merged = _with_month(merge_fines(current, rows), "fixed_month", "fixed_dttm")
         versioned.write_partitioned(merged, root, batch_id + 1, "s_customer_fine", "fixed_month", prior)
         versioned.commit(spark, root, batch_id + 1)
 
@@ -114,7 +118,8 @@ def maintain_car_state(event_stream: DataFrame, root: str, checkpoint: str, avai
 
     The event log of each rental is kept beside the state table; a batch rebuilds the state of
     the rentals it touches from their full log, so a late event inside a run is placed
-    correctly, and leaves all other rentals' rows as they were.
+    correctly, and leaves all other rentals' rows as they were. The log is partitioned by month,
+    and a batch rewrites only the months of its events.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -122,13 +127,16 @@ def maintain_car_state(event_stream: DataFrame, root: str, checkpoint: str, avai
         if _already_applied(spark, root, batch_id):
             return
         new_events = car_events(batch).select(*EVENT_COLUMNS)
-        log = versioned.read_current(spark, root, "events")
         state = versioned.read_current(spark, root, "state")
-        log_new = new_events if log is None else log.unionByName(new_events)
-        log_path = versioned.write_state(log_new.distinct(), root, batch_id + 1, "events")
-        log_new = spark.read.parquet(log_path)
+        rows = _with_month(new_events, "event_month", "event_dttm")
+        prior = versioned.read_manifest(spark, root, "events")
+        log = versioned.read_partitioned(spark, root, "events", parts=_months(rows, "event_month"))
+        merged = new_events if log is None else log.select(*EVENT_COLUMNS).unionByName(new_events)
+        merged = _with_month(merged.distinct(), "event_month", "event_dttm")
+        paths = versioned.write_partitioned(merged, root, batch_id + 1, "events", "event_month", prior)
+        events = spark.read.parquet(*paths.values()) if paths else new_events
         touched = new_events.select("rent_code").distinct()
-        rebuilt = current_car_state(log_new.join(touched, "rent_code", "left_semi"))
+        rebuilt = current_car_state(events.join(touched, "rent_code", "left_semi"))
         state_new = rebuilt if state is None else state.join(touched, "rent_code", "left_anti").unionByName(rebuilt)
         versioned.write_state(state_new, root, batch_id + 1, "state")
         versioned.commit(spark, root, batch_id + 1)

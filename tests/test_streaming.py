@@ -124,3 +124,17 @@ def test_streams_survive_late_and_empty_batches(spark, odd, scratch):
         move_in([f"{scratch}/fines{k}"], scratch, "fine_feed")
         run_until_caught_up(upserts.maintain_fine_satellite(stream_dir(spark, "fine_feed", scratch), f"{scratch}/f", f"{scratch}/fk"))
     assert_same(upserts.read_fine_satellite(spark, f"{scratch}/f").select(*upserts.FINE_COLUMNS), odd, upserts.FINE_FEED_STREAMING_UPSERT_SQL)
+
+
+def test_undated_rows_of_earlier_batches_are_kept(spark, scratch):
+    # Made-up fines and events without a time, one in each of two batches.
+    for k, code in enumerate(["a", "b"]):
+        fine, event = dict(customer_no=code, fine_reason="r"), dict(rent_code=code, event_kind="open", place="p")
+        for name, row in (("fine_feed", fine), ("rent_events", event)):
+            schema = schemas.TABLES[name]
+            spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).coalesce(1).write.parquet(f"{scratch}/{name}{k}")
+            move_in([f"{scratch}/{name}{k}"], scratch, name)
+        run_until_caught_up(upserts.maintain_fine_satellite(stream_dir(spark, "fine_feed", scratch), f"{scratch}/f", f"{scratch}/fk"))
+        run_until_caught_up(upserts.maintain_car_state(stream_dir(spark, "rent_events", scratch), f"{scratch}/e", f"{scratch}/ek"))
+    assert {r["customer_no"] for r in upserts.read_fine_satellite(spark, f"{scratch}/f").collect()} == {"a", "b"}
+    assert {r["rent_code"] for r in versioned.read_partitioned(spark, f"{scratch}/e", "events").collect()} == {"a", "b"}
