@@ -1,15 +1,17 @@
 """Main text of web pages, with each site's template deduced from its own pages.
 
-Pages of one host come from one template. Its tokens are elements and pieces of text; a token's
-occurrence vector says how often each page of the host has it. Tokens with equal vectors form an
-equivalence class, and a class is taken for template when it holds elements, spans enough pages and so
-repeats whole. Vectors are never collected: each page adds a hash of itself and the count, so equal vectors
-have equal sums, and Spark combines them before its shuffle however many pages one host has.
-
-The classes nest by the elements that contain one another. The innermost template element that holds
-nearly all text of the host is the slot of the article; text that belongs to a class itself is template and
-goes. What the names of elements say about menus, forms, adverts and comments goes too. Hosts with too few
-pages for a template are read by these names alone.
+Pages of one host come from one template. Its tokens are elements and pieces of text, those inside the
+article included; a token's occurrence vector says which pages of the host have it. A text that a page
+repeats is a token of its own each time. Tokens with equal vectors form an equivalence class, and a class is
+taken for template when it holds elements, spans enough pages and so repeats whole. Vectors are never
+collected: each page adds a hash of its text, so equal vectors have equal sums.
+
+Pages with the same text count as one.
+
+The classes nest by the elements that contain one another. A template element that holds nearly all text
+that varies is the slot of the article; text that belongs to a class itself is template and goes, inside the
+slot as well. The page's title stays wherever it stands. What the names of elements say about menus, forms, adverts and comments goes too. Hosts with
+too few pages for a template, and pages without the slot, are read by these names alone.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ MARKUP = re.compile(
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CONTAINERS = frozenset("article body div main section td".split())
+CONTAINERS = frozenset("article body div h1 main section td".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var img wbr".split()
 )
@@ -50,8 +52,10 @@ OUTSIDE_WORDS = frozenset(
     "search related recommended complementary contentinfo".split()
 )
 ARTICLE_KEYS = frozenset(("article", "main"))
-#: Fewest pages that show a template.
+#: Fewest different pages that show a template.
 LEAST_PAGES = 4
+#: Share of the varying text that the slot of the article holds.
+NEARLY_ALL = 0.8
 
 
 def blocks(html: str | None) -> Iterator[tuple[str, tuple[str, ...]]]:
@@ -109,66 +113,87 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def page_tokens(page_id: int, html: str | None) -> dict[tuple[str, int], list[int]]:
-    """For each token of a page, as name and hash: its count, and the characters inside it."""
-    tokens: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
-    for text, containers in blocks(html):
-        for key in set(containers):
-            tokens[key, 0][1] += len(text)
-            tokens[key, 0][0] = 1
-        tokens["", 0][1] += len(text)
-        if not any(c.partition(".")[0] in ARTICLE_KEYS for c in containers):
-            tokens["", _hash(text) or 1][0] += 1
-    tokens["", 0][0] = 1
+def elements_around(containers: tuple[str, ...]) -> set[str]:
+    """Names of the elements around a block, with and without their class or id; the page itself has an empty name."""
+    return {"", *containers, *(c.partition(".")[0] for c in containers)}
+
+
+def text_tokens(texts: list[str]) -> list[int]:
+    """A hash for each text, never 0, that also tells the first occurrence on the page from the second."""
+    seen: dict[str, int] = defaultdict(int)
+    tokens = []
+    for text in texts:
+        seen[text] += 1
+        tokens.append(_hash(f"{seen[text]} {text}") or 1)
     return tokens
 
 
+def page_tokens(html: str | None) -> tuple[int, int, dict[tuple[str, int], int]]:
+    """A hash of a page's text, its length, and the characters in each token, an element's name or a text's hash."""
+    found = list(blocks(html))
+    texts = [text for text, _ in found]
+    tokens: dict[tuple[str, int], int] = defaultdict(int)
+    for (text, containers), token in zip(found, text_tokens(texts), strict=True):
+        tokens["", token] = len(text)
+        for name in elements_around(containers):
+            tokens[name, 0] += len(text)
+    return _hash("\n".join(texts)), sum(map(len, texts)), tokens
+
+
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """``(host, slot, fixed)``: the element that holds a host's articles, and hashes of its template's texts.
 
-    ``pages`` has host, page_id and html.
+    ``pages`` has host and html. Hosts with too few different pages are left out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
-            for host, page_id, html in zip(*(batch[c] for c in ("host", "page_id", "html")), strict=True):
-                for (name, text), (n, chars) in page_tokens(page_id.as_py(), html.as_py()).items():
-                    row = sums[host.as_py(), name, text]
-                    row[0] += 1
-                    row[1] += xxhash.xxh32_intdigest(f"{page_id.as_py()} {n}")
-                    row[2] += chars
-            columns = zip(*((*k, *v) for k, v in sums.items()), strict=True) if sums else [()] * 6
+            rows = []
+            for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+                content, page_chars, tokens = page_tokens(html.as_py())
+                rows += [(host, name, text, content, chars, page_chars) for (name, text), chars in tokens.items()]
+            columns = zip(*rows, strict=True) if rows else [()] * 6
             kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "name", "text", "pages", "vector", "chars"])
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "name", "text", "content", "chars", "page_chars"])
 
-    counted = pages.select("host", "page_id", "html").mapInArrow(count, "host string, name string, text long, pages long, vector long, chars long")
-    tokens = counted.groupBy("host", "name", "text").agg(*[F.sum(c).alias(c) for c in ("pages", "vector", "chars")]).where(F.col("pages") >= LEAST_PAGES)
+    found = pages.select("host", "html").mapInArrow(count, "host string, name string, text long, content long, chars long, page_chars long")
+    different = found.groupBy("host", "name", "text", "content").agg(F.max("chars").alias("chars"), F.max("page_chars").alias("page_chars"))
+    tokens = different.groupBy("host", "name", "text").agg(
+        F.count("*").alias("pages"), F.sum(F.shiftrightunsigned("content", 32)).alias("vector"), F.sum("chars").alias("chars"), F.sum("page_chars").alias("page_chars")
+    ).where(F.col("pages") >= LEAST_PAGES)
     # One row for each class; its tokens have equal vectors.
-    element = F.struct("chars", "name")
+    is_text = F.col("text") != 0
+    tag = F.substring_index("name", ".", 1)
+    # Of elements that hold nearly all text, those named as articles come first, then the innermost.
+    element = F.struct(F.when(tag == "article", 0).when(tag == "main", 1).otherwise(2).alias("kind"), "chars", (F.col("name") == "").alias("page"), "name")
     classes = tokens.groupBy("host", "pages", "vector").agg(
-        F.collect_list(F.when((F.col("text") == 0) & (F.col("name") != ""), element)).alias("elements"),
-        F.collect_list(F.when(F.col("text") != 0, F.col("text"))).alias("texts"),
-        F.max(F.when((F.col("text") == 0) & (F.col("name") == ""), F.col("chars"))).alias("all_chars"),
-    ).where(F.size("elements") > 0)
+        F.collect_list(F.when(~is_text & (tag != "h1"), element)).alias("elements"),
+        F.collect_list(F.when(is_text, F.col("text"))).alias("texts"),
+        F.coalesce(F.sum(F.when(is_text, F.col("chars"))), F.lit(0)).alias("fixed_chars"),
+        F.max("page_chars").alias("page_chars"),
+        F.max(~is_text).alias("repeats_whole"),
+    ).where("repeats_whole")
     whole = classes.groupBy("host").agg(
-        F.max("all_chars").alias("all_chars"), F.flatten(F.collect_list("elements")).alias("elements"), F.flatten(F.collect_list("texts")).alias("fixed")
+        F.max("page_chars").alias("all_chars"), F.sum("fixed_chars").alias("fixed_chars"),
+        F.flatten(F.collect_list("elements")).alias("elements"), F.flatten(F.collect_list("texts")).alias("fixed"),
     )
-    # Equal amounts of text mean one element in the other; the name decides, and articles come before their containers.
-    holding = F.array_sort(F.filter("elements", lambda e: e["chars"] >= 0.8 * F.col("all_chars")))
+    holding = F.array_sort(F.filter("elements", lambda e: e["chars"] >= NEARLY_ALL * (F.col("all_chars") - F.col("fixed_chars"))))
     return whole.select("host", F.get(holding, F.lit(0))["name"].alias("slot"), "fixed")
 
 
 def main_text(html: str | None, slot: str | None, fixed: list[int] | None) -> str:
     """The text of a page's article: its blocks, one to a line."""
-    found = list(blocks(html))
-    articles = [text for text, containers in found if any(c.partition(".")[0] in ARTICLE_KEYS for c in containers)]
-    if articles:
-        return "\n".join(articles)
+    found = [(text, elements_around(containers)) for text, containers in blocks(html)]
+    inside = [slot in around for _, around in found]
+    if any(inside):
+        inside = [held or "h1" in around for held, (_, around) in zip(inside, found, strict=True)]
+    else:
+        inside = [not ARTICLE_KEYS.isdisjoint(around) for _, around in found]
+    if not any(inside):
+        inside = [True] * len(found)
     known = frozenset(fixed or ())
-    rest = [(text, containers) for text, containers in found if (_hash(text) or 1) not in known] if known else found
-    inside = [text for text, containers in rest if slot in containers]
-    return "\n".join(inside or [text for text, _ in rest])
+    tokens = text_tokens([text for text, _ in found]) if known else [0] * len(found)
+    return "\n".join(text for (text, _), held, token in zip(found, inside, tokens, strict=True) if held and token not in known)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

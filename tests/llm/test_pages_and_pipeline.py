@@ -8,7 +8,7 @@ from ledgerline.llm.pages import extract_main_text
 # Made-up pages of two sites: one names its parts, the other is known by its template only.
 NAMED = """<!DOCTYPE html><html><head><title>No</title><script>var t = "</p><p>no";</script></head><body>
 <header>Site</header><nav><a href="/">Home</a></nav><div class="cookie-notice"><p>We use cookies</p></div>
-<article><h1>News &amp; more {k}</h1><p>First   <b>bo</b>ld<br>line &lt;{k}&gt;<p>Second&nbsp;one<div class="comments"><p>Nice!</p></div>
+<article><h1>News &amp; more {k}</h1><p>First   <b>bo</b>ld<br>line &lt;{k}&gt;<p>Second&nbsp;one {k}<div class="comments"><p>Nice!</p></div>
 <p>We use cookies</p></article><aside>See also</aside><form>Mail <input></form><footer>&copy; me</footer></body></html>"""
 PLAIN = """<body><div>My site</div><div><a href="/x">Start</a></div><div id="story"><h2>Title {k}</h2><p>Long enough text number {k} of the story</p>
 </div><div>Read more tomorrow</div></body>"""
@@ -23,12 +23,23 @@ def test_main_text_by_names_and_by_template(spark):
     got = extract_main_text(pages).collect()
     texts = {r["page_id"]: r["text"] for r in got}
     assert len(got) == len(rows) and all(r["n_chars"] == len(r["text"]) for r in got)
-    assert texts[3] == "News & more 3\nFirst bold line <3>\nSecond one\nWe use cookies"
+    assert texts[3] == "News & more 3\nFirst bold line <3>\nSecond one 3"  # the notice is on every page
     assert texts[14] == "Title 4\nLong enough text number 4 of the story"
     assert [texts[k] for k in (20, 21, 22, 23)] == ["", "", "no tags", ""]
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_texts_that_a_site_repeats_inside_its_articles_go(spark):
+    # Made-up pages; the line to share stands twice in each article.
+    page = "<body><main><div class='k'><p>Share this story</p><h1>Title {k}</h1><p>What happened on day {k} was new</p>{more}<p>Share this story</p></div></main></body>"
+    rows = [(k, f"http://site.test/{k}", page.replace("{k}", str(k)).replace("{more}", "<p>By Ann</p>" if k < 3 else "")) for k in range(6)]
+    rows += [(6, "http://site.test/6", None), (7, "http://few.test/7", page.replace("{k}", "7").replace("{more}", ""))]
+    texts = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts[1] == "Title 1\nWhat happened on day 1 was new\nBy Ann"
+    assert texts[5] == "Title 5\nWhat happened on day 5 was new"
+    assert texts[7].count("Share this story") == 2  # one page shows no template
+
+
 def test_pipeline_runs_on_odd_rows(spark, odd):
     result = corpus_pipeline.run(spark, odd)
     documents = spark.read.parquet(f"{odd}/documents.parquet")
