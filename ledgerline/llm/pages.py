@@ -6,7 +6,8 @@ repeats is a token of its own each time. Tokens with equal vectors form an equiv
 taken for template when it holds elements, spans enough pages and so repeats whole. Vectors are never
 collected: each page adds a hash of its text, so equal vectors have equal sums.
 
-Pages with the same text count as one.
+Pages with the same text count as one, since a copied article repeats whole too and isn't template. For the
+same reason the texts of a class stay if they are nearly all that its pages say.
 
 The classes nest by the elements that contain one another. A template element that holds nearly all text
 that varies is the slot of the article; text that belongs to a class itself is template and goes, inside the
@@ -54,6 +55,8 @@ OUTSIDE_WORDS = frozenset(
 ARTICLE_KEYS = frozenset(("article", "main"))
 #: Fewest different pages that show a template.
 LEAST_PAGES = 4
+#: Largest share of its pages' text that a template's own texts have; beyond it the pages are copies with small changes.
+MOST_FIXED = 0.8
 #: Share of the varying text that the slot of the article holds.
 NEARLY_ALL = 0.8
 
@@ -173,9 +176,10 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         F.max("page_chars").alias("page_chars"),
         F.max(~is_text).alias("repeats_whole"),
     ).where("repeats_whole")
+    template = F.col("fixed_chars") <= MOST_FIXED * F.col("page_chars")
     whole = classes.groupBy("host").agg(
-        F.max("page_chars").alias("all_chars"), F.sum("fixed_chars").alias("fixed_chars"),
-        F.flatten(F.collect_list("elements")).alias("elements"), F.flatten(F.collect_list("texts")).alias("fixed"),
+        F.max("page_chars").alias("all_chars"), F.sum(F.when(template, F.col("fixed_chars")).otherwise(0)).alias("fixed_chars"),
+        F.flatten(F.collect_list("elements")).alias("elements"), F.flatten(F.collect_list(F.when(template, F.col("texts")))).alias("fixed"),
     )
     holding = F.array_sort(F.filter("elements", lambda e: e["chars"] >= NEARLY_ALL * (F.col("all_chars") - F.col("fixed_chars"))))
     return whole.select("host", F.get(holding, F.lit(0))["name"].alias("slot"), "fixed")

@@ -40,6 +40,19 @@ def test_texts_that_a_site_repeats_inside_its_articles_go(spark):
     assert texts[7].count("Share this story") == 2  # one page shows no template
 
 
+def test_copied_articles_keep_their_text(spark):
+    # Made-up pages: a site of copies, one whose copies differ in a counter, and copies with an element of their own on a larger site.
+    story = "<p>The bridge was closed in the morning and opened again at noon</p><p>Nobody knows who held the key to its gate</p>"
+    text = "The bridge was closed in the morning and opened again at noon\nNobody knows who held the key to its gate"
+    rows = [(k, f"http://copies.test/{k}", f"<body><div>{story}</div></body>") for k in range(5)]
+    rows += [(10 + k, f"http://counted.test/{k}", f"<body><div>{story}<p>Read {k} times</p></div></body>") for k in range(5)]
+    rows += [(20 + k, f"http://large.test/{k}", f"<body><div>Our site</div><div id='post-1'>{story}</div></body>") for k in range(5)]
+    rows += [(30 + k, f"http://large.test/{k}", f"<body><div>Our site</div><div id='post-{k}'><p>Another story, number {k}</p></div></body>") for k in range(5, 12)]
+    texts = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts[2] == text and texts[13] == f"{text}\nRead 3 times"
+    assert texts[22] == text and texts[36] == "Another story, number 6"
+
+
 def test_pipeline_runs_on_odd_rows(spark, odd):
     result = corpus_pipeline.run(spark, odd)
     documents = spark.read.parquet(f"{odd}/documents.parquet")
