@@ -123,10 +123,13 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, block_rows: int =
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document, with its size and checksum; shards have equally many rows."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
-    crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
-    rows = read_table(spark, folder, "documents").select("doc_id", size.alias("size"), crc.alias("text_crc32"))
-    return shuffle_into_shards(save_table(rows, "document-sizes")).select(
-        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    """Shard and slot of every document, with its size and checksum; shards have equally many rows.
+
+    Whole documents are shuffled and written; size and checksum are those of the rows in the shards.
+    """
+    shards = save_table(shuffle_into_shards(read_table(spark, folder, "documents")), "document-shards")
+    text = F.coalesce("row.text", F.lit(""))
+    return shards.select(
+        "row.doc_id", (F.octet_length(text).cast("long") + 8).alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )

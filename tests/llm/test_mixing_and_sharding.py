@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter, defaultdict
 from math import comb
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.config import save_table
+from ledgerline.llm import sharding
 from ledgerline.llm.mixing import leaf_budgets, mix
 from ledgerline.llm.sharding import hypergeometric, shuffle_into_shards, uniform
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -77,3 +80,15 @@ def test_shards_are_exact_and_mixed(spark):
     repeated = docs.limit(3).unionByName(docs.limit(3))
     assert shuffle_into_shards(repeated, shards=2).count() == 6
     assert shuffle_into_shards(docs.limit(0)).count() == 0
+
+
+def test_whole_documents_reach_the_shards(spark, tmp_path, monkeypatch):
+    docs = documents(spark, ["one", "zwölf", None])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    written = []
+    monkeypatch.setattr(sharding, "save_table", lambda df, name: written.append(save_table(df, name)) or written[-1])
+    got = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in sharding.sharded_documents(spark, str(tmp_path)).collect()}
+    assert got == {k: (len(t) + 8, zlib.crc32(t)) for k, t in enumerate((b"one", "zwölf".encode(), b""), 1)}
+    shards = written[-1]
+    assert shards.select("row.*").columns == docs.columns
+    assert sorted(r["text"] or "" for r in shards.select("row.text").collect()) == ["", "one", "zwölf"]
