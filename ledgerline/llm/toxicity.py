@@ -125,7 +125,11 @@ def sequence_counts(labelled: DataFrame) -> DataFrame:
 
 
 def likelihood_ratios(counts: DataFrame) -> np.ndarray:
-    """The table of log-likelihood ratios, one number per slot; sequences that share a slot are averaged."""
+    """The table of log-likelihood ratios, one number per slot.
+
+    Sequences that share a slot are averaged by how often they occur. Those that say nothing are left out, so
+    the many rare ones of a large corpus don't dilute the others.
+    """
     context, ending = F.shiftrightunsigned("code", 8), F.col("code").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))
     both = counts.withColumn("context", context).withColumn("ending", ending)
     over = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
@@ -144,7 +148,8 @@ def likelihood_ratios(counts: DataFrame) -> np.ndarray:
         return (1 - F.col("left")) * own + F.col("left") * F.col("shared")
 
     ratio = F.log(chance("toxic") / chance("ordinary"))
-    table = both.join(of_context, "context").join(shared, "ending").groupBy("slot").agg(F.avg(ratio).cast("float").alias("ratio"))
+    telling = both.join(of_context, "context").join(shared, "ending").select("slot", pooled.alias("n"), ratio.alias("ratio")).where("ratio <> 0")
+    table = telling.groupBy("slot").agg((F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).cast("float").alias("ratio"))
     rows = table.toArrow()  # at most one row per slot
     ratios = np.zeros(1 << TABLE_BITS, np.float32)
     ratios[rows["slot"].to_numpy()] = rows["ratio"].to_numpy()

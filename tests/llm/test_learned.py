@@ -72,3 +72,11 @@ def test_known_secrets_and_learned_formats(spark):
     assert got[203] == []
     assert [k for k, _ in got[204]] == ["assign"]
     assert secrets.find_secrets(docs.select("doc_id", F.lit(None).cast("string").alias("text")).limit(0)).count() == 0
+
+
+def test_rare_sequences_do_not_dilute_those_in_their_slot(spark):
+    counts = [(0x2061, 90, 10), (0x2062, 20, 60), *((0x2063 + k, 1, 1) for k in range(20))]
+    table = lambda slot: toxicity.likelihood_ratios(spark.createDataFrame([(c, slot(k), t, o) for k, (c, t, o) in enumerate(counts)], "code long, slot long, toxic long, ordinary long"))
+    alone, together = table(lambda k: k), table(lambda k: 7)
+    assert alone[0] > 0.5 and alone[1] < -0.5 and not alone[2:].any()
+    assert abs(together[7] - (100 * alone[0] + 80 * alone[1]) / 180) < 1e-5
