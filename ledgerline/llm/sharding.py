@@ -1,10 +1,10 @@
 """A uniform shuffle into shards whose sizes are exact.
 
-Rows first sit in blocks, dealt by a hash of doc_id. A communication matrix says how many rows of
-each block go to each shard. Its rows add up to the blocks' sizes and its columns to the shards'
-sizes, and it is drawn with the probabilities that a uniform shuffle would give it, which are
-hypergeometric. Each block is permuted and dealt out by its row of the matrix; each shard is permuted
-again. The matrix is small: it holds counts, and rows never pass through one place.
+The files that hold the rows are the blocks. A communication matrix says how many rows of each block go to
+each shard. Its rows add up to the blocks' sizes and its columns to the shards' sizes, and it is drawn with
+the probabilities that a uniform shuffle would give it, which are hypergeometric. Each block is permuted
+and dealt out by its row of the matrix; each shard is permuted again. Both permutations are functions of a
+row's number, so a row knows its shard and slot where it is read, and moves only once.
 
 The matrix is drawn from the top down: a set of blocks with its counts for all shards is halved, and
 the counts of the first half are drawn given its size. Every draw depends on the seed and on its place in
@@ -13,10 +13,12 @@ the tree alone, so a task that runs again draws the same counts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import save_table
+from ledgerline.functions.numeric import int_div
 from ledgerline.llm.common import read_table
 
 SHARDS = 24
@@ -83,43 +85,74 @@ def communication_matrix(blocks: DataFrame, sizes: list[int], levels: int, seed:
     return nodes.select(F.col("node").alias("block"), "counts")
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, block_rows: int = 20_000, seed: int = 5) -> DataFrame:
+def permuted(number: Column, size: Column, *seed: Column) -> Column:
+    """Place of each number below ``size`` in a random order of them that depends on the seeds alone.
+
+    Numbers are laid out in a rectangle of at least ``size`` fields. Its rows and columns are shifted in turn by
+    hashes of each other, which moves every number to a field of its own; those that leave the range move on.
+    """
+    rows = F.ceil(F.sqrt(size.cast("double")))
+    cols = F.ceil(size / rows)
+
+    def moved(place: Column) -> Column:
+        def shifted(s: Column, turn: Column) -> Column:
+            row = F.when(turn % 2 == 0, F.pmod(s["row"] + F.pmod(F.xxhash64(*seed, turn, s["col"]), rows), rows)).otherwise(s["row"])
+            col = F.when(turn % 2 == 1, F.pmod(s["col"] + F.pmod(F.xxhash64(*seed, turn, s["row"]), cols), cols)).otherwise(s["col"])
+            return F.struct(row.alias("row"), col.alias("col"))
+
+        begin = F.struct(int_div(place, cols).alias("row"), (place % cols).alias("col"))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(7)), begin, shifted, lambda s: s["row"] * cols + s["col"])
+
+    # Fewer than ``rows`` fields lie beyond the range, so no number meets 40 of them one after the other.
+    return F.aggregate(F.sequence(F.lit(1), F.lit(40)), moved(number), lambda place, _: F.when(place >= size, moved(place)).otherwise(place))
+
+
+def located(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(row, file, number)``, every row with its file and its number there, and ``(block, file, size)``.
+
+    Files that hold just these rows are used as they are; any other table is written to files first.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number")]
+    by_name = F.row_number().over(Window.orderBy("file")).cast("long") - 1  # one row per file
+    try:
+        placed = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), *place)
+    except AnalysisException:  # computed rows
+        return located(save_table(rows, "rows-to-shuffle"))
+    size, n = F.count("*"), F.col("number").cast("decimal(38,0)")
+    gapless = (F.max("number") + 1 == size) & (2 * F.sum(n) == size * (size - 1))
+    files = save_table(placed.groupBy("file").agg(size.alias("size"), gapless.alias("gapless")).withColumn("block", by_name), "shuffled-files")
+    if files.where("not gapless").isEmpty():
+        return placed, files.drop("gapless")
+    return located(save_table(rows, "rows-to-shuffle"))
+
+
+def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 5, piece_rows: int = 2048) -> DataFrame:
     """``(row, shard, slot)``: every row, in a random shard and at a random place of it.
 
-    ``row`` has the columns of ``rows`` as they are, whatever their names. Shard sizes differ by one row at
-    most, and the slots of a shard run from 0 without a gap. ``rows`` needs a doc_id; rows that repeat one
-    are told apart by a hash of all columns, and it doesn't matter which of two equal rows takes which place.
-    An empty table gives no rows. ``block_rows`` is the number of rows that a task orders at a time.
+    ``row`` has the columns of ``rows`` as they are, whatever their names or values. Shard sizes differ by one row
+    at most, and the slots of a shard run from 0 without a gap. Repeated rows are shuffled like others. An empty
+    table gives no rows. The same files give the same shards. A task gets pieces of ``piece_rows`` slots, in order.
     """
-    packed = rows.select("doc_id", F.xxhash64(*[rows[c] for c in rows.columns]).alias("mark"), F.struct(*[rows[c] for c in rows.columns]).alias("row"))
-    total = rows.count()
-    levels = max(0, (-(-total // block_rows) - 1).bit_length())
-    packed = packed.withColumn("block", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1) % (1 << levels))
+    placed, files = located(rows)
+    found = files.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    levels, total = (max(found[0], 1) - 1).bit_length(), found[1]
     sizes = [total // shards + (s < total % shards) for s in range(shards)]
-    matrix = save_table(communication_matrix(packed.groupBy("block").agg(F.count("*").alias("size")), sizes, levels, seed), "matrix")
-
-    order = lambda salt: [F.xxhash64(F.lit(seed + salt), "doc_id", "mark"), "doc_id", "mark"]
-    upto = F.expr("aggregate(counts, array(0L), (sums, n) -> concat(sums, array(element_at(sums, -1) + n)))")
-    reached = matrix.select("block", upto.alias("upto"))
-
-    def dealt(part: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("block").orderBy(*order(1)))
-        shard = F.size(F.filter("upto", lambda n: n < F.col("rank"))) - 1
-        return part.withColumn("rank", rank).join(reached, "block").withColumn("shard", shard).drop("rank", "upto", "block")
-
-    # Within a shard, pieces of the second order come one after the other; their sizes give where each begins.
-    pieces = max(1, -(-total // (shards * block_rows)))
-    piece = F.shiftrightunsigned(order(2)[0], 1) % pieces
-    begins = F.coalesce(F.sum("size").over(Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = save_table(
-        dealt(packed.drop("row")).groupBy("shard", piece.alias("piece")).agg(F.count("*").alias("size")).select("shard", "piece", begins.alias("begin")),
-        "shard-pieces",
-    )
-    within = F.row_number().over(Window.partitionBy("shard", "piece").orderBy(*order(2))) - 1
-    return (
-        dealt(packed).withColumn("piece", piece).withColumn("within", within).join(starts, ["shard", "piece"])
-        .select("row", "shard", (F.col("begin") + F.col("within")).alias("slot"))
+    matrix = save_table(communication_matrix(files.select("block", "size"), sizes, levels, seed), "matrix")
+
+    earlier = lambda part, order: F.coalesce(F.sum("count").over(Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cells = matrix.select("block", F.posexplode("counts").alias("shard", "count"))
+    cell = F.struct("shard", earlier("block", "shard").alias("begin"), F.col("count"), earlier("shard", "block").alias("before"))
+    dealt = cells.select("block", cell.alias("cell")).groupBy("block").agg(F.collect_list("cell").alias("cells")).join(files, "block")
+
+    number = permuted(F.col("number"), F.col("size"), F.lit(seed), F.col("block"))
+    own = F.filter("cells", lambda c: (c["begin"] <= F.col("number")) & (F.col("number") < c["begin"] + c["count"]))[0]
+    size = F.element_at(F.array(*[F.lit(n).cast("long") for n in sizes]), F.col("shard") + 1)
+    slot = permuted(F.col("cell.before") + F.col("number") - F.col("cell.begin"), size, F.lit(seed + 1), F.col("shard"))
+    moved = (
+        placed.join(dealt, "file").withColumn("number", number)
+        .withColumn("cell", own).withColumn("shard", F.col("cell.shard")).select("row", "shard", slot.alias("slot"))
     )
+    return moved.repartition("shard", int_div(F.col("slot"), F.lit(piece_rows))).sortWithinPartitions("shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

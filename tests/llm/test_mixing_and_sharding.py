@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import permutations
 from math import comb
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.config import save_table
 from ledgerline.llm import sharding
 from ledgerline.llm.mixing import leaf_budgets, mix
-from ledgerline.llm.sharding import hypergeometric, shuffle_into_shards, uniform
+from ledgerline.llm.sharding import hypergeometric, permuted, shuffle_into_shards, uniform
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 RNG = random.Random(9)
@@ -64,9 +65,29 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     assert sum((counts.get(k, 0) - e) ** 2 / e for k, e in expected.items() if e > 5) < 30
 
 
+def test_all_orders_are_equally_likely(spark):
+    places = spark.range(24_000).select(F.array(*[permuted(F.lit(k).cast("long"), F.lit(4).cast("long"), F.lit(7), F.col("id")) for k in range(4)]).alias("order"))
+    counts = Counter(tuple(r["order"]) for r in places.collect())
+    assert set(counts) == set(permutations(range(4)))
+    assert sum((n - 1000) ** 2 / 1000 for n in counts.values()) < 50  # chance of more: one in a thousand
+    for size in (1, 2, 3, 5, 11, 1000):
+        got = spark.range(size).select(permuted(F.col("id"), F.lit(size).cast("long"), F.lit(1)).alias("place")).collect()
+        assert sorted(r["place"] for r in got) == list(range(size))
+
+
+def test_rows_taken_from_files_are_numbered_anew(spark, tmp_path):
+    docs = documents(spark, [f"text {k}" for k in range(450)])
+    docs.repartition(5).write.parquet(f"{tmp_path}/documents")
+    stored = spark.read.parquet(f"{tmp_path}/documents")
+    for rows in (stored, stored.where("doc_id % 3 > 0"), stored.union(stored)):
+        got = shuffle_into_shards(rows, shards=3).select("row.doc_id", "shard", "slot").collect()
+        assert Counter(r["doc_id"] for r in got) == Counter(r["doc_id"] for r in rows.select("doc_id").collect())
+        assert sorted((r["shard"], r["slot"]) for r in got) == [(s, k) for s in range(3) for k in range(len(got) // 3)]
+
+
 def test_shards_are_exact_and_mixed(spark):
     docs = documents(spark, [f"text {k}" for k in range(1000)] + ODD_TEXTS)
-    got = shuffle_into_shards(docs, shards=7, block_rows=64)
+    got = shuffle_into_shards(docs, shards=7)
     rows = got.select("row.doc_id", "shard", "slot").collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(1, 1009))
     slots = defaultdict(list)
@@ -76,7 +97,7 @@ def test_shards_are_exact_and_mixed(spark):
     assert all(sorted(s) == list(range(144)) for s in slots.values())
     first = Counter(r["shard"] for r in rows if r["doc_id"] <= 504)  # each shard gets about half of its rows from either half
     assert all(45 <= n <= 99 for n in first.values())
-    assert [tuple(r) for r in sorted(rows)] == [tuple(r) for r in sorted(shuffle_into_shards(docs, shards=7, block_rows=64).select("row.doc_id", "shard", "slot").collect())]
+    assert [tuple(r) for r in sorted(rows)] == [tuple(r) for r in sorted(shuffle_into_shards(docs, shards=7).select("row.doc_id", "shard", "slot").collect())]
     repeated = docs.limit(3).unionByName(docs.limit(3))
     assert shuffle_into_shards(repeated, shards=2).count() == 6
     assert shuffle_into_shards(docs.limit(0)).count() == 0
