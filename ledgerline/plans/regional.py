@@ -148,14 +148,14 @@ FROM d ORDER BY user_cnt DESC, city_name ASC NULLS LAST LIMIT 20"""
 # Building blocks
 
 
-def parsed_prices(price_reports: DataFrame) -> DataFrame:
+def parsed_prices(price_reports: DataFrame, signed: bool = False) -> DataFrame:
     """``(city_id, product_id, price)`` with the raw text parsed to ``decimal(18,2)``."""
-    return price_reports.select("city_id", "product_id", parse_price("price").alias("price"))
+    return price_reports.select("city_id", "product_id", parse_price("price", signed).alias("price"))
 
 
-def watched_price_rows(price_reports: DataFrame, watch_products: DataFrame) -> DataFrame:
+def watched_price_rows(price_reports: DataFrame, watch_products: DataFrame, signed: bool = False) -> DataFrame:
     """Parsed price rows of watched products; a product listed twice does not duplicate rows."""
-    return restrict_to(parsed_prices(price_reports), watch_products, "product_id")
+    return restrict_to(parsed_prices(price_reports, signed), watch_products, "product_id")
 
 
 def city_product_summary(watched: DataFrame) -> DataFrame:
@@ -190,13 +190,13 @@ def product_means(watched: DataFrame, summary: DataFrame | None = None) -> DataF
     return agg.select("product_id", "max_value", half_up_mean(F.col("_sum"), F.col("_n")).alias("avg_value"), "min_value")
 
 
-def price_stats(price_reports: DataFrame, watch_products: DataFrame) -> DataFrame:
+def price_stats(price_reports: DataFrame, watch_products: DataFrame, signed: bool = False) -> DataFrame:
     """Maximum, rounded mean and minimum parsed price of each watched product with reports.
 
     A product whose prices are all unparseable gets a row of NULLs. Values are exact two-place
-    decimals, delivered as doubles.
+    decimals, delivered as doubles. With ``signed``, prices may carry a sign.
     """
-    stats = product_means(watched_price_rows(price_reports, watch_products))
+    stats = product_means(watched_price_rows(price_reports, watch_products, signed))
     return stats.select(
         "product_id",
         F.col("max_value").cast("double").alias("max_price"),

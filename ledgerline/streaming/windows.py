@@ -4,12 +4,14 @@ A delivery belongs to the one-hour window of its ``rent_start_dttm`` and counts
 ``load_dttm`` is at most 24 hours after the window's end; later deliveries go to a side
 table. Because lateness is judged on each delivery's own ``load_dttm``, the final counts do
 not depend on arrival order. Each batch merges its on-time ``(window, rent_code)`` pairs into
-the window state; a window is emitted once, into the emitted table, when the stream's clock
-(the greatest ``load_dttm`` seen) passes its lateness limit.
+the window state. A window is emitted when the stream's clock (the greatest ``load_dttm`` seen) passes its
+lateness limit, and again, corrected, if a delivery that counts arrives after that.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ledgerline.sources.tables import TableFolder
 from ledgerline.streaming.common import run_until_caught_up, start
 
 LATENESS = "INTERVAL 24 HOURS"
+EMITTED = "window_start timestamp_ntz, window_end timestamp_ntz, n_rentals long, emitted_in_batch int"
 
 HOURLY_RENTAL_STARTS_WINDOWED_SQL = """WITH t AS (SELECT rent_code, date_trunc('hour', rent_start_dttm) AS ws, load_dttm FROM rent_feed)
 SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, count(DISTINCT rent_code) AS n_rentals
@@ -53,38 +56,44 @@ def maintain_hourly_starts(rent_stream: DataFrame, root: str, checkpoint: str, a
         if (versioned.current_version(spark, root) or 0) >= version:
             return
         tagged = assign_windows(batch)
-        pairs = tagged.where("on_time").select("window_start", "window_end", "rent_code")
+        pairs = tagged.where("on_time").select("window_start", "window_end", "rent_code").withColumn("window_day", F.to_date("window_start"))
         late = tagged.where(~F.col("on_time")).select("rent_code", "rent_start_dttm", "load_dttm", "source_id", "window_start")
         late.write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
         late.agg(F.count("*").alias("n_late")).write.mode("overwrite").parquet(f"{root}/late_counts/batch={batch_id}")
 
-        # Pairs are partitioned by the window's day; only days named by this batch are rewritten.
-        pairs = pairs.withColumn("window_day", F.to_date("window_start"))
-        days = [str(r[0]) for r in pairs.select("window_day").distinct().collect()]
+        # Pairs and emissions are partitioned by the window's day; only days named by this batch are rewritten.
+        days = {str(r[0]) for r in pairs.select("window_day").distinct().collect()}
         manifest = versioned.read_manifest(spark, root, "pairs")
-        prior = versioned.read_partitioned(spark, root, "pairs", parts=set(days))
+        prior = versioned.read_partitioned(spark, root, "pairs", parts=days)
         merged = pairs if prior is None else prior.unionByName(pairs.drop("window_day")).withColumn("window_day", F.to_date("window_start"))
         manifest = versioned.write_partitioned(merged.distinct(), root, version, "pairs", "window_day", manifest)
-        all_pairs = spark.read.parquet(*manifest.values()) if manifest else pairs.drop("window_day")
 
         clock_prior = versioned.read_current(spark, root, "clock")
-        clock = batch.agg(F.max("load_dttm").alias("clock"))
-        if clock_prior is not None:
-            clock = clock_prior.unionByName(clock).agg(F.max("clock").alias("clock"))
-        clock_path = versioned.write_state(clock, root, version, "clock")
-
-        emitted_prior = versioned.read_current(spark, root, "emitted")
-        counts = window_counts(all_pairs)
-        # The stream clock is one value; it is read once and used as a literal bound.
-        now = spark.read.parquet(clock_path).first()["clock"]
-        due = counts.where(F.col("window_end") + F.expr(LATENESS) < ntz_literal(now)) if now is not None else counts.limit(0)
-        due = due.select("window_start", "window_end", "n_rentals", F.lit(batch_id).alias("emitted_in_batch"))
-        if emitted_prior is not None:
-            due = due.join(emitted_prior.select("window_start"), "window_start", "left_anti")
-            due = emitted_prior.unionByName(due)
-        versioned.write_state(due, root, version, "emitted")
+        before = clock_prior.first()["clock"] if clock_prior is not None else None
+        now = max((c for c in (before, batch.agg(F.max("load_dttm")).first()[0]) if c is not None), default=None)
+        versioned.write_state(spark.createDataFrame([(now,)], "clock timestamp_ntz"), root, version, "clock")
+
+        # A window can be new or have changed only on a day of this batch or one whose limit the clock has just passed.
+        passed = {d for d in manifest if now is not None and (before is None or d >= str((before - dt.timedelta(days=2)).date())) and d <= str(now.date())}
+        emit(spark, version, [manifest[d] for d in sorted((days | passed) & manifest.keys())], (days | passed), now)
         versioned.commit(spark, root, version)
 
+    def emit(spark: SparkSession, version: int, paths: list[str], days: set[str], now) -> None:
+        """Emit windows past their limit whose count was never emitted or has changed since."""
+        known = versioned.read_partitioned(spark, root, "emitted", parts=days)
+        if known is None:
+            known = spark.createDataFrame([], EMITTED)
+        last = known.groupBy("window_start").agg(F.max_by("n_rentals", "emitted_in_batch").alias("last"))
+        counts = window_counts(spark.read.parquet(*paths)) if paths else known.select("window_start", "window_end", "n_rentals")
+        due = counts.where(F.col("window_end") + F.expr(LATENESS) < ntz_literal(now)) if now is not None else counts.limit(0)
+        news = due.join(last, "window_start", "left").where(~F.col("n_rentals").eqNullSafe(F.col("last"))).drop("last")
+        rows = known.unionByName(news.withColumn("emitted_in_batch", F.lit(version - 1)))
+        # Days without news keep their files.
+        changed = spark.read.parquet(versioned.write_state(rows.withColumn("window_day", F.to_date("window_start")), root, version, "emissions"))
+        renewed = changed.where(F.col("emitted_in_batch") == version - 1).select("window_day").distinct()
+        manifest = versioned.read_manifest(spark, root, "emitted")
+        versioned.write_partitioned(changed.join(renewed, "window_day", "left_semi"), root, version, "emitted", "window_day", manifest)
+
     return start(rent_stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
@@ -96,6 +105,12 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     return window_counts(pairs)
 
 
+def emitted_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every emission of every window; the one of the latest batch holds."""
+    emitted = versioned.read_partitioned(spark, root, "emitted")
+    return spark.createDataFrame([], EMITTED) if emitted is None else emitted
+
+
 def late_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(batch, n_late)``: deliveries that came too late, for each micro-batch."""
     return spark.read.schema("n_late long, batch int").parquet(f"{root}/late_counts").select("batch", "n_late")

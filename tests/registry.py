@@ -18,9 +18,11 @@ MODULES = [
     "ledgerline.plans.warehouse.value",
     "ledgerline.plans.warehouse.usage",
     "ledgerline.plans.warehouse.reconcile",
+    "ledgerline.plans.warehouse.beliefs",
     "ledgerline.plans.cohorts",
     "ledgerline.plans.price_levels",
     "ledgerline.streaming.aggregates",
+    "ledgerline.streaming.alarms",
     "ledgerline.streaming.upserts",
     "ledgerline.streaming.windows",
 ]

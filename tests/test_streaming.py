@@ -6,6 +6,7 @@ stop, add the rest and restart from the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -16,7 +17,7 @@ from ledgerline.plans import regional
 from ledgerline.plans.warehouse import vault
 from ledgerline.sources import versioned
 from ledgerline.sources.tables import TableFolder
-from ledgerline.streaming import aggregates, upserts, windows
+from ledgerline.streaming import aggregates, alarms, upserts, windows
 from ledgerline.streaming.common import read_published, run_until_caught_up
 from tests.oracle import assert_same
 
@@ -104,8 +105,37 @@ def test_hourly_windows_any_order_and_late_side_output(spark, odd, scratch):
     rent = TableFolder(spark, odd).rent_feed
     expected_late = windows.assign_windows(rent).where(~F.col("on_time")).count()
     assert late.count() == expected_late
-    emitted = versioned.read_current(spark, f"{scratch}/t", "emitted")
-    assert emitted.groupBy("window_start").count().where("count > 1").count() == 0
+    latest = windows.emitted_windows(spark, f"{scratch}/t").groupBy("window_start").agg(F.max_by("n_rentals", "emitted_in_batch").alias("n"))
+    final = windows.hourly_counts(spark, f"{scratch}/t").where(F.col("window_end") + F.expr("INTERVAL 24 HOURS") < F.lit(rent.agg(F.max("load_dttm")).first()[0]))
+    assert latest.exceptAll(final.select("window_start", "n_rentals")).count() == 0 and latest.count() == final.count()
+
+
+def test_a_window_is_emitted_again_when_a_late_delivery_counts(spark, scratch):
+    # Made-up rentals: the third batch brings one that counts after its window was emitted, the fourth a repeated one.
+    day = lambda d, h=0: dt.datetime(2026, 1, d, h)
+    batches = [[("a", day(1, 5), day(1, 6))], [("b", day(9), day(9))], [("c", day(1, 5), day(1, 7))], [("c", day(1, 5), day(1, 7)), ("d", day(9), day(9))]]
+    for k, rows in enumerate(batches):
+        rows = [tuple(dict(rent_code=r, rent_start_dttm=s, load_dttm=l).get(c) for c in schemas.RENT_FEED.names) for r, s, l in rows]
+        spark.createDataFrame(rows, schemas.RENT_FEED).coalesce(1).write.parquet(f"{scratch}/rents{k}")
+        move_in([f"{scratch}/rents{k}"], scratch, "rent_feed")
+        run_until_caught_up(windows.maintain_hourly_starts(stream_dir(spark, "rent_feed", scratch), f"{scratch}/t", f"{scratch}/ck"))
+    emitted = windows.emitted_windows(spark, f"{scratch}/t").orderBy("emitted_in_batch").collect()
+    assert [(r["window_start"], r["n_rentals"], r["emitted_in_batch"]) for r in emitted] == [(day(1, 5), 1, 1), (day(1, 5), 2, 2)]
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_alarms_are_the_same_in_any_batching(spark, odd, scratch, parts):
+    paths = arrivals(spark, odd, "rent_events", parts, scratch)
+    for chunk in (paths[:2], paths[2:]):
+        move_in(chunk, scratch, "rent_events")
+        run_until_caught_up(alarms.maintain_alarms(stream_dir(spark, "rent_events", scratch), f"{scratch}/t", f"{scratch}/ck"))
+    assert_same(alarms.raised_alarms(spark, f"{scratch}/t"), odd, alarms.UNCLOSED_RENTAL_ALARMS_STREAMING_SQL)
+    events = TableFolder(spark, odd).rent_events
+    clock = events.agg(F.max("load_dttm")).first()[0]
+    kept = versioned.read_current(spark, f"{scratch}/t", "closes")
+    assert kept.where(F.col("closed_at") + F.expr("INTERVAL 48 HOURS") <= F.lit(clock)).count() == 0
+    late = events.where("lower(trim(event_kind)) in ('open', 'close') and load_dttm > event_dttm + INTERVAL 24 HOURS").count()
+    assert spark.read.parquet(f"{scratch}/t/late").count() == late
 
 
 def test_streams_survive_late_and_empty_batches(spark, odd, scratch):
