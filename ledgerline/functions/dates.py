@@ -47,6 +47,11 @@ def ntz_hour_start(ts: Column) -> Column:
     return ntz_midnight(ts) + F.make_dt_interval(F.lit(0), ntz_hour(ts))
 
 
+def month_label(ts: Column | str) -> Column:
+    """Text of a timestamp's month, by which tables are partitioned; rows without a time have a label of their own."""
+    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("undated"))
+
+
 def day_number(day: dt.date | str) -> int:
     """Days since 1970-01-01 of a date or ISO date string."""
     if isinstance(day, str):

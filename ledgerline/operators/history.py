@@ -67,33 +67,14 @@ def current_with_run_start(
 ) -> DataFrame:
     """Current values per key, with the metadata of the first row of their final unbroken run.
 
-    Rows are ordered by ``order``; the current values are those of the last row. The final
-    run is the trailing stretch of rows whose ``values`` equal the current ones (NULL equals
-    NULL), so rows that change nothing never move ``meta``. Built from aggregates and
-    joins of one row per key, which combine map-side however large a key is:
-
-    1. the last row per key gives the current values;
-    2. the last row per key whose values differ from them marks where the run begins;
-    3. the first row after that mark supplies ``meta``.
+    Rows are ordered by ``order``, then by ``values``, so that the order is total; the current values are those of the
+    last row. The final run is the trailing stretch of rows whose ``values`` equal the current ones (NULL equals
+    NULL), so rows that change nothing never move ``meta``. Rows are dealt out by key once. Of each key only the rows
+    that begin a run are kept, and the last of them is the result.
     """
-    order_cols = list(order)
-    # The values extend the ordering so that it is total: rows tied on ``order`` but carrying
-    # different values still fall into one sequence, and the current row is last in it.
-    ordered = F.struct(*[F.col(o) for o in order_cols], *[F.col(v) for v in values])
-    current = latest_per_key(rows, keys, order_cols, payload=list(values)).select(
-        *keys, *[F.col(v).alias(f"_cur_{v}") for v in values]
-    )
-    tagged = rows.join(current, list(keys), "inner").withColumn("_ord", ordered)
-    same = _null_safe_equal([F.col(v) for v in values], [F.col(f"_cur_{v}") for v in values])
-    last_diff = tagged.where(~same).groupBy(*keys).agg(F.max("_ord").alias("_diff"))
-    run = (
-        tagged.join(last_diff, list(keys), "left")
-        .where(F.col("_diff").isNull() | (F.col("_ord") > F.col("_diff")))
-        .groupBy(*keys)
-        .agg(F.min(F.struct("_ord", *[F.col(m) for m in meta])).alias("_first"))
-    )
-    return run.join(current, list(keys), "inner").select(
-        *keys,
-        *[F.col(f"_cur_{v}").alias(v) for v in values],
-        *[F.col(f"_first.{m}").alias(m) for m in meta],
-    )
+    keys, values, meta = list(keys), list(values), list(meta)
+    in_order = Window.partitionBy(*keys).orderBy(*order, *values, *meta)
+    marked = rows.repartition(*keys).withColumns({"_before": F.lag(F.struct(*values)).over(in_order), "_place": F.row_number().over(in_order)})
+    same = _null_safe_equal([F.col(v) for v in values], [F.col(f"_before.{v}") for v in values])
+    begun = marked.where(F.col("_before").isNull() | ~same)
+    return latest_per_key(begun, keys, ["_place"], payload=list(dict.fromkeys([*values, *meta])))

@@ -44,8 +44,12 @@ def next_version(spark: SparkSession, root: str, batch_id: str | None = None) ->
     return f"{max(tried, default=0) + 1:06d}-{quote(batch_id, safe='') if batch_id else uuid.uuid4().hex}"
 
 
+def _label(version: int | str) -> str:
+    return f"{version:06d}" if isinstance(version, int) else version
+
+
 def state_path(root: str, version: int | str, table: str) -> str:
-    return f"{root}/v{version:06d}/{table}" if isinstance(version, int) else f"{root}/v{version}/{table}"
+    return f"{root}/v{_label(version)}/{table}"
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
@@ -83,8 +87,7 @@ def write_states(tables: dict[str, DataFrame], root: str, version: int | str, pa
 
 def commit(spark: SparkSession, root: str, version: int | str) -> None:
     """Make a version current; an error if another load has committed the same number."""
-    label = f"{version:06d}" if isinstance(version, int) else version
-    if not put_once(spark, f"{root}/{COMMITS}/{_number(version):06d}", label):
+    if not put_once(spark, f"{root}/{COMMITS}/{_number(version):06d}", _label(version)):
         raise RuntimeError(f"version {_number(version)} of {root} was committed by another load")
 
 
@@ -118,7 +121,7 @@ def write_partitioned(df: DataFrame, root: str, version: int | str, table: str,
     new manifest, so the same load can read the state it is about to commit.
     """
     spark = df.sparkSession
-    path = f"{root}/{table}/v{version:06d}"
+    path = f"{root}/{table}/v{_label(version)}"
     if not exists(spark, f"{path}/_SUCCESS"):
         df.repartition(F.col(part_col)).write.mode("overwrite").partitionBy(part_col).parquet(path)
     manifest = dict(prior)
@@ -126,6 +129,9 @@ def write_partitioned(df: DataFrame, root: str, version: int | str, table: str,
         column, _, value = name.partition("=")
         if column == part_col:
             manifest[unquote(value)] = f"{path}/{name}"
-    rows = [(k, v) for k, v in sorted(manifest.items())]
-    write_state(spark.createDataFrame(rows, "part string, path string"), root, version, f"{table}__manifest")
+    write_manifest(spark, root, version, table, manifest)
     return manifest
+
+
+def write_manifest(spark: SparkSession, root: str, version: int | str, table: str, manifest: dict[str, str]) -> None:
+    write_state(spark.createDataFrame(sorted(manifest.items()), "part string, path string"), root, version, f"{table}__manifest")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.config import new_work_dir
+from ledgerline.functions.dates import month_label
 from ledgerline.operators.history import current_with_run_start
 from ledgerline.plans.warehouse.feeds import car_events
 from ledgerline.plans.warehouse.vault import sat_customer_fine
@@ -62,11 +63,6 @@ def merge_fines(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return sat_customer_fine(rows)
 
 
-def _with_month(df: DataFrame, month: str, moment: str) -> DataFrame:
-    """Add the month by which a table is partitioned; rows without a time have a partition of their own."""
-    return df.withColumn(month, F.coalesce(F.date_format(moment, "yyyy-MM"), F.lit("undated")))
-
-
 def _months(df: DataFrame, month: str) -> set[str]:
     return {r[0] for r in df.select(month).distinct().collect()}
 
@@ -82,10 +78,10 @@ def maintain_fine_satellite(fine_stream: DataFrame, root: str, checkpoint: str,
         spark = batch.sparkSession
         if _already_applied(spark, root, batch_id):
             return
-        rows = _with_month(batch.select(*FINE_COLUMNS), "fixed_month", "fixed_dttm")
+        rows = batch.select(*FINE_COLUMNS).withColumn("fixed_month", month_label("fixed_dttm"))
         prior = versioned.read_manifest(spark, root, "s_customer_fine")
         current = versioned.read_partitioned(spark, root, "s_customer_fine", parts=_months(rows, "fixed_month"))
-        merged = _with_month(merge_fines(current, rows), "fixed_month", "fixed_dttm")
+        merged = merge_fines(current, rows).withColumn("fixed_month", month_label("fixed_dttm"))
         versioned.write_partitioned(merged, root, batch_id + 1, "s_customer_fine", "fixed_month", prior)
         versioned.commit(spark, root, batch_id + 1)
 
@@ -128,11 +124,11 @@ def maintain_car_state(event_stream: DataFrame, root: str, checkpoint: str, avai
             return
         new_events = car_events(batch).select(*EVENT_COLUMNS)
         state = versioned.read_current(spark, root, "state")
-        rows = _with_month(new_events, "event_month", "event_dttm")
+        rows = new_events.withColumn("event_month", month_label("event_dttm"))
         prior = versioned.read_manifest(spark, root, "events")
         log = versioned.read_partitioned(spark, root, "events", parts=_months(rows, "event_month"))
         merged = new_events if log is None else log.select(*EVENT_COLUMNS).unionByName(new_events)
-        merged = _with_month(merged.distinct(), "event_month", "event_dttm")
+        merged = merged.distinct().withColumn("event_month", month_label("event_dttm"))
         paths = versioned.write_partitioned(merged, root, batch_id + 1, "events", "event_month", prior)
         events = spark.read.parquet(*paths.values()) if paths else new_events
         touched = new_events.select("rent_code").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import profiling, regional
-from ledgerline.plans.warehouse import analytics
+from ledgerline.plans.warehouse import analytics, vault
 from tests.registry import lazy_plans
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -33,3 +33,9 @@ def test_overlaps_and_price_statistics_shuffle_little(spark, odd):
     shuffles = lambda df: plan_text(df).count("Exchange hashpartitioning")
     assert shuffles(regional.run_price_stats(spark, odd)) == 1
     assert shuffles(analytics.run_overlapping_rentals_per_car(spark, odd)) <= 7
+
+
+def test_satellites_exchange_their_feed_once(spark, odd):
+    for load in (vault.run_load_sat_rent_info, vault.run_load_sat_customer_info, vault.run_load_sat_car_cost):
+        text = plan_text(load(spark, odd))
+        assert text.count("Exchange") == 1 and text.count("FileScan") == 1

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.functions.dates import ntz_literal
+from ledgerline.operators.dependencies import keys_and_dependencies
+from ledgerline.operators.skyline import skyline
 from ledgerline.plans.profiling import crosswalk_components
 from ledgerline.plans.warehouse import audit, fine_model, incremental, star, vault
 from ledgerline.sources import versioned
@@ -78,7 +83,7 @@ def test_history_merge_matches_rebuild_and_is_idempotent(spark, odd, scratch):
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
     late = t.renter_feed.where(F.col("load_dttm") >= ntz_literal(incremental.DEFAULT_CUTOFF))
     incremental.merge_activity_history(spark, f"{scratch}/h", late)
-    again = versioned.read_current(spark, f"{scratch}/h", "history").select(*got.columns)
+    again = incremental.read_activity_history(spark, f"{scratch}/h").select(*got.columns)
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
 
 
@@ -92,6 +97,52 @@ def test_rental_batches_are_applied_once_by_their_id(spark, odd, scratch):
     assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
 
 
+def test_merges_leave_untouched_partitions_alone(spark, odd, scratch):
+    t = TableFolder(spark, odd)
+    incremental.merge_activity_history(spark, f"{scratch}/h", t.renter_feed)
+    before = {table: versioned.read_manifest(spark, f"{scratch}/h", table) for table in ("changes", "history")}
+    incremental.merge_activity_history(spark, f"{scratch}/h", t.renter_feed.limit(1))
+    for table, paths in before.items():
+        after = versioned.read_manifest(spark, f"{scratch}/h", table)
+        assert len(paths) > 10 and after.keys() == paths.keys() and sum(after[k] != paths[k] for k in paths) == 1
+    incremental.merge_activity_history(spark, f"{scratch}/h", t.renter_feed.limit(0))
+    assert versioned.read_manifest(spark, f"{scratch}/h", "history") == after
+
+    # Made-up rentals: the second batch moves the only one of January to March.
+    def rentals(code, start, load):
+        row = dict(rent_code=code, rent_start_dttm=dt.datetime(2026, start, 1), load_dttm=dt.datetime(2026, load, 1))
+        return spark.createDataFrame([tuple(row.get(c) for c in schemas.RENT_FEED.names)], schemas.RENT_FEED)
+
+    incremental.apply_rental_batch(spark, f"{scratch}/r", rentals("a", 1, 4).union(rentals("b", 2, 4)), "first")
+    february = versioned.read_manifest(spark, f"{scratch}/r", "current")["2026-02"]
+    current = incremental.apply_rental_batch(spark, f"{scratch}/r", rentals("a", 3, 5), "second")
+    assert sorted((r["rent_code"], r["rent_start_dttm"].month) for r in current.collect()) == [("a", 3), ("b", 2)]
+    assert versioned.read_manifest(spark, f"{scratch}/r", "current").keys() == {"2026-02", "2026-03"}
+    assert versioned.read_manifest(spark, f"{scratch}/r", "current")["2026-02"] == february
+
+
+def test_keys_and_dependencies_match_a_search_of_all_sets(spark, odd):
+    for name in ("renter_feed", "fine_feed"):
+        table = TableFolder(spark, odd).read(name).drop("load_dttm", "source_id")
+        rows, columns, keys = {tuple(r) for r in table.collect()}, range(len(table.columns)), []
+        for size in range(1, len(columns) + 1):
+            wider = [s for s in combinations(columns, size) if not any(set(k) <= set(s) for k in keys)]
+            keys += [s for s in wider if len({tuple(r[k] for k in s) for r in rows}) == len(rows)]
+        seen = {(a, b): {(r[a], r[b]) for r in rows if None not in (r[a], r[b])} for a, b in permutations(columns, 2)}
+        pairs = {(a, b) for (a, b), found in seen.items() if len(found) == len({x for x, _ in found})}
+        want = {("key", ",".join(table.columns[k] for k in s), None) for s in keys} | {("dependency", table.columns[a], table.columns[b]) for a, b in pairs}
+        assert set(keys_and_dependencies(table)) == want
+    assert keys_and_dependencies(table.limit(0)) == []
+
+
+def test_unbeaten_rows_are_those_that_no_row_beats(spark):
+    rng = random.Random(3)
+    points = [tuple(rng.randint(0, 9) for _ in range(3)) for _ in range(400)]
+    beats = lambda a, b: a != b and all(x <= y for x, y in zip(a, b))
+    got = skyline(spark.createDataFrame(points, "a long, b long, c long").repartition(5), ["a", "b", "c"])
+    assert sorted(map(tuple, got.collect())) == sorted(p for p in points if not any(beats(q, p) for q in points))
+
+
 def test_a_stopped_load_does_not_leak_into_another_batch(spark, odd, scratch, monkeypatch):
     batch = feeds(spark, odd)
 
@@ -112,7 +163,7 @@ def test_a_stopped_load_does_not_leak_into_another_batch(spark, odd, scratch, mo
         load(spark, f"{scratch}/{name}-alone", split(batch, False))
         assert table_rows(spark, f"{scratch}/{name}", name) == table_rows(spark, f"{scratch}/{name}-alone", name)
     incremental.merge_activity_history(spark, f"{scratch}/history", changes[False])
-    assert versioned.read_current(spark, f"{scratch}/history", "changes").exceptAll(changes[False].distinct()).count() == 0
+    assert versioned.read_partitioned(spark, f"{scratch}/history", "changes").exceptAll(changes[False].distinct()).count() == 0
 
 
 def test_bridges_point_at_versions_and_the_vault_gives_all_dimensions(spark, odd):
