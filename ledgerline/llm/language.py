@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import held_out, read_table, without
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and numerals such as ½ that aren't digits.
+MAYBE_LETTER = re.compile(r"[^\W\d_]")
 BUCKET_BITS = 16
 #: Bytes of a text hashed at a time.
 SLICE = 1 << 20
@@ -62,7 +63,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its calibrated probability; without a letter, unknown and 0."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(m[0].isalpha() for m in MAYBE_LETTER.finditer(text)):
             return UNKNOWN, 0.0
         p = softmax(self.sharpness * self.logits(text))
         best = int(p.argmax())

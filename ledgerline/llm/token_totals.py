@@ -1,8 +1,10 @@
 """Token totals by source, language and tokenizer version, kept up to date by signed changes.
 
-A batch says which documents are new, revised or deleted. It is turned into signed rows: what a document
-counted before is taken back, and what it counts now is added. Totals are sums of those rows, so a batch
-costs its own documents and not the corpus. A batch is committed under its id by one small file that is
+A batch says which documents are new, revised or deleted. It is turned into signed sums: what a document
+counted before is taken back, and what it counts now is added. Totals add up these sums, so a batch tokenises
+its own documents only; of all others it looks through the ledger, some dozens of bytes each. The ledger
+keeps every change that took effect, deletions included, and a document's greatest revision decides, in
+whatever order batches arrive. A batch is committed under its id by one small file that is
 created whole; committing the id again changes nothing, and a batch that stopped half-way left nothing that
 readers see.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -29,7 +32,12 @@ from ledgerline.sources.tables import exists, list_dir, put_once, read_text
 #: How the tokenizers' rank files split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP = ("source", "language", "tokenizer")
-LEDGER = "doc_id long, source string, language string, tokenizer string, documents long, tokens long"
+#: A document's state; the greatest by revision counts, then by the columns after it.
+STATE = ("revision", "tokens", "deleted", "source", "language")
+LEDGER = "doc_id long, tokenizer string, revision long, tokens long, deleted boolean, source string, language string"
+TOTALS = "source string, language string, tokenizer string, documents long, tokens long"
+#: Runs of white space from this length are counted apart from the rest of a text, as the splitter would overflow on them.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 @cache
@@ -46,6 +54,16 @@ def tokenizer_ranks(path: str | None = None) -> tuple[str, bytes]:
     return f"{os.path.basename(path).partition('.')[0]}-{hashlib.sha256(ranks).hexdigest()[:8]}", ranks
 
 
+def text_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Number of tokens of a text of any kind. The last blank of a run belongs to the word after it, if there is one."""
+    total, at = 0, 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : blank.start()])) + len(encoding._encode_single_piece(text[blank.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def count_tokens(changes: DataFrame, ranks: bytes) -> DataFrame:
     """``changes`` with ``tokens`` in place of ``text``; a null or empty text has none."""
     shared = changes.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary, some hundred kilobytes
@@ -53,7 +71,7 @@ def count_tokens(changes: DataFrame, ranks: bytes) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
         for batch in batches:
-            tokens = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch["text"]]
+            tokens = [text_tokens(encoding, t.as_py() or "") for t in batch["text"]]
             rest = [n for n in batch.schema.names if n != "text"]
             yield pa.record_batch([*(batch[n] for n in rest), pa.array(tokens, pa.int64())], [*rest, "tokens"])
 
@@ -67,8 +85,8 @@ class TokenTotals:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def _commit_file(self, batch_id: str) -> str:
-        return f"{self.folder}/commits/{quote(batch_id, safe='')}.batch"
+    def _commit_file(self, batch_id: str, version: str) -> str:
+        return f"{self.folder}/commits/{quote(batch_id, safe='')}.{quote(version, safe='')}.batch"
 
     def _read(self, table: str, schema: str) -> DataFrame:
         names = [n for n in list_dir(self.spark, f"{self.folder}/commits") if n.endswith(".batch")]
@@ -76,34 +94,37 @@ class TokenTotals:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def commit(self, batch_id: str, changes: DataFrame, tokenizer: tuple[str, bytes]) -> bool:
-        """Apply a batch once; False if its id was committed before.
+        """Apply a batch once for each tokenizer; False if its id was committed with this one before.
 
-        ``changes`` has doc_id, text, source, language, revision and deleted. Of several changes of one
-        document the greatest revision counts, then the one with most tokens. Deleting an unknown document and
-        sending an unchanged one again change no total. Null sources and languages are groups of their own.
+        ``changes`` has doc_id, text, source, language, revision and deleted. Of all changes of one document, in this
+        batch and earlier ones, the greatest revision counts, then the one with most tokens. Deleting an unknown
+        document changes no total. Null sources and languages are groups of their own. Rows without a doc_id each
+        count as a document that can't be revised.
         """
-        if exists(self.spark, self._commit_file(batch_id)):
-            return False
         version, ranks = tokenizer
-        part = f"{uuid.uuid4().hex}"
-        last = F.max(F.struct("revision", "tokens", "deleted", "source", "language")).alias("last")
-        # Written once, as both the new counts and the search for the old ones read it.
-        latest = save_table(count_tokens(changes, ranks).groupBy("doc_id").agg(last).select("doc_id", "last.*"), "latest-changes")
-        now = latest.where("not coalesce(deleted, false)").select(
-            "doc_id", "source", "language", F.lit(version).alias("tokenizer"), F.lit(1).cast("long").alias("documents"), "tokens"
-        )
-        known = self._read("ledger", LEDGER).where(F.col("tokenizer") == version)
-        before = known.join(latest.select("doc_id"), "doc_id", "left_semi").withColumns({c: -F.col(c) for c in ("documents", "tokens")})
-        sums = [F.sum(c).alias(c) for c in ("documents", "tokens")]
-        signed = now.unionByName(before).groupBy("doc_id", *GROUP).agg(*sums).where("documents <> 0 or tokens <> 0")
-        path = f"{self.folder}/data/{part}"
-        signed.write.parquet(f"{path}/ledger")
-        self.spark.read.schema(LEDGER).parquet(f"{path}/ledger").groupBy(*GROUP).agg(*sums).coalesce(1).write.parquet(f"{path}/totals")
-        return put_once(self.spark, self._commit_file(batch_id), part)
+        if exists(self.spark, self._commit_file(batch_id, version)):
+            return False
+        path = f"{self.folder}/data/{(part := uuid.uuid4().hex)}"
+        state = F.struct("revision", "tokens", F.coalesce("deleted", F.lit(False)).alias("deleted"), "source", "language")
+        counted = count_tokens(changes, ranks)
+        # Written once, as both the new states and the search for the old ones read it.
+        latest = save_table(counted.where("doc_id is not null").groupBy("doc_id").agg(F.max(state).alias("new")), "latest-changes")
+        known = self._read("ledger", LEDGER).where(F.col("tokenizer") == version).join(latest.select("doc_id"), "doc_id", "left_semi")
+        before = known.groupBy("doc_id").agg(F.max(F.struct(*STATE)).alias("old"))
+        taken = latest.join(before, "doc_id", "left").where("old is null or new > old")
+        nameless = counted.where("doc_id is null").select(F.col("doc_id"), state.alias("new"), F.lit(None).cast(latest.schema["new"].dataType).alias("old"))
+        changed = save_table(taken.unionByName(nameless), "changed-documents")
+        changed.select("doc_id", F.lit(version).alias("tokenizer"), "new.*").write.parquet(f"{path}/ledger")
+        signed = lambda side, sign: F.struct(F.col(side).alias("state"), F.lit(sign).cast("long").alias("documents"))
+        parts = changed.select(F.explode(F.array(signed("new", 1), signed("old", -1))).alias("p")).where("not p.state.deleted")
+        sums = [F.sum("p.documents").alias("documents"), F.sum(F.col("p.documents") * F.col("p.state.tokens")).alias("tokens")]
+        totals = parts.groupBy(F.col("p.state.source").alias("source"), F.col("p.state.language").alias("language"), F.lit(version).alias("tokenizer")).agg(*sums)
+        totals.coalesce(1).write.parquet(f"{path}/totals")
+        return put_once(self.spark, self._commit_file(batch_id, version), part)
 
     def totals(self) -> DataFrame:
         """``(source, language, tokenizer, documents, tokens)`` over all committed batches."""
-        rows = self._read("totals", LEDGER.partition(", ")[2])
+        rows = self._read("totals", TOTALS)
         return rows.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in ("documents", "tokens")]).where("documents <> 0")
 
 

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm.pages import extract_main_text
+from tests.llm.rows import SCHEMA as SCHEMA_OF_DOCUMENTS
+from tests.llm.rows import prose
 
 # Made-up pages of two sites: one names its parts, the other is known by its template only.
 NAMED = """<!DOCTYPE html><html><head><title>No</title><script>var t = "</p><p>no";</script></head><body>
@@ -59,3 +63,20 @@ def test_pipeline_runs_on_odd_rows(spark, odd):
     assert result.columns == [*documents.columns, "shard", "slot"]
     assert result.groupBy("shard", "slot").count().where("count > 1").count() == 0
     assert result.select("doc_id").distinct().count() > 0.5 * documents.count()
+
+
+def test_stages_handle_repeated_rows_and_missing_ids(spark, tmp_path):
+    rng = random.Random(6)
+    text, passage = prose(rng, 90), prose(rng, 40)
+    texts = [text, text, text, text, prose(rng, 90), f"{prose(rng, 50)} {passage}", f"{prose(rng, 50)} {passage}", prose(rng, 70), None, "123", prose(rng, 80)]
+    ids = [1, 1, None, 2, 3, None, 5, None, None, 6, 7]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t or "")) for i, t in zip(ids, texts, strict=True)], SCHEMA_OF_DOCUMENTS)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = lambda stage, rows: sorted((r["text"] or "" for r in stage(spark, rows, str(tmp_path)).select(*docs.columns).collect()))
+    one_each = corpus_pipeline.keep_one_of_each_group
+    assert left(one_each, docs) == sorted({t or "" for t in texts})
+    assert left(corpus_pipeline.drop_benchmark_leaks, docs) == sorted(t or "" for t in texts if passage not in (t or ""))
+    assert left(corpus_pipeline.keep_known_languages, docs) == sorted(t for t in texts if t and t != "123")
+    assert left(corpus_pipeline.deal_into_shards, docs) == sorted(t or "" for t in texts)
+    for _, stage in corpus_pipeline.STAGES:
+        assert left(stage, docs.limit(0)) == []

@@ -3,12 +3,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm.quality import clean_lines
-from ledgerline.llm.token_totals import TokenTotals, tokenizer_ranks
+from ledgerline.llm.token_totals import TokenTotals, _encoding, text_tokens, tokenizer_ranks
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 RNG = random.Random(1)
@@ -77,3 +78,26 @@ def test_an_unfinished_batch_does_not_count(spark, scratch, tokenizer):
     assert kept.totals().count() == 0
     assert kept.commit("next", changes(spark, [(1, "one", "a", "xx", 0, False)]), tokenizer)
     assert by_group(kept.totals()) == {("a", "xx"): (1, 1)}
+
+
+def test_totals_are_the_same_in_any_order(spark, scratch, tokenizer):
+    batches = {
+        "new": [(1, "one two three", "a", "xx", 1, False), (2, "one two", "a", "xx", 0, False), (3, "one", "b", "xx", 0, False)],
+        "revised": [(1, "one two", "b", "xx", 2, False), (2, None, None, None, 2, True), (3, "one two three", "b", "xx", 0, False)],
+        "late": [(1, "one", "a", "xx", 0, False), (2, "one two three", "a", "xx", 1, False), (None, "one", "c", None, 0, False), (None, "one", "c", None, 5, False)],
+    }
+    want = {("b", "xx"): (2, 5), ("c", None): (2, 2)}
+    for k, order in enumerate(permutations(batches)):
+        kept = TokenTotals(spark, f"{scratch}/{k}")
+        assert all(kept.commit(name, changes(spark, batches[name]), tokenizer) for name in order)
+        assert by_group(kept.totals()) == want
+    other = ("other", tokenizer[1])
+    assert kept.commit("new", changes(spark, batches["new"]), other) and not kept.commit("new", changes(spark, batches["new"]), other)
+    assert by_group(kept.totals().where("tokenizer = 'other'")) == {("a", "xx"): (2, 5), ("b", "xx"): (1, 1)}
+
+
+def test_long_blanks_count_as_the_tokenizer_would(tokenizer):
+    encoding = _encoding(tokenizer[1])
+    for text in (" " * 30_000 + "end", "a" + "\n" * 20_001, "a \n" + " \t" * 9_000 + "b" + " " * 12_000 + "!", "\u2003" * 15_000 + "x", " " * 9_999 + "x"):
+        assert text_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert text_tokens(encoding, "a" + " " * 2_000_000 + "b") > 2
