@@ -11,7 +11,8 @@ same reason the texts of a class stay if they are nearly all that its pages say.
 
 The classes nest by the elements that contain one another. A template element that holds nearly all text
 that varies is the slot of the article; text that belongs to a class itself is template and goes, inside the
-slot as well. The page's title stays wherever it stands. What the names of elements say about menus, forms, adverts and comments goes too. Hosts with
+slot as well. The page's title stays wherever it stands, and so do headings such as "Ingredients" that lead to text
+of the page's own. What the names of elements say about menus, forms, adverts and comments goes too. Hosts with
 too few pages for a template, and pages without the slot, are read by these names alone.
 """
 
@@ -30,17 +31,29 @@ from pyspark.sql import functions as F
 from ledgerline.config import save_table
 from ledgerline.llm.common import read_table
 
+#: Attributes of a tag up to its end. A quote counts only after an equals sign, and what never ends goes on to the
+#: end of the page. Nothing here is read twice, so the time for a page grows with its length, however broken it is.
+REST_OF_TAG = r"""(?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+(?:>|\Z)"""
 #: Comments, elements whose content isn't text, tags, declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|iframe|svg|select|textarea|button|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(script|style|title|noscript|template|iframe|svg|select|textarea|button|object|canvas)\b" + REST_OF_TAG + r".*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*+)(" + REST_OF_TAG + ")"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("article body div h1 main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that end when the next one begins, even without an end tag.
+_ENDS_PARAGRAPH = "address article aside blockquote dd div dl dt footer form h1 h2 h3 h4 h5 h6 header li main nav ol p section table tbody td th thead tr ul"
+ENDED_BY = {tag: frozenset(["p"]) for tag in _ENDS_PARAGRAPH.split()} | {
+    "li": frozenset(["li", "p"]), "dt": frozenset(["dt", "dd", "p"]), "dd": frozenset(["dt", "dd", "p"]),
+    "td": frozenset(["td", "th", "p"]), "th": frozenset(["td", "th", "p"]), "tr": frozenset(["tr", "td", "th", "p"]),
+}
+#: Containers told apart around a block; browsers don't nest elements deeper either.
+DEEPEST = 512
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var img wbr".split()
 )
@@ -61,9 +74,10 @@ MOST_FIXED = 0.8
 NEARLY_ALL = 0.8
 
 
-def blocks(html: str | None) -> Iterator[tuple[str, tuple[str, ...]]]:
-    """Text of each block outside menus, adverts and the like, with the containers around it from the outside in."""
+def blocks(html: str | None) -> Iterator[tuple[str, tuple[str, ...], bool]]:
+    """Text of each block outside menus, adverts and the like, the containers around it from the outside in, and whether it is a heading."""
     open_tags: list[tuple[str, bool, bool]] = []  # tag, whether it is a container, whether it is outside the article
+    counts: dict[str, int] = defaultdict(int)
     containers: list[str] = []
     parts: list[str] = []
     outside, at, html = 0, 0, html or ""
@@ -73,6 +87,15 @@ def blocks(html: str | None) -> Iterator[tuple[str, tuple[str, ...]]]:
         parts.clear()
         return found
 
+    def close() -> str:
+        nonlocal outside
+        tag, held, out = open_tags.pop()
+        counts[tag] -= 1
+        outside -= out
+        if held:
+            containers.pop()
+        return tag
+
     for m in MARKUP.finditer(html):
         if not outside and m.start() > at:
             parts.append(html[at : m.start()])
@@ -85,31 +108,33 @@ def blocks(html: str | None) -> Iterator[tuple[str, tuple[str, ...]]]:
         if tag in INLINE or tag == "br":
             continue
         if found := text():
-            yield found, tuple(containers)
+            yield found, tuple(containers), bool(open_tags) and open_tags[-1][0] in HEADINGS
         if tag in EMPTY:
             continue
         if not m[2]:
-            names = [(a or b or c).lower() for a, b, c in NAMED.findall(m[4])] if m[4] else []
+            while open_tags and open_tags[-1][0] in ENDED_BY.get(tag, ()):
+                close()
+            names = [(a or b or c).lower() for a, b, c in NAMED.findall(m[4])] if len(m[4]) > 1 else []
             words = {w for n in names for w in re.split(r"[^a-z0-9]+", n)}
-            inside = any(c.partition(".")[0] in ARTICLE_KEYS for c in containers)
-            out = tag in OUTSIDE_TAGS or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and not words.isdisjoint(OUTSIDE_WORDS)
-            holds = tag in CONTAINERS
+            if counts["article"] or counts["main"]:
+                words.discard("header")  # an article's own header holds its title
+                out = tag in OUTSIDE_TAGS
+            else:
+                out = tag in OUTSIDE_TAGS or tag == "header"
+            out = out or tag not in ("html", "body", "article", "main") and not words.isdisjoint(OUTSIDE_WORDS)
+            holds = tag in CONTAINERS and len(containers) < DEEPEST
             open_tags.append((tag, holds, out))
+            counts[tag] += 1
             outside += out
             if holds:
                 containers.append(".".join([tag, *names[:1]]))
-        elif any(t[0] == tag for t in reversed(open_tags)):
-            while True:
-                closed, held, out = open_tags.pop()
-                outside -= out
-                if held:
-                    containers.pop()
-                if closed == tag:
-                    break
+        elif counts[tag]:
+            while close() != tag:
+                pass
     if not outside and at < len(html):
         parts.append(html[at:])
     if found := text():
-        yield found, tuple(containers)
+        yield found, tuple(containers), False
 
 
 def _hash(text: str) -> int:
@@ -134,9 +159,9 @@ def text_tokens(texts: list[str]) -> list[int]:
 def page_tokens(html: str | None) -> tuple[int, int, dict[tuple[str, int], int]]:
     """A hash of a page's text, its length, and the characters in each token, an element's name or a text's hash."""
     found = list(blocks(html))
-    texts = [text for text, _ in found]
+    texts = [text for text, *_ in found]
     tokens: dict[tuple[str, int], int] = defaultdict(int)
-    for (text, containers), token in zip(found, text_tokens(texts), strict=True):
+    for (text, containers, _), token in zip(found, text_tokens(texts), strict=True):
         tokens["", token] = len(text)
         for name in elements_around(containers):
             tokens[name, 0] += len(text)
@@ -186,18 +211,26 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str | None, slot: str | None, fixed: list[int] | None) -> str:
-    """The text of a page's article: its blocks, one to a line."""
-    found = [(text, elements_around(containers)) for text, containers in blocks(html)]
-    inside = [slot in around for _, around in found]
+    """The text of a page's article: its blocks, one to a line.
+
+    A heading that a site repeats stays if it leads to text that the site doesn't repeat.
+    """
+    found = [(text, elements_around(containers), heading) for text, containers, heading in blocks(html)]
+    inside = [slot in around for _, around, _ in found]
     if any(inside):
-        inside = [held or "h1" in around for held, (_, around) in zip(inside, found, strict=True)]
+        inside = [held or "h1" in around for held, (_, around, _) in zip(inside, found, strict=True)]
     else:
-        inside = [not ARTICLE_KEYS.isdisjoint(around) for _, around in found]
+        inside = [not ARTICLE_KEYS.isdisjoint(around) for _, around, _ in found]
     if not any(inside):
         inside = [True] * len(found)
     known = frozenset(fixed or ())
-    tokens = text_tokens([text for text, _ in found]) if known else [0] * len(found)
-    return "\n".join(text for (text, _), held, token in zip(found, inside, tokens, strict=True) if held and token not in known)
+    tokens = text_tokens([text for text, *_ in found]) if known else [0] * len(found)
+    lines, leads = [], False
+    for (text, _, heading), held, token in reversed(list(zip(found, inside, tokens, strict=True))):
+        leads = held and (token not in known or heading and leads)
+        if leads:
+            lines.append(text)
+    return "\n".join(reversed(lines))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm.pages import extract_main_text
+from ledgerline.llm.pages import extract_main_text, main_text
 from tests.llm.rows import SCHEMA as SCHEMA_OF_DOCUMENTS
 from tests.llm.rows import prose
 
@@ -44,6 +45,25 @@ def test_texts_that_a_site_repeats_inside_its_articles_go(spark):
     assert texts[7].count("Share this story") == 2  # one page shows no template
 
 
+def test_titles_and_repeated_headings_stay(spark):
+    # Made-up recipes.
+    page = """<body><nav>Home</nav><article><header class="entry-header"><h1>Soup {k}</h1></header><h2>Ingredients</h2><ul><li>{k} onions<li>Salt of day {k}</ul>
+<h2>Steps</h2><h3>First</h3><p>Cook for {k} minutes</p><h2>Enjoy</h2><p>Tell your friends</p></article></body>"""
+    rows = [(k, f"http://food.test/{k}", page.replace("{k}", str(k + 10))) for k in range(6)]
+    texts = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts[2] == "Soup 12\nIngredients\n12 onions\nSalt of day 12\nSteps\nFirst\nCook for 12 minutes"
+
+
+def test_broken_pages_take_time_by_their_length():
+    # Made-up pages of about a megabyte each, none of which ends what it begins.
+    pages = ["<table><tr>" + "<td>cell" * 120_000, "text" + "<b " * 300_000, "<p class=\"" * 90_000, "<div>a" * 150_000 + "</p>" * 100_000, "</" * 500_000, "<a href='" * 100_000]
+    start = time.perf_counter()
+    texts = [main_text(p, None, None) for p in pages]
+    assert time.perf_counter() - start < 60
+    assert texts[0].count("\n") == 119_999 and texts[1] == "text" and texts[3].count("a") == 150_000
+    assert main_text('<p title=5">one</p><p title="a > b">two', None, None) == "one\ntwo"
+
+
 def test_copied_articles_keep_their_text(spark):
     # Made-up pages: a site of copies, one whose copies differ in a counter, and copies with an element of their own on a larger site.
     story = "<p>The bridge was closed in the morning and opened again at noon</p><p>Nobody knows who held the key to its gate</p>"
