@@ -52,8 +52,8 @@ ENDED_BY = {tag: frozenset(["p"]) for tag in _ENDS_PARAGRAPH.split()} | {
     "li": frozenset(["li", "p"]), "dt": frozenset(["dt", "dd", "p"]), "dd": frozenset(["dt", "dd", "p"]),
     "td": frozenset(["td", "th", "p"]), "th": frozenset(["td", "th", "p"]), "tr": frozenset(["tr", "td", "th", "p"]),
 }
-#: Containers told apart around a block; browsers don't nest elements deeper either.
-DEEPEST = 512
+#: Containers told apart around a block, from the outside in; articles lie far less deep.
+DEEPEST = 100
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var img wbr".split()
 )

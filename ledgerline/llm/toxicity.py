@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ ORDER = 7
 #: What each count of a class gives up to the backoff; sequences seen no more often say nothing.
 DISCOUNT = 4.0
 TABLE_BITS = 22
-#: Most labels that are sent to every task, some 64 MB; texts move to more labels than these.
-SENT_LABELS = 4_000_000
+#: Bits of the map that tells most documents without a label, two to this power: 16 MB at any number of labels.
+MAP_BITS = 27
 #: Bytes of text turned into sequences at a time.
 CHUNK = 4 << 20
 #: Names of a text's measures; the last is constant.
@@ -144,7 +145,8 @@ def likelihood_ratios(counts: DataFrame) -> np.ndarray:
     shared = of_ending.withColumn("stem", F.shiftrightunsigned("ending", 8)).join(of_stem, "stem").select("ending", (F.col("begun") / F.col("all_begun")).alias("shared"))
 
     def chance(c: str):
-        own = F.when(F.col(f"all_{c}") > 0, over(c) / F.col(f"all_{c}")).otherwise(F.lit(0.0))
+        # A context that a class has no counts for is left to the backoff whole, so its chances add up to one as well.
+        own = F.when(F.col(f"all_{c}") > 0, over(c) / F.col(f"all_{c}")).otherwise(F.col("shared"))
         return (1 - F.col("left")) * own + F.col("left") * F.col("shared")
 
     ratio = F.log(chance("toxic") / chance("ordinary"))
@@ -166,20 +168,38 @@ def logistic_weights(x: np.ndarray, y: np.ndarray, ridge: float = 2e-5, steps: i
     return w
 
 
+def labelled_texts(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``(doc_id, text, toxic)`` of the documents in ``known``, which has doc_id and toxic.
+
+    A bit for each labelled id, at the place its hash gives, is sent to every task. Documents without a bit stay
+    where they are, and only the others move to their labels.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MAP_BITS)
+    bits = known.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits"))
+    words, rows = np.zeros(1 << MAP_BITS - 5, np.uint32), bits.toArrow()  # four million words at most
+    words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series(shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1 == 1)
+
+    return docs.select("doc_id", "text").where("doc_id is not null").where(marked(place)).join(known, "doc_id")
+
+
 def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
     """Learn from the labelled documents outside the held-out fold.
 
     Three folds of the other four give the counts, all their texts included. The weights of the measures
     are fitted on the fourth, on a sample of about ``most_rows`` of its rows chosen by a hash of doc_id.
     """
-    known = labels.where("toxic is not null").where(~held_out()).select(F.col("doc_id").alias("labelled_id"), "toxic")
-    known = save_table(known.dropDuplicates(["labelled_id"]), "labels")
-    small = known.count() <= SENT_LABELS
-    slim = docs.where(~held_out()).select("doc_id", "text")
+    known = labels.where("toxic is not null and doc_id is not null").where(~held_out()).select("doc_id", "toxic")
+    known = save_table(known.dropDuplicates(["doc_id"]), "labels")
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
-    labelled = slim.join(F.broadcast(known) if small else known, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
-    model = ToxicityModel(likelihood_ratios(save_table(sequence_counts(labelled.where(fold < 4)), "sequence-counts")), np.array([0.0] * (len(MEASURES) - 1) + [-1.0]))
-    rest = known.where(F.crc32(F.col("labelled_id").cast("string")) % 5 == 4)
+    counts = save_table(sequence_counts(labelled_texts(docs.where(~held_out() & (fold < 4)), known.where(fold < 4))), "sequence-counts")
+    model = ToxicityModel(likelihood_ratios(counts), np.array([0.0] * (len(MEASURES) - 1) + [-1.0]))
+    rest = known.where(fold == 4)
     share = min(1.0, most_rows / max(1, rest.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -190,7 +210,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Toxici
                 x = shared.value.measures(texts)
                 yield pa.record_batch([*(pa.array(c) for c in x.T), batch["toxic"].slice(start, len(texts))], [*MEASURES, "toxic"])
 
-    found = labelled.where(fold == 4).where(chosen).select("text", F.col("toxic").cast("double")).mapInArrow(measure, ", ".join(f"{c} double" for c in (*MEASURES, "toxic")))
+    sample = labelled_texts(docs.where((fold == 4) & chosen), rest.where(chosen))
+    found = sample.select("text", F.col("toxic").cast("double")).mapInArrow(measure, ", ".join(f"{c} double" for c in (*MEASURES, "toxic")))
     rows = found.toArrow()
     if rows.num_rows:
         model.weights = logistic_weights(np.column_stack([rows[c].to_numpy() for c in MEASURES]), rows["toxic"].to_numpy())

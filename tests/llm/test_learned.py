@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language, secrets, toxicity
@@ -80,3 +82,40 @@ def test_rare_sequences_do_not_dilute_those_in_their_slot(spark):
     alone, together = table(lambda k: k), table(lambda k: 7)
     assert alone[0] > 0.5 and alone[1] < -0.5 and not alone[2:].any()
     assert abs(together[7] - (100 * alone[0] + 80 * alone[1]) / 180) < 1e-5
+
+
+def test_ratios_equal_a_plain_kneser_ney_model(spark):
+    rng = random.Random(21)
+    rows = [(k, " ".join(rng.choices(["kalo", "kami", "rent", "relo", "sham", "shalom"] if toxic else ["kalo", "mira", "rent", "remi", "shade"], k=40)), toxic) for k, toxic in enumerate([0, 1] * 20)]
+    rows += [(98, None, 1), (99, "", 0)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+    got = toxicity.likelihood_ratios(toxicity.sequence_counts(labelled))
+
+    counts = tuple(Counter() for _ in range(2))
+    for label in (0, 1):
+        data = "".join(f" {text or ''} " for _, text, toxic in rows if toxic == label)
+        for k in range(len(data)):
+            counts[label][data[max(data.rfind(" ", 0, k), k - 6, 0) : k + 1]] += 1
+    pooled, discount = counts[0] + counts[1], toxicity.DISCOUNT
+    endings = Counter(s[-6:] for s in pooled)  # how many sequences complete each ending
+
+    def chance(label, sequence):
+        siblings = [s for s in pooled if s[:-1] == sequence[:-1]]
+        left = sum(min(pooled[s], discount) for s in siblings) / sum(pooled[s] for s in siblings)
+        shared = endings[sequence[-6:]] / sum(n for e, n in endings.items() if e[:-1] == sequence[-6:][:-1])
+        over = {s: max(counts[label][s] - discount, 0) for s in siblings}
+        own = over[sequence] / sum(over.values()) if sum(over.values()) else shared
+        return (1 - left) * own + left * shared
+
+    for sequence in pooled:
+        code = np.array([int.from_bytes(sequence.encode(), "big")], np.uint64)
+        want = np.log(chance(1, sequence) / chance(0, sequence))
+        assert got[toxicity.slots(code)[0]] == pytest.approx(want, abs=1e-4), sequence
+
+
+def test_only_labelled_documents_move(spark):
+    docs = documents(spark, [f"text {k}" for k in range(500)]).unionByName(documents(spark, ["again"], first_id=7))
+    known = spark.createDataFrame([(7, 1), (400, 0), (9999, 1)], "doc_id long, toxic int")
+    got = toxicity.labelled_texts(docs, known)
+    assert sorted(map(tuple, got.collect())) == [(7, "again", 1), (7, "text 6", 1), (400, "text 399", 0)]
+    assert toxicity.labelled_texts(docs, known.limit(0)).count() == 0
