@@ -106,13 +106,13 @@ class TokenTotals:
             return False
         path = f"{self.folder}/data/{(part := uuid.uuid4().hex)}"
         state = F.struct("revision", "tokens", F.coalesce("deleted", F.lit(False)).alias("deleted"), "source", "language")
-        counted = count_tokens(changes, ranks)
+        named, unnamed = (count_tokens(changes.where(f"doc_id is {x}null"), ranks) for x in ("not ", ""))
         # Written once, as both the new states and the search for the old ones read it.
-        latest = save_table(counted.where("doc_id is not null").groupBy("doc_id").agg(F.max(state).alias("new")), "latest-changes")
+        latest = save_table(named.groupBy("doc_id").agg(F.max(state).alias("new")), "latest-changes")
         known = self._read("ledger", LEDGER).where(F.col("tokenizer") == version).join(latest.select("doc_id"), "doc_id", "left_semi")
         before = known.groupBy("doc_id").agg(F.max(F.struct(*STATE)).alias("old"))
         taken = latest.join(before, "doc_id", "left").where("old is null or new > old")
-        nameless = counted.where("doc_id is null").select(F.col("doc_id"), state.alias("new"), F.lit(None).cast(latest.schema["new"].dataType).alias("old"))
+        nameless = unnamed.select(F.col("doc_id"), state.alias("new"), F.lit(None).cast(latest.schema["new"].dataType).alias("old"))
         changed = save_table(taken.unionByName(nameless), "changed-documents")
         changed.select("doc_id", F.lit(version).alias("tokenizer"), "new.*").write.parquet(f"{path}/ledger")
         signed = lambda side, sign: F.struct(F.col(side).alias("state"), F.lit(sign).cast("long").alias("documents"))
