@@ -93,9 +93,9 @@ def test_ratios_equal_a_plain_kneser_ney_model(spark):
 
     counts = tuple(Counter() for _ in range(2))
     for label in (0, 1):
-        data = "".join(f" {text or ''} " for _, text, toxic in rows if toxic == label)
-        for k in range(len(data)):
-            counts[label][data[max(data.rfind(" ", 0, k), k - 6, 0) : k + 1]] += 1
+        data = " " + "".join(f" {text or ''} " for _, text, toxic in rows if toxic == label)  # a blank stands before the first text too
+        for k in range(1, len(data)):
+            counts[label][data[max(data.rfind(" ", 0, k), k - 6) : k + 1]] += 1
     pooled, discount = counts[0] + counts[1], toxicity.DISCOUNT
     endings = Counter(s[-6:] for s in pooled)  # how many sequences complete each ending
 
@@ -110,7 +110,7 @@ def test_ratios_equal_a_plain_kneser_ney_model(spark):
     for sequence in pooled:
         code = np.array([int.from_bytes(sequence.encode(), "big")], np.uint64)
         want = np.log(chance(1, sequence) / chance(0, sequence))
-        assert got[toxicity.slots(code)[0]] == pytest.approx(want, abs=1e-4), sequence
+        assert got[toxicity.slots(code)[0]] == pytest.approx(want, abs=1e-5), sequence
 
 
 def test_only_labelled_documents_move(spark):
