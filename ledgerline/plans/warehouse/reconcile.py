@@ -1,4 +1,4 @@
-"""Does the star that is derived from the vault agree with the star loaded from the feeds?"""
+"""Does the star that is derived from the vault agree with the star loaded from the feeds, and which keys does either lack?"""
 
 from __future__ import annotations
 
@@ -59,6 +59,44 @@ FROM (SELECT *, 1 AS side FROM ({ours})) s FULL JOIN (SELECT *, 1 AS side FROM (
 
 STAR_VAULT_RECONCILIATION_SQL = "\nUNION ALL ".join(map(_counts_sql, SHARED))
 
+#: For each table of the star the vault's hub of its keys, if there is one, and the satellite that describes them.
+DESCRIBED = {
+    "dim_customer": ("h_customer", "s_customer_info"),
+    "dim_car": ("h_car", "s_car_info"),
+    "dim_licence": ("h_licence", "s_licence_info"),
+    "dim_maintenance": ("h_maintenance", "s_maintenance_info"),
+    "dim_fine": (None, "s_customer_fine"),
+    "fct_rent": ("h_rent", "s_rent_info"),
+}
+
+_HOLDERS_SQL = {
+    "dim_customer": (vault.LOAD_HUB_CUSTOMER_SQL, vault.LOAD_SAT_CUSTOMER_INFO_SQL),
+    "dim_car": (vault.LOAD_HUB_CAR_SQL, vault.LOAD_SAT_CAR_INFO_SQL),
+    "dim_licence": (vault.LOAD_HUB_LICENCE_SQL, vault.LOAD_SAT_LICENCE_INFO_SQL),
+    "dim_maintenance": (vault.LOAD_HUB_MAINTENANCE_SQL, vault.LOAD_SAT_MAINTENANCE_INFO_SQL),
+    "dim_fine": (None, vault.LOAD_SAT_CUSTOMER_FINE_SQL),
+    "fct_rent": (vault.LOAD_HUB_RENT_SQL, vault.LOAD_SAT_RENT_INFO_SQL),
+}
+
+
+def _gaps_sql(table: str) -> str:
+    (key, *others), (hub, satellite) = SHARED[table][0], _HOLDERS_SQL[table]
+    fixed = others[0] if others else "CAST(NULL AS TIMESTAMP)"
+    keys = lambda sql: f"(SELECT {key} AS natural_key, {fixed} AS fixed_dttm FROM ({sql}))"
+    known = f"(SELECT {key} AS natural_key, load_dttm, source_id FROM ({hub}))" if hub else "(SELECT NULL AS natural_key, NULL AS load_dttm, NULL AS source_id LIMIT 0)"
+    everywhere = " UNION ".join([keys(_SIDES_SQL[table][0]), keys(satellite), *([keys(hub)] if hub else [])])
+    return f"""SELECT * FROM (
+    SELECT '{table}' AS table_name, a.natural_key, a.fixed_dttm,
+        EXISTS (SELECT 1 FROM {keys(_SIDES_SQL[table][0])} s WHERE s.natural_key = a.natural_key AND s.fixed_dttm IS NOT DISTINCT FROM a.fixed_dttm) AS in_star,
+        {"h.natural_key IS NOT NULL" if hub else "CAST(NULL AS BOOLEAN)"} AS in_hub,
+        EXISTS (SELECT 1 FROM {keys(satellite)} s WHERE s.natural_key = a.natural_key AND s.fixed_dttm IS NOT DISTINCT FROM a.fixed_dttm) AS in_satellite,
+        h.load_dttm, h.source_id
+    FROM ({everywhere}) a LEFT JOIN {known} h ON h.natural_key = a.natural_key
+) WHERE in_star <> in_satellite OR in_star <> in_hub"""
+
+
+STAR_VAULT_DIMENSION_GAPS_SQL = "\nUNION ALL ".join(map(_gaps_sql, SHARED))
+
 
 def compare_tables(table: str, ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """``(table_name, key, in_star, in_vault, differs)`` for every key of either side, from one exchange by key."""
@@ -102,6 +140,40 @@ def reconcile(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> Da
     )
 
 
+def dimension_gaps(stars: dict[str, DataFrame], vaults: dict[str, DataFrame]) -> DataFrame:
+    """Every key that the star, its hub or its satellite holds and another of them lacks.
+
+    ``in_star``, ``in_hub`` and ``in_satellite`` tell who has the key; fines have no hub, so their in_hub is NULL.
+    ``load_dttm`` and ``source_id`` say when and whence the hub first had it. Each table takes one exchange by key.
+    """
+
+    def gaps(table: str) -> DataFrame:
+        (key, *others), (hub, satellite) = SHARED[table][0], DESCRIBED[table]
+        fixed = F.col(others[0]) if others else F.lit(None).cast("timestamp_ntz")
+        arrival = F.struct("load_dttm", "source_id")
+
+        def held(df: DataFrame, name: str, first=F.lit(None).cast("struct<load_dttm: timestamp_ntz, source_id: string>")) -> DataFrame:
+            return df.select(F.col(key).alias("natural_key"), fixed.alias("fixed_dttm"), F.lit(name).alias("holder"), first.alias("first"))
+
+        holders = [held(stars[table], "star"), held(vaults[satellite], "satellite"), *([held(vaults[hub], "hub", arrival)] if hub else [])]
+        has = lambda name: F.some(F.col("holder") == name)
+        found = reduce(DataFrame.unionByName, holders).groupBy("natural_key", "fixed_dttm").agg(
+            has("star").alias("in_star"), (has("hub") if hub else F.lit(None).cast("boolean")).alias("in_hub"),
+            has("satellite").alias("in_satellite"), F.max("first").alias("first"),
+        )
+        return found.where("in_star <> in_satellite OR in_star <> in_hub").select(
+            F.lit(table).alias("table_name"), "natural_key", "fixed_dttm", "in_star", "in_hub", "in_satellite", "first.load_dttm", "first.source_id"
+        )
+
+    return reduce(DataFrame.unionByName, map(gaps, SHARED))
+
+
+def run_star_vault_dimension_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    feeds = {n: t.read(n) for n in star.FEEDS}
+    return dimension_gaps(star.build_star(feeds), vault.build_vault(feeds))
+
+
 def run_star_vault_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return reconcile(spark, {n: t.read(n) for n in star.FEEDS}, new_work_dir(spark, "reconciliation"))

@@ -327,6 +327,11 @@ def build_star(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+STAR_TABLES = (
+    "dim_customer dim_car dim_licence dim_maintenance dim_fine dim_car_open dim_car_close rent_car_open rent_car_close fct_rent"
+).split()
+
+
 def rental_pickup_return(rentals: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Where and when each rental's car was picked up and returned.
 

@@ -19,6 +19,8 @@ MODULES = [
     "ledgerline.plans.warehouse.usage",
     "ledgerline.plans.warehouse.reconcile",
     "ledgerline.plans.warehouse.beliefs",
+    "ledgerline.plans.warehouse.erasure",
+    "ledgerline.plans.warehouse.exports",
     "ledgerline.plans.warehouse.fleet",
     "ledgerline.plans.warehouse.lifetimes",
     "ledgerline.plans.cohorts",

@@ -16,7 +16,7 @@ from ledgerline.functions.dates import ntz_literal
 from ledgerline.operators.dependencies import keys_and_dependencies
 from ledgerline.operators.skyline import skyline
 from ledgerline.plans.profiling import crosswalk_components
-from ledgerline.plans.warehouse import audit, fine_model, incremental, star, vault
+from ledgerline.plans.warehouse import audit, erasure, exports, fine_model, incremental, reconcile, star, vault
 from ledgerline.sources import versioned
 from ledgerline.sources.tables import TableFolder
 from tests.test_operators import union_find
@@ -237,3 +237,40 @@ def test_fine_payment_model_ranks_held_out_fines(spark, scale):
     assert len(scored) == len(scores) == (labels.fixed_dttm >= pd.Timestamp(fine_model.DEFAULT_SPLIT)).sum()
     assert scores.p_paid.between(0, 1).all()
     assert auc(scored.label, scored.p_paid) >= 0.65
+
+
+def test_exported_changes_bring_an_old_copy_up_to_date(spark, odd, scratch):
+    batch = feeds(spark, odd)
+    old, new = (star.build_star(f) for f in (split(batch, True), batch))
+    listed = exports.export_changes(spark, batch, scratch, SPLIT)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    for table, keys in exports.KEYS.items():
+        changed = versioned.read_current(spark, scratch, table).drop("change")
+        assert rows(old[table].join(changed, keys, "left_anti").select(new[table].columns).unionByName(changed)) == rows(new[table])
+        assert changed.count() == listed.where(F.col("table_name") == table).count()
+    assert exports.export_changes(spark, batch, scratch).count() == 0  # goes on where the last one ended
+    assert exports.export_changes(spark, batch, f"{scratch}/first").where("change <> 'added'").count() == 0
+
+
+def test_gaps_explain_the_unmatched_keys(spark, odd, scratch):
+    gaps = reconcile.run_star_vault_dimension_gaps(spark, odd).where("in_star <> in_satellite").groupBy("table_name").count()
+    counted = reconcile.run_star_vault_reconciliation(spark, odd).where("n_unmatched > 0").select("table_name", "n_unmatched")
+    assert sorted(map(tuple, gaps.collect())) == sorted(map(tuple, counted.collect()))
+
+
+def test_erased_customers_leave_rentals_and_no_traces(spark, odd, scratch):
+    batch = feeds(spark, odd)
+    gone = erasure.departed_customers(batch["renter_feed"])
+    assert gone.count() > 0
+    after = erasure.erase_customers(spark, batch, gone, f"{scratch}/once")
+    totals = lambda df: df.agg(F.count("*"), F.sum("cost")).first()
+    fact = star.build_star(batch)["fct_rent"]
+    assert totals(after) == totals(fact) and after.join(gone, "customer_no", "left_semi").count() == 0
+    found = erasure.remains({"fct_rent": fact, **{n: batch[n] for n in ("renter_feed", "fine_feed")}}, erasure.traces(batch, gone))
+    assert "renter_feed" in {r["table_name"] for r in found.collect()}
+    staged = {n: versioned.read_current(spark, f"{scratch}/once/star", f"stage_{n}") for n in star.FEEDS}
+    erasure.erase_customers(spark, staged, gone, f"{scratch}/twice")
+    for table in ("dim_customer", "dim_licence", "dim_fine", "fct_rent"):
+        assert table_rows(spark, f"{scratch}/twice/star", table) == table_rows(spark, f"{scratch}/once/star", table)
+    with pytest.raises(ValueError, match="already holds"):
+        erasure.erase_customers(spark, staged, gone, f"{scratch}/once")
