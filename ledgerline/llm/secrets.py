@@ -2,16 +2,19 @@
 
 Credentials found by the patterns are labelled with their kind. For each kind their formats are inferred
 as a probabilistic automaton: all examples go into a prefix tree, and states whose futures are statistically
-compatible are merged. Strings elsewhere that look like tokens are then scored by how likely each automaton
-finds them, per character, and those as likely as the examples themselves are added to the findings.
+compatible are merged. Strings elsewhere that look like tokens, and their parts between ``=`` and ``/``, are then
+scored by how likely each automaton finds them, per character. Those as likely as the examples themselves, and likelier
+than ordinary words would be to look so, are added to the findings.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +30,14 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 LEARNED = "learned"
-#: What may be a token: it needs a letter and a digit, and is scored by the automata.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+(?![A-Za-z0-9+/_=-])")
+#: One ordinary word of each text, from which the model of ordinary words learns.
+ORDINARY = "ordinary"
+#: As long as the shortest secret that the patterns find.
+SHORTEST = min(least for *_, least in PATTERNS)
+WORD = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+#: What may be a token: it needs a letter and a digit, and is scored by the automata, as are its parts.
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{{{SHORTEST},}}+")
+PART = re.compile(rf"[A-Za-z0-9+_-]{{{SHORTEST},}}")
 DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: One of these is part of every match of the first pattern; most texts have none and skip it.
 NAMES = ("passw", "secret", "token", "api")
@@ -37,7 +46,10 @@ FOUND = "doc_id long, found array<struct<kind: string, start: int, end: int, val
 
 
 def scan(text: str | None) -> list[tuple[str, int, int, str]]:
-    """``(kind, start, end, secret)`` of every match of a pattern and every other candidate, in order of start, then kind."""
+    """``(kind, start, end, secret)`` of every match of a pattern and every other candidate, in order of start, then kind.
+
+    A candidate comes before its parts. One ordinary word, the first in the second half of the text, is added.
+    """
     text, found = text or "", []
     lower = text.lower()
     for kind, pattern, group, least in PATTERNS if any(n in lower for n in NAMES) else PATTERNS[1:]:
@@ -45,12 +57,18 @@ def scan(text: str | None) -> list[tuple[str, int, int, str]]:
             if m.end(group) - m.start(group) >= least:
                 found.append((kind, m.start(), m.end(), m[group]))
     taken = sorted((start, end) for _, start, end, _ in found)
-    at, reached = 0, 0
-    for m in CANDIDATE.finditer(text) if DIGIT.search(text) else ():
-        while at < len(taken) and taken[at][0] < m.end():
-            reached, at = max(reached, taken[at][1]), at + 1
-        if reached <= m.start() and DIGIT.search(m[0]) and LETTER.search(m[0]):
-            found.append((LEARNED, m.start(), m.end(), m[0]))
+    starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
+
+    def free(m: re.Match) -> bool:
+        before = bisect_left(starts, m.end())
+        return not before or reach[before - 1] <= m.start()
+
+    for whole in CANDIDATE.finditer(text) if DIGIT.search(text) else ():
+        parts = PART.finditer(text, whole.start(), whole.end()) if "=" in whole[0] or "/" in whole[0] else ()
+        found += [(LEARNED, m.start(), m.end(), m[0]) for m in (whole, *parts) if DIGIT.search(m[0]) and LETTER.search(m[0]) and free(m)]
+    word = WORD.search(text, len(text) // 2)
+    if word and free(word):
+        found.append((ORDINARY, word.start(), word.end(), word[0]))
     return sorted(found, key=lambda f: f[1])  # stable: kinds stay in the order of the patterns
 
 
@@ -147,43 +165,79 @@ class Automaton:
         return (total + math.log(max(self.ends[state], 0.01) / self.arrivals[state])) / (len(word) + 1)
 
 
-def learn_formats(examples: dict[str, list[str]], missed: float = 0.02) -> dict[str, tuple[Automaton, float]]:
-    """An automaton for each kind, and the likelihood that all but a share ``missed`` of unseen examples reach.
+class OrdinaryWords:
+    """How likely ordinary words are, from each symbol to the next; every symbol counts as seen once more."""
+
+    def __init__(self, words: Iterable[list[str]], symbols: int = 68):
+        self.pairs = Counter(pair for word in words for pair in zip(["", *word], [*word, ""], strict=True))
+        self.firsts, self.symbols = Counter(), symbols
+        for (first, _), n in self.pairs.items():
+            self.firsts[first] += n
+
+    def likelihood(self, word: list[str]) -> float:
+        """Mean log-likelihood per symbol, the end included."""
+        pairs = zip(["", *word], [*word, ""], strict=True)
+        return sum(math.log((self.pairs[p] + 1) / (self.firsts[p[0]] + self.symbols)) for p in pairs) / (len(word) + 1)
+
 
-    The unseen ones are every fifth example. Kinds with fewer than twenty examples have no format.
+class Formats:
+    """An automaton for each kind of secret, with the likelihood and the length that its secrets reach.
+
+    The likelihood is the one that all but a share ``missed`` of unseen examples reach, among those for which the
+    automaton has a way. The unseen ones are every fifth example. Kinds with fewer than twenty examples have no format.
     """
-    formats = {}
-    for kind, values in sorted(examples.items()):
-        words = [spell(v) for v in sorted(set(values))]
-        if len(words) >= 20:
-            automaton = Automaton([w for k, w in enumerate(words) if k % 5])
-            reached = sorted(automaton.likelihood(w) for w in words[::5])
-            formats[kind] = automaton, max(reached[int(missed * len(reached))], -1.5)
-    return formats
+
+    def __init__(self, examples: dict[str, list[str]], ordinary: Iterable[str] = (), missed: float = 0.02):
+        self.ordinary = OrdinaryWords(map(spell, ordinary))
+        self.known: list[tuple[Automaton, float, int]] = []
+        for _, values in sorted(examples.items()):
+            words = [spell(v) for v in sorted(set(values))]
+            if len(words) >= 20:
+                automaton = Automaton([w for k, w in enumerate(words) if k % 5])
+                reached = sorted(x for x in map(automaton.likelihood, words[::5]) if x > -math.inf)
+                if reached:
+                    self.known.append((automaton, reached[int(missed * len(reached))], min(map(len, words))))
+
+    def fit(self, value: str) -> bool:
+        word = spell(value)
+        likely = [x for automaton, least, length in self.known if len(word) >= length and (x := automaton.likelihood(word)) >= least]
+        return bool(likely) and max(likely) > self.ordinary.likelihood(word)
+
+    def chosen(self, found: list[dict]) -> list[dict]:
+        """The findings of the patterns, and of the candidates those that fit, without the parts of one that does."""
+        kept, reached = [], 0
+        for f in found:
+            if f["kind"] == LEARNED:
+                if f["start"] < reached or not self.fit(f["value"]):
+                    continue
+                reached = f["end"]
+            if f["kind"] != ORDINARY:
+                kept.append(f)
+        return kept
 
 
 def find_secrets(docs: DataFrame, examples_per_kind: int = 2000, longest_example: int = 256) -> DataFrame:
     """``(doc_id, found)`` of every row: an array of ``(kind, start, end, value)`` in order of start.
 
     Places are code points, the end exclusive. Findings of the patterns always stay; candidates that fit a
-    learned format are added with the kind ``learned``. The formats are inferred from at most
-    ``examples_per_kind`` different secrets of each kind, chosen by hash among those of up to
-    ``longest_example`` characters; candidates of any length are scored. A null text counts as empty, a text
-    without secrets has an empty array, and repeated rows each give a row.
+    learned format are added with the kind ``learned``. The formats, and the model of ordinary words that they
+    are compared with, are learned from at most ``examples_per_kind`` different strings each, chosen by hash among
+    those of up to ``longest_example`` characters; candidates of any length from the shortest example on are scored.
+    A null text counts as empty, a text without secrets has an empty array, and repeated rows each give a row.
     """
-
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     scanned = save_table(slim.mapInArrow(_scan_batches, FOUND), "secret-candidates")
     values = scanned.select(F.explode("found").alias("f")).select("f.kind", "f.value")
     examples = {}
-    for kind, *_ in PATTERNS:
+    for kind in [*(k for k, *_ in PATTERNS), ORDINARY]:
         chosen = values.where((F.col("kind") == kind) & (F.length("value") <= longest_example)).select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(examples_per_kind)
         examples[kind] = [r["value"] for r in chosen.collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(learn_formats(examples))
+    ordinary = examples.pop(ORDINARY)
+    shared = docs.sparkSession.sparkContext.broadcast(Formats(examples, ordinary))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [[f for f in row if f["kind"] != LEARNED or fits(f["value"], shared.value)] for row in batch["found"].to_pylist()]
+            kept = [shared.value.chosen(row) for row in batch["found"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], pa.array(kept, FINDINGS)], ["doc_id", "found"])
 
     return scanned.mapInArrow(judge, FOUND)
@@ -195,11 +249,6 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch["doc_id"], pa.array(found, FINDINGS)], ["doc_id", "found"])
 
 
-def fits(value: str, formats: dict[str, tuple[Automaton, float]]) -> bool:
-    word = spell(value)
-    return any(automaton.likelihood(word) >= least for automaton, least in formats.values())
-
-
 def _places(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,33 @@ def test_known_secrets_and_learned_formats(spark):
     assert secrets.find_secrets(docs.select("doc_id", F.lit(None).cast("string").alias("text")).limit(0)).count() == 0
 
 
+def test_learned_keys_are_found_in_assignments_and_paths_but_not_among_words():
+    # Made-up keys of twenty letters and digits without a common start.
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz0123456789", k=20))
+    words = prose(rng, 2000).split()
+    formats = secrets.Formats({"assign": [key() for _ in range(800)]}, [w for w in words if len(w) >= secrets.SHORTEST])
+    learned = lambda text: [text[f["start"] : f["end"]] for f in formats.chosen([dict(zip(("kind", "start", "end", "value"), x, strict=True)) for x in secrets.scan(text)]) if f["kind"] == "learned"]
+    fresh = [k for k in (key() for _ in range(200)) if any(map(str.isdigit, k))]
+    for form in ("left {} here", "MY_KEY={}", "see /v1/{}/items now"):
+        assert np.mean([learned(form.format(k)) == [k] for k in fresh]) >= 0.9, form
+    assert not [w for w in words if learned(f"{w}12 {w}-2024 2024/{w}")]
+    assert learned("x" * 100_000 + "/1" * 100_000) == []
+
+
+def test_known_secrets_equal_plain_matches():
+    rng = random.Random(10)
+    pieces = ["token=", "Secret: '", "api-key=", "API_KEY", "=", ":", " ", "AKIA", "Z7" * 8, "0f" * 12, "0f" * 11, "abcdef", "é", "/", '"', "abc"]
+    for _ in range(2000):
+        text = "".join(rng.choices(pieces, k=12))
+        want = []
+        for kind, pattern, group, least in secrets.PATTERNS:
+            want += [(m.start(), kind, m.end()) for m in re.finditer(pattern.pattern, text, pattern.flags) if len(m[group]) >= least]
+        order = [kind for kind, *_ in secrets.PATTERNS]
+        got = [(start, kind, end) for kind, start, end, _ in secrets.scan(text) if kind in order]
+        assert got == sorted(want, key=lambda w: (w[0], order.index(w[1])))
+
+
 def test_rare_sequences_do_not_dilute_those_in_their_slot(spark):
     counts = [(0x2061, 90, 10), (0x2062, 20, 60), *((0x2063 + k, 1, 1) for k in range(20))]
     table = lambda slot: toxicity.likelihood_ratios(spark.createDataFrame([(c, slot(k), t, o) for k, (c, t, o) in enumerate(counts)], "code long, slot long, toxic long, ordinary long"))
