@@ -107,11 +107,11 @@ def close_links(marks: DataFrame, max_bits: int = 3) -> DataFrame:
         marks.select("fingerprint", low.alias("low"), high.alias("high"))
         .select("fingerprint", F.explode(F.concat(_anchors(F.col("low")), upper)).alias("anchor"))
     )
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    # Members are counted before anything is shuffled by anchor. Few anchors have more than one block.
+    crowded = save_table(copies.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1"), "crowded-anchors")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     units = (
-        copies.withColumn("members", F.expr("count(*) over (partition by anchor)")).where("members > 1")
-        .withColumn("blocks", blocks).withColumn("own", own)
+        copies.join(crowded, "anchor", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("anchor", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "fingerprint")
     )
