@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ Q = 10
 _FILTER_BITS = 21
 #: Document bytes searched at a time.
 CHUNK = 4 << 20
+#: Matches between a text's q-grams and the passages' that are counted at a time.
+PORTION = 4_000_000
 
 
 def normalised(text: str | None) -> bytes:
@@ -87,19 +90,52 @@ class PassageIndex:
             return []
         grams = _grams(data)
         hits = np.flatnonzero(self.seen[grams >> np.uint64(64 - _FILTER_BITS)])
-        left = np.searchsorted(self.grams, grams[hits], "left")
-        many = np.searchsorted(self.grams, grams[hits], "right") - left
+        best: dict[tuple[int, int], int] = {}
+        for i, b in self._regions(grams, hits, self.grams, self.owner, self.place, len(data)):
+            budget, passage = int(self.budgets[i]), self.texts[i]
+            step = max(budget, 1)
+            low = b * step - len(data)
+            doc = int(np.searchsorted(starts, max(0, low + len(passage) // 2), "right")) - 1
+            for d in {max(doc - 1, 0), doc, min(doc + 1, len(docs) - 1)}:
+                begin, end = int(starts[d]), int(starts[d]) + len(docs[d])
+                if begin < low + 2 * step + len(passage) and end > low and best.get((d, i), budget + 1) > 0:
+                    edits = banded_edits(passage, data, low, 2 * step, begin, end)
+                    if edits <= budget:
+                        best[d, i] = min(edits, best.get((d, i), edits))
+        return [(d, self.ids[i], edits) for (d, i), edits in best.items()]
+
+    def _regions(self, grams: np.ndarray, hits: np.ndarray, known: np.ndarray, owner: np.ndarray, place: np.ndarray, offset: int) -> Iterator[tuple[int, int]]:
+        """Passage and diagonal band of each region with enough shared q-grams; one may come twice.
+
+        ``hits`` are the places to look at in ``grams``; ``known``, ``owner`` and ``place`` are entries of the index.
+        A phrase that a text repeats and many passages share gives their product of matches, so more than a
+        portion is split by passage, then by place, with an overlap as long as a region.
+        """
+        left = np.searchsorted(known, grams[hits], "left")
+        many = np.searchsorted(known, grams[hits], "right") - left
         total = int(many.sum())
         if not total:
-            return []
+            return
+        if total > PORTION:
+            first, last = int(owner.min()), int(owner.max())
+            if first < last:
+                lower = owner <= (first + last) // 2
+                for part in (lower, ~lower):
+                    yield from self._regions(grams, hits, known[part], owner[part], place[part], offset)
+                return
+            reach = len(self.texts[first]) + 2 * max(int(self.budgets[first]), 1)
+            if hits[-1] - hits[0] > 4 * reach:
+                middle = (hits[0] + hits[-1]) // 2
+                for part in (hits <= middle + reach, hits >= middle):
+                    yield from self._regions(grams, hits[part], known, owner, place, offset)
+                return
         entry = np.repeat(left - np.cumsum(many) + many, many) + np.arange(total)
-        at, item = np.repeat(hits, many), self.owner[entry]
+        at, item, places = np.repeat(hits, many), owner[entry], place[entry]
         width = np.maximum(self.budgets[item], 1)
-        diagonal = at - self.place[entry] + len(data)  # never negative
         # A band covers two budgets of diagonals and starts every budget, so any k + 1 of them share one.
-        band = diagonal // width
+        band = (at - places + offset) // width  # never negative
         keys = np.concatenate([item << 40 | band, item << 40 | band - 1])
-        places = np.concatenate([self.place[entry]] * 2)
+        places = np.concatenate([places] * 2)
         order = np.lexsort((places, keys))
         keys, places = keys[order], places[order]
         new = np.r_[True, (keys[1:] != keys[:-1]) | (places[1:] != places[:-1])]  # a place counts once in a band
@@ -107,19 +143,7 @@ class PassageIndex:
         item, band = found >> 40, found & (1 << 40) - 1
         lengths = np.array([len(t) for t in self.texts])
         enough = shared >= np.maximum(lengths[item] + 1 - Q * (self.budgets[item] + 1), 1)
-        best: dict[tuple[int, int], int] = {}
-        for i, b in zip(item[enough].tolist(), band[enough].tolist(), strict=True):
-            budget, passage = int(self.budgets[i]), self.texts[i]
-            step = max(budget, 1)
-            low = b * step - len(data)
-            doc = int(np.searchsorted(starts, max(0, low + len(passage) // 2), "right")) - 1
-            for d in {max(doc - 1, 0), doc, min(doc + 1, len(docs) - 1)}:
-                begin, end = int(starts[d]), int(starts[d]) + len(docs[d])
-                if begin < low + 2 * step + len(passage) and end > low and best.get((d, i), budget + 1) > 0:
-                    edits = banded_edits(passage, data, low, 2 * step, begin, end)
-                    if edits <= budget:
-                        best[d, i] = min(edits, best.get((d, i), edits))
-        return [(d, self.ids[i], edits) for (d, i), edits in best.items()]
+        yield from zip(item[enough].tolist(), band[enough].tolist(), strict=True)
 
 
 def banded_edits(passage: bytes, data: bytes, low: int, width: int, begin: int, end: int) -> int:
@@ -131,6 +155,13 @@ def banded_edits(passage: bytes, data: bytes, low: int, width: int, begin: int,
     lo, hi = max(low, begin), min(low + len(line), end)
     if hi > lo:
         line[lo - low : hi - low] = np.frombuffer(data, np.uint8, hi - lo, lo)
+    return _least_cost(passage, line.tobytes(), width)
+
+
+@lru_cache(maxsize=4096)
+def _least_cost(passage: bytes, piece: bytes, width: int) -> int:
+    """The alignment itself. Texts that repeat a phrase bring the same piece again and again, so results are kept for a while."""
+    line = np.frombuffer(piece, np.uint8)
     steps = np.arange(width + 1)
     cost = np.zeros(width + 1, np.int64)
     for row, char in enumerate(passage):

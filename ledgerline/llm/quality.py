@@ -2,7 +2,11 @@
 
 Rules look at one line at a time: its punctuation, whether it is navigation, and whether it is
 boilerplate. Lines that fail are removed, and a document that loses too much of its text is rejected
-as a whole. Everything is an expression on the row, so documents are scanned once and never shuffled.
+as a whole.
+
+Boilerplate is what notices say in so many words, and whatever short line a source puts into many of its
+documents, in any language. The latter are counted first, by hashes of lines; the documents themselves are
+only scanned.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.config import save_table
 from ledgerline.llm.common import WORD, read_table
 
 #: The characters that count as symbols.
@@ -29,6 +34,8 @@ NOTICES = (
     "sign up for our newsletter",
     "click here to",
 )
+#: Most characters of a notice; a longer line is a paragraph, whatever it mentions.
+LONGEST_NOTICE = 200
 
 
 def line_passes(line: Column) -> Column:
@@ -38,7 +45,33 @@ def line_passes(line: Column) -> Column:
     """
     marks = F.length(F.regexp_replace(line, r"[^#*$%&<>!?]", ""))
     words = F.size(F.split(line, r"[\x20\t]+"))
-    return (marks <= words / 2) & ~line.rlike(MENU) & ~line.rlike("(?i)" + "|".join(NOTICES))
+    notice = (F.length(line) <= LONGEST_NOTICE) & line.rlike("(?i)" + "|".join(NOTICES))
+    return (marks <= words / 2) & ~line.rlike(MENU) & ~notice
+
+
+def line_hash(line: Column) -> Column:
+    """A hash of a line that is short enough for a notice and has three words at least; null for others."""
+    return F.when((F.length(line) <= LONGEST_NOTICE) & line.rlike(rf"{WORD}\s+{WORD}\s+{WORD}"), F.xxhash64(F.trim(line)))
+
+
+def source_notices(docs: DataFrame, least_share: float = 0.05, least_documents: int = 10) -> DataFrame:
+    """``(source, notices)``: hashes of the short lines that a source puts into many of its documents.
+
+    A notice follows other text each time, while the lines of copied documents follow the same line in every
+    copy. So a line counts once for each different line before it. These counts must reach ``least_share`` of the
+    source's documents, which bounds the notices of a source by its lines per document over that share, and half
+    of the line's occurrences, which lines of copies with small changes don't. A document's first line is no notice.
+    """
+    source = F.coalesce("source", F.lit("")).alias("source")
+    filled = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD))
+    before = F.concat(F.array(F.lit(None).cast("long")), F.transform("filled", lambda line: F.xxhash64(line)))
+    pair = lambda line, last: F.struct(line_hash(line).alias("line"), last.alias("before"))
+    lines = docs.select(source, filled.alias("filled")).select("source", F.inline(F.zip_with("filled", before, pair)))
+    pairs = lines.where("line is not null and before is not null").groupBy("source", "line", "before").agg(F.count("*").alias("n"))
+    counts = pairs.groupBy("source", "line").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
+    sizes = docs.groupBy(source).agg(F.count("*").alias("documents"))
+    often = (F.col("different") >= F.greatest(F.lit(least_documents), least_share * F.col("documents"))) & (2 * F.col("different") >= F.col("n"))
+    return counts.where(F.col("different") >= least_documents).join(sizes, "source").where(often).groupBy("source").agg(F.collect_list("line").alias("notices"))
 
 
 def repeated_words(words: Column, window: int = 8) -> Column:
@@ -74,16 +107,20 @@ def clean_lines(docs: DataFrame, most_lost: float = 0.7) -> DataFrame:
 
     ``cleaned`` has the lines that pass the rules. A document is kept when its base measures are fine and
     the lines removed hold at most ``most_lost`` of its characters. A null text counts as empty, and an
-    empty text is not kept. Repeated rows each give a row. Columns other than doc_id and text aren't read.
+    empty text is not kept. Repeated rows each give a row, and rows without a source share one. Columns other
+    than doc_id, text and source aren't read.
     """
+    notices = save_table(source_notices(docs), "source-notices")
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.split("text", "\n", -1)
     filled = F.filter("lines", lambda line: line.rlike(WORD))
+    known_notice = lambda line: F.coalesce(F.array_contains("notices", line_hash(line)), F.lit(False))
     removed = F.col("n_chars") - F.length(F.array_join("passed", "\n"))
     # Each step stands on columns of the step before, so the words and lines are split once.
     return (
-        docs.select("doc_id", text.alias("text"))
-        .select("doc_id", "text", F.regexp_extract_all("text", F.lit(f"({WORD})")).alias("words"), lines.alias("lines"))
+        docs.select("doc_id", text.alias("text"), F.coalesce("source", F.lit("")).alias("source"))
+        .join(notices, "source", "left")
+        .select("doc_id", "text", "notices", F.regexp_extract_all("text", F.lit(f"({WORD})")).alias("words"), lines.alias("lines"))
         .select(
             "doc_id",
             F.length("text").alias("n_chars"),
@@ -92,7 +129,7 @@ def clean_lines(docs: DataFrame, most_lost: float = 0.7) -> DataFrame:
             F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
             filled.alias("filled"),
             repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-            F.filter("lines", line_passes).alias("passed"),
+            F.filter("lines", lambda line: line_passes(line) & ~known_notice(line)).alias("passed"),
         )
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols",

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from ledgerline.llm import decontaminate
 from ledgerline.llm.decontaminate import Q, PassageIndex, decontaminated, edit_budget, find_passages, normalised
 from ledgerline.llm.simhash import close_links, near_duplicates, text_fingerprint
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -89,3 +90,14 @@ def test_bound_holds_wherever_edits_fall():
         for place in rng.integers(0, len(clean) - Q, edit_budget(len(clean), 0.06)):
             text[place : place + 1] = [b"", b"z", text[place : place + 1] + b"z"][rng.integers(3)]
         assert [x[:2] for x in index.search([b"before it " + bytes(text) + b" after it"])] == [(0, 7)]
+
+
+def test_matches_counted_in_portions_give_the_same(monkeypatch):
+    rng = random.Random(9)
+    phrase = prose(rng, 14)
+    index = PassageIndex.build([(k, f"{phrase} {prose(rng, 6)}") for k in range(24)], 0.06)
+    texts = [b" ".join([normalised(phrase)] * 300 + [index.texts[k], b"between"] + [index.texts[k + 1]]) for k in (3, 20)]
+    whole = sorted(index.search(texts))
+    assert {(d, i) for d, i, _ in whole} >= {(0, 3), (0, 4), (1, 20), (1, 21)}
+    monkeypatch.setattr(decontaminate, "PORTION", 3_000)
+    assert sorted(index.search(texts)) == whole

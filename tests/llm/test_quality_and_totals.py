@@ -43,6 +43,25 @@ def test_prose_is_kept_and_menus_are_removed(spark):
     assert got[0]["cleaned"] == got[1]["cleaned"] == text
 
 
+def test_notices_are_short_lines_that_a_source_repeats(spark):
+    rng = random.Random(12)
+    notice, copied, heading = prose(rng, 9, "yy"), [prose(rng, 12) for _ in range(5)], "Summary"
+    texts = [f"{prose(rng, 40)}\n{heading}\n{prose(rng, 30)}\n {notice}" for _ in range(40)]
+    texts += ["\n".join(copied)] * 30  # copies aren't notices
+    texts += [f"{prose(rng, 60)} and a privacy policy, and then {prose(rng, 20)}", f"{prose(rng, 40)}\n{notice}"]
+    sources = ["a"] * 71 + [None]
+    got = clean_lines(documents(spark, texts, sources=sources)).orderBy("doc_id").collect()
+    want = [t.rpartition("\n")[0] for t in texts[:40]] + texts[40:]
+    assert [r["cleaned"] for r in got] == want and all(r["kept"] for r in got)
+
+
+def test_base_verdict(spark):
+    line = prose(RNG, 10)
+    texts = [prose(RNG, 19), prose(RNG, 20), f"{line} {prose(RNG, 46)} {line}", f"{line} {prose(RNG, 47)} {line}", None]
+    got = clean_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["base_failed"] for r in got] == [n < 20 or 100 * repeats > 30 * n for n, *_, repeats in map(measures, texts)]
+
+
 def test_no_rows(spark):
     assert clean_lines(documents(spark, ["a"]).limit(0)).count() == 0
 
