@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import new_work_dir
@@ -50,27 +50,37 @@ def without_customers(feeds: dict[str, DataFrame], customers: DataFrame) -> dict
     }
 
 
+def _marks(columns: list[Column | str]) -> Column:
+    """One row for each value that isn't NULL, as a 128-bit checksum in place of the longer texts and keys."""
+    values = [F.col(c) if isinstance(c, str) else c for c in columns]
+    marks = [F.when(v.isNotNull(), F.struct(F.xxhash64(F.lit(0), v).alias("mark_a"), F.xxhash64(F.lit(1), v).alias("mark_b"))) for v in values]
+    return F.inline(F.array_compact(F.array(*marks)))
+
+
 def traces(feeds: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
-    """``value``: every text and key that gives one of these customers away and that no other customer holds."""
+    """``(mark_a, mark_b)`` of every text and key that gives one of these customers away and that no other customer holds."""
     number = F.col("customer_no")
     held = {
         "renter_feed": [number, "full_name", "passport", "licence_num", hash_key("licence_num"), hash_key("customer_no", "licence_num")],
         "rent_feed": [number, hash_key("rent_code", "customer_no")],
         "fine_feed": [number, hash_key(number, ts_text("fixed_dttm"))],
     }
-    values = [feeds[n].select(number, F.explode(F.array(hash_key(number), *cols)).alias("value")) for n, cols in held.items()]
-    marked = reduce(DataFrame.unionByName, values).join(customers.withColumn("erased", F.lit(True)), "customer_no", "left")
-    return marked.where("value IS NOT NULL").groupBy("value").agg(F.every(F.col("erased").isNotNull()).alias("only_erased")).where("only_erased").select("value")
+    gone = customers.withColumn("erased", F.lit(True))
+    values = [feeds[n].join(gone, "customer_no", "left").select("erased", _marks([hash_key(number), *cols])) for n, cols in held.items()]
+    marked = reduce(DataFrame.unionByName, values).groupBy("mark_a", "mark_b").agg(F.every(F.col("erased").isNotNull()).alias("only_erased"))
+    return marked.where("only_erased").select("mark_a", "mark_b")
 
 
 def remains(tables: dict[str, DataFrame], found: DataFrame) -> DataFrame:
-    """``(table_name, n_values)`` of the tables in which any of the values ``found`` is left."""
-    parts = []
-    for name, table in tables.items():
-        columns = [F.col(c) for c in table.columns if c in IDENTIFYING]
-        if columns:
-            parts.append(table.select(F.lit(name).alias("table_name"), F.explode(F.array(*columns)).alias("value")))
-    return reduce(DataFrame.unionByName, parts).join(found, "value", "left_semi").groupBy("table_name").agg(F.count("value").alias("n_values"))
+    """``(table_name, n_values)`` of the tables in which any of the values ``found``, as ``traces`` marks them, is left.
+
+    The marks are joined to the values of all tables at once: a semi join would be made for each table, and
+    work out ``found`` anew each time.
+    """
+    names = [n for n, table in tables.items() if IDENTIFYING & set(table.columns)]
+    parts = [tables[n].select(F.lit(i).alias("i"), _marks([c for c in tables[n].columns if c in IDENTIFYING])) for i, n in enumerate(names)]
+    left = reduce(DataFrame.unionByName, parts).join(found, ["mark_a", "mark_b"]).groupBy("i").agg(F.count("*").alias("n_values"))
+    return left.select(F.array(*map(F.lit, names))[F.col("i")].alias("table_name"), "n_values")
 
 
 def erase_customers(spark: SparkSession, feeds: dict[str, DataFrame], customers: DataFrame, root: str) -> DataFrame:
@@ -88,7 +98,9 @@ def erase_customers(spark: SparkSession, feeds: dict[str, DataFrame], customers:
     erased = customers.select("customer_no").where("customer_no IS NOT NULL").distinct().persist()
     try:
         kept = without_customers(feeds, erased)
-        states = {"star": star.load_star(spark, f"{root}/star", kept), "vault": vault.load_vault(spark, f"{root}/vault", kept)}
+        states = {"star": star.load_star(spark, f"{root}/star", kept)}
+        loaded = {n: spark.read.parquet(versioned.state_path(f"{root}/star", states["star"], f"stage_{n}")) for n in star.FEEDS}
+        states["vault"] = vault.load_vault(spark, f"{root}/vault", loaded, repeats=False)
         staged = [f"stage_{n}" for n in star.FEEDS]
         written = {
             f"{model}/{table}": spark.read.parquet(versioned.state_path(f"{root}/{model}", states[model], table))

@@ -308,9 +308,9 @@ def rental_star_flat(
 # Batch load
 
 
-def build_star(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All star tables from the accumulated feeds."""
-    versions = car_open_close_versions(feeds["rent_events"])
+def build_star(feeds: dict[str, DataFrame], versions: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All star tables from the accumulated feeds; ``versions`` are the cars' open and close versions, if at hand."""
+    versions = car_open_close_versions(feeds["rent_events"]) if versions is None else versions
     bridges = rent_bridges(versions)
     fact = fct_rent(feeds["rent_feed"], feeds["renter_feed"], feeds["car_feed"])
     return {
@@ -357,13 +357,16 @@ def rental_pickup_return(rentals: DataFrame, tables: dict[str, DataFrame]) -> Da
     )
 
 
-def accumulate(spark: SparkSession, root: str, batch: dict[str, DataFrame], names=FEEDS) -> dict[str, DataFrame]:
-    """The committed staging feeds of ``root`` with ``batch`` added, exact repeats removed."""
+def accumulate(spark: SparkSession, root: str, batch: dict[str, DataFrame], names=FEEDS, repeats: bool = True) -> dict[str, DataFrame]:
+    """The committed staging feeds of ``root`` with ``batch`` added, exact repeats removed.
+
+    Without ``repeats`` no row of ``batch`` occurs twice in it, so a first batch is taken as it is.
+    """
     out = {}
     for name in names:
         prior = versioned.read_current(spark, root, f"stage_{name}")
         rows = batch[name] if prior is None else prior.unionByName(batch[name])
-        out[name] = rows.distinct()
+        out[name] = rows if prior is None and not repeats else rows.distinct()
     return out
 
 
@@ -374,13 +377,18 @@ def load_star(spark: SparkSession, root: str, batch: dict[str, DataFrame], batch
     from them, so loading the same batch twice changes nothing and late rows land where they
     belong. The new state is written beside the old and committed as a whole, so a table is never
     overwritten while it is being read and a stopped load leaves the last committed state intact.
-    Starting it again with the same ``batch_id`` skips the tables it already completed.
+    Starting it again with the same ``batch_id`` skips the tables it already completed. The open and close
+    versions are cached while the four tables made from them are written.
     """
     version = versioned.next_version(spark, root, batch_id)
     stage = accumulate(spark, root, batch)
     versioned.write_states({f"stage_{name}": df for name, df in stage.items()}, root, version)
     written = {n: spark.read.parquet(versioned.state_path(root, version, f"stage_{n}")) for n in FEEDS}
-    versioned.write_states(build_star(written), root, version)
+    versions = car_open_close_versions(written["rent_events"]).persist()
+    try:
+        versioned.write_states(build_star(written, versions), root, version)
+    finally:
+        versions.unpersist()
     versioned.commit(spark, root, version)
     return version
 

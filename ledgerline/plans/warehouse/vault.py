@@ -379,15 +379,16 @@ VAULT_TABLES = (
 ).split()
 
 
-def load_vault(spark: SparkSession, root: str, batch: dict[str, DataFrame], batch_id: str | None = None) -> str:
+def load_vault(spark: SparkSession, root: str, batch: dict[str, DataFrame], batch_id: str | None = None, repeats: bool = True) -> str:
     """Load one batch of raw feeds into the vault kept under ``root``; returns the new version.
 
     As for the star: raw feeds are staged beside the vault, every table is a function of the
     staged feeds, the new state is written beside the old and committed as a whole, and a load
-    started again with the same ``batch_id`` skips tables it already completed.
+    started again with the same ``batch_id`` skips tables it already completed. Feeds staged by another model
+    have no ``repeats`` to be removed.
     """
     version = versioned.next_version(spark, root, batch_id)
-    stage = accumulate(spark, root, batch)
+    stage = accumulate(spark, root, batch, repeats=repeats)
     versioned.write_states({f"stage_{name}": df for name, df in stage.items()}, root, version)
     written = {n: spark.read.parquet(versioned.state_path(root, version, f"stage_{n}")) for n in FEEDS}
     versioned.write_states(build_vault(written), root, version)

@@ -64,11 +64,11 @@ def write_state(df: DataFrame, root: str, version: int | str, table: str) -> str
     """Write one table of a version that isn't committed yet, skipping it when already complete.
 
     A version given as a number belongs to one micro-batch of a stream, which brings the same rows again
-    when it is replayed.
+    when it is replayed. Hash keys in hexadecimal take half the space with zstd.
     """
     path = state_path(root, version, table)
     if not exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
 
 

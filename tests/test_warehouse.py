@@ -274,3 +274,10 @@ def test_erased_customers_leave_rentals_and_no_traces(spark, odd, scratch):
         assert table_rows(spark, f"{scratch}/twice/star", table) == table_rows(spark, f"{scratch}/once/star", table)
     with pytest.raises(ValueError, match="already holds"):
         erasure.erase_customers(spark, staged, gone, f"{scratch}/once")
+
+
+def test_search_for_erased_customers_works_out_their_traces_once(spark, odd):
+    batch = feeds(spark, odd)
+    found = erasure.traces(batch, erasure.departed_customers(batch["renter_feed"]))
+    joins = lambda *names: erasure.remains({n: batch[n] for n in names}, found)._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+    assert joins("renter_feed", "rent_feed", "fine_feed") == joins("renter_feed")
