@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.dates import ntz_literal
-from ledgerline.operators.dependencies import keys_and_dependencies
+from ledgerline.operators.dependencies import determined_columns, keys_and_dependencies, smallest_keys
 from ledgerline.operators.skyline import skyline
 from ledgerline.plans.profiling import crosswalk_components
 from ledgerline.plans.warehouse import audit, erasure, exports, fine_model, incremental, reconcile, star, vault
@@ -132,9 +132,17 @@ def test_keys_and_dependencies_match_a_search_of_all_sets(spark, odd):
         pairs = {(a, b) for (a, b), found in seen.items() if len(found) == len({x for x, _ in found})}
         want = {("key", ",".join(table.columns[k] for k in s), None) for s in keys} | {("dependency", table.columns[a], table.columns[b]) for a, b in pairs}
         assert set(keys_and_dependencies(table)) == want
+        assert set(keys_and_dependencies(table, close_rows=40)) == want
     assert keys_and_dependencies(table.limit(0)) == []
 
 
+def test_pairs_of_rows_rule_out_dependencies_before_they_are_counted(spark, odd):
+    rows = TableFolder(spark, odd).rent_feed.drop("load_dttm", "source_id").distinct()
+    keys, free = smallest_keys(rows)
+    assert keys and ("car_code", "customer_no") in free
+    assert determined_columns(rows, free) == determined_columns(rows)
+
+
 def test_unbeaten_rows_are_those_that_no_row_beats(spark):
     rng = random.Random(3)
     points = [tuple(rng.randint(0, 9) for _ in range(3)) for _ in range(400)]
